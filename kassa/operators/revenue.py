@@ -19,11 +19,13 @@ from kassa.sources.topic import payload_text
 REVENUE_COLUMNS = ["docType", "createDate", "sum", "vatSum"]
 
 
-def classify_topic(topic: DataFrame, require_id: bool = False, mode: str = "float") -> DataFrame:
+def classify_topic(topic: DataFrame, require_id: bool = False, mode: str = "float",
+                   extra: tuple[str, ...] = (), keep_vat_amounts: bool = False) -> DataFrame:
     """Topic records with ``payload`` text and validation columns (see ``classify``)."""
-    cols = [c for c in ("partition", "offset", "timestamp") if c in topic.columns]
+    cols = [c for c in topic.columns if c not in ("value", "key", "topic", "timestampType")]
     with_text = topic.select(*cols, payload_text(F.col("value")).alias("payload"))
-    return classify(with_text, "payload", require_id=require_id, mode=mode)
+    return classify(with_text, "payload", require_id=require_id, mode=mode, extra=extra,
+                    keep_vat_amounts=keep_vat_amounts)
 
 
 def parse_revenue(topic: DataFrame, mode: str = "float") -> DataFrame:
@@ -43,9 +45,10 @@ def valid_types(revenue: DataFrame) -> DataFrame:
     return revenue.where(F.col("docType") > -1)
 
 
-def classify_staged(staged: DataFrame, mode: str = "float") -> DataFrame:
+def classify_staged(staged: DataFrame, mode: str = "float", keep_vat_amounts: bool = False) -> DataFrame:
     """Staged lines with ``stage_date`` and validation columns; an id is required."""
-    return classify(with_stage_date(staged).select("stage_date", "line"), "line", require_id=True, mode=mode)
+    return classify(with_stage_date(staged).select("stage_date", "line"), "line", require_id=True, mode=mode,
+                    keep_vat_amounts=keep_vat_amounts)
 
 
 def receipt_revenue(staged: DataFrame, mode: str = "float") -> DataFrame:

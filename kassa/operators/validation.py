@@ -58,24 +58,32 @@ def _reason(j: Column, require_id: bool, mode: str) -> Column:
             .when(overflow, F.lit("overflow")))
 
 
+def revenue_input(extra: tuple[str, ...] = ()) -> T.StructType:
+    """The decode schema: the revenue fields plus ``extra`` fields kept as raw text.
+
+    Extra fields are strings, so whatever they hold they cannot reject the
+    message; a non-string value arrives as its JSON text.
+    """
+    return T.StructType(list(REVENUE_INPUT.fields) + [T.StructField(n, T.StringType()) for n in extra])
+
+
 def classify(df: DataFrame, payload: str = "payload", require_id: bool = False,
-             mode: str = "float") -> DataFrame:
+             mode: str = "float", extra: tuple[str, ...] = (), keep_vat_amounts: bool = False) -> DataFrame:
     """Add ``reason`` (null when valid) and the revenue columns of each message.
 
     Added columns: ``id, docType, createDate`` (date), ``sum`` and ``vatSum``
-    (decimal(18,2), major units), ``reason``, and ``decoded`` (the decoded
-    struct, for callers that need the raw values). The revenue columns are
-    null on rejected rows. ``mode`` picks the VAT formula, see
-    :func:`kassa.functions.money.vat_total`.
+    (decimal(18,2), major units) and ``reason``; then each ``extra`` payload
+    field as text, and ``vatAmounts`` when asked. Revenue columns are null on
+    rejected rows. ``mode`` picks the VAT formula, see
+    :func:`kassa.functions.money.vat_total`. The payload is parsed once.
     """
-    decoded = df.withColumn("_revenue_json", decode(F.col(payload), REVENUE_INPUT))
+    produced = {"id", "docType", "createDate", "sum", "vatSum", "reason", "vatAmounts", *extra}
+    keep = [c for c in df.columns if c not in produced]
+    decoded = df.select(*keep, decode(F.col(payload), revenue_input(extra)).alias("_revenue_json"))
     j = F.col("_revenue_json")
-    reason = _reason(j, require_id, mode)
-    keep = [c for c in df.columns if c not in ("id", "docType", "createDate", "sum", "vatSum", "reason")]
-    with_reason = decoded.select(*keep, j.alias("_revenue_json"), reason.alias("reason"))
+    with_reason = decoded.select(*keep, j, _reason(j, require_id, mode).alias("reason"))
     valid = F.col("reason").isNull()
-    j = F.col("_revenue_json")
-    return with_reason.select(
+    out = [
         *keep,
         j["id"].alias("id"),
         j["docType"].alias("docType"),
@@ -83,7 +91,11 @@ def classify(df: DataFrame, payload: str = "payload", require_id: bool = False,
         F.when(valid, to_major_units(j["sum"])).alias("sum"),
         F.when(valid, vat_total(j["vatAmounts"], mode)).alias("vatSum"),
         F.col("reason"),
-    )
+        *[j[n].alias(n) for n in extra],
+    ]
+    if keep_vat_amounts:
+        out.append(j["vatAmounts"].alias("vatAmounts"))
+    return with_reason.select(*out)
 
 
 def split_rejects(classified: DataFrame) -> tuple[DataFrame, DataFrame]:

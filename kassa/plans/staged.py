@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.functions.money import total_money, vat_total_exact, vat_total_float
+from kassa.functions.money import vat_total_exact, vat_total_float
 from kassa.operators import revenue as rv
-from kassa.operators.validation import REVENUE_INPUT
-from kassa.functions.codec import decode
 from kassa.schemas import MONEY, SALE, REFUND, ROLLBACK
 from kassa.sources.tables import read_table
 
@@ -96,10 +94,9 @@ def sampled_receipts(spark: SparkSession, root: str, fraction: float = 0.01, see
 
 def vat_mode_differences(spark: SparkSession, root: str) -> DataFrame:
     """Receipts whose float VAT (as registers add) differs from the exact decimal VAT."""
-    c = rv.classify_staged(staged(spark, root))
+    c = rv.classify_staged(staged(spark, root), keep_vat_amounts=True)
     valid = c.where(F.col("reason").isNull())
-    j = decode(F.col("line"), REVENUE_INPUT)
-    per_id = (valid.select("id", "createDate", j["vatAmounts"].alias("v"))
+    per_id = (valid.select("id", "createDate", F.col("vatAmounts").alias("v"))
               .groupBy("id").agg(F.min_by(F.struct("createDate", "v"), F.col("createDate")).alias("r")))
     out = per_id.select("id", F.col("r.createDate").alias("createDate"),
                         vat_total_float(F.col("r.v")).alias("vat_float"),
