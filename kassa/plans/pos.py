@@ -151,3 +151,76 @@ def frequent_item_pairs(spark: SparkSession, root: str, min_receipts: int = 20)
     return (pairs.select(a.alias("item_a"), b.alias("item_b"), F.col("freq").cast("bigint").alias("receipts"))
             .where(F.col("receipts") >= min_receipts)
             .withColumn("support", F.col("receipts") / F.lit(float(n))))
+
+
+# Reference SQL (DuckDB dialect, the tables registered as views under their
+# names) stating what each query above returns.
+
+CASH_BOX_ENRICHMENT_SQL = """
+SELECT h.id, h.cashBoxTaxNumber, b.currency, b.storeTaxNumber, b.operatorTaxNumber, b.companyTaxNumber,
+       b.cashRegisterFactoryNumber, b.storeType, b.cashier
+FROM (SELECT DISTINCT id, cashBoxTaxNumber FROM pos_headers) h
+LEFT JOIN cash_boxes b ON b.cashBoxTaxNumber = h.cashBoxTaxNumber
+"""
+
+DOCUMENT_NUMBERS_SQL = """
+SELECT id, cashBoxTaxNumber,
+       CAST(row_number() OVER (PARTITION BY cashBoxTaxNumber ORDER BY createdAt, id) - 1 AS BIGINT) AS docNumber
+FROM (SELECT DISTINCT id, cashBoxTaxNumber, createdAt FROM pos_headers)
+"""
+
+ITEM_NUMBERS_SQL = """
+SELECT l.lineId, l.id, h.cashBoxTaxNumber,
+       CAST(row_number() OVER (PARTITION BY h.cashBoxTaxNumber ORDER BY h.createdAt, l.id, l.lineNo) - 1 AS BIGINT)
+         AS itemNumber
+FROM pos_lines l JOIN (SELECT DISTINCT id, cashBoxTaxNumber, createdAt FROM pos_headers) h ON h.id = l.id
+"""
+
+RECEIPT_TOTALS_SQL = """
+SELECT id, count(*) AS lines, CAST(sum(coalesce(itemSum, itemPrice)) AS BIGINT) AS total
+FROM pos_lines GROUP BY id
+"""
+
+VAT_BREAKDOWN_SQL = """
+SELECT id, CAST(itemVatPercent AS BIGINT) AS vatPercent, CAST(sum(coalesce(itemSum, itemPrice)) AS BIGINT) AS vatSum
+FROM pos_lines GROUP BY id, itemVatPercent
+"""
+
+UNKNOWN_BOX_DOCUMENTS_SQL = """
+SELECT DISTINCT id, cashBoxTaxNumber, docType, createdAt FROM pos_headers h
+WHERE NOT EXISTS (SELECT 1 FROM cash_boxes b WHERE b.cashBoxTaxNumber = h.cashBoxTaxNumber)
+"""
+
+ORPHAN_LINES_SQL = """
+SELECT 'line_without_header' AS kind, id, lineId FROM pos_lines l
+WHERE NOT EXISTS (SELECT 1 FROM pos_headers h WHERE h.id = l.id)
+UNION ALL
+SELECT DISTINCT 'header_without_lines' AS kind, id, CAST(NULL AS BIGINT) AS lineId FROM pos_headers h
+WHERE docType IN (0, 3) AND NOT EXISTS (SELECT 1 FROM pos_lines l WHERE l.id = h.id)
+"""
+
+ROLLBACK_VAT_MISMATCH_SQL = """
+SELECT h.id, h.sum, CAST(coalesce(e.base_total, 0) AS BIGINT) AS base_total,
+       CAST(coalesce(e.entries, 0) AS BIGINT) AS entries
+FROM (SELECT DISTINCT id, sum FROM pos_headers WHERE docType = 4) h
+LEFT JOIN (SELECT id, sum(vatSum) AS base_total, count(*) AS entries FROM rollback_vat GROUP BY id) e ON e.id = h.id
+WHERE h.sum <> coalesce(e.base_total, 0)
+"""
+
+TOP_ITEMS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY amount DESC, itemCode) AS INTEGER) AS rank, itemCode, amount, quantity
+FROM (
+  SELECT l.itemCode, CAST(sum(coalesce(l.itemSum, l.itemPrice)) AS BIGINT) AS amount,
+         CAST(sum(l.itemQuantity) AS BIGINT) AS quantity
+  FROM pos_lines l JOIN (SELECT DISTINCT id FROM pos_headers WHERE docType = 0) h ON h.id = l.id
+  GROUP BY l.itemCode
+)
+ORDER BY amount DESC, itemCode LIMIT 20
+"""
+
+ITEM_DAILY_SALES_SQL = """
+SELECT l.itemCode, h.docType, CAST(timezone('UTC', h.createdAt) AS DATE) AS day, count(*) AS lines,
+       CAST(sum(l.itemQuantity) AS BIGINT) AS quantity, CAST(sum(coalesce(l.itemSum, l.itemPrice)) AS BIGINT) AS amount
+FROM pos_lines l JOIN (SELECT DISTINCT id, docType, createdAt FROM pos_headers) h ON h.id = l.id
+GROUP BY ALL
+"""
