@@ -42,19 +42,28 @@ REVENUE_INPUT = T.StructType([
 ])
 
 
-def _reason(j: Column, require_id: bool, mode: str) -> Column:
-    missing = (j["docType"].isNull() | j["createDate"].isNull() | j["sum"].isNull()
-               | j["vatAmounts"].isNull())
+def _materialize(df: DataFrame, cols: list[Column]) -> DataFrame:
+    """Project ``cols`` through a one-row generator.
+
+    Catalyst pushes filters through projections by inlining the projected
+    expressions. Above a generator it cannot, so the expensive expressions
+    here (JSON parsing, array folds) run once per row instead of once more
+    in every filter that refers to them.
+    """
+    return df.select(F.explode(F.array(F.struct(*cols))).alias("_m")).select("_m.*")
+
+
+def _reason(require_id: bool) -> Column:
+    """First failing rule, from the materialized columns of :func:`classify`."""
+    j = F.col("_revenue_json")
+    missing = (j["docType"].isNull() | j["createDate"].isNull() | j["sum"].isNull() | j["vatAmounts"].isNull())
     if require_id:
         missing = missing | j["id"].isNull()
-    bad_vat = F.exists(j["vatAmounts"], lambda v: v.isNull() | v["vatPercent"].isNull() | v["vatSum"].isNull())
-    overflow = (vat_product_total(j["vatAmounts"]).isNull()
-                | to_major_units(j["sum"]).isNull()
-                | vat_total(j["vatAmounts"], mode).isNull())
+    overflow = F.col("_vat_product").isNull() | F.col("_sum").isNull() | F.col("_vat").isNull()
     return (F.when(j.isNull() | j[CORRUPT].isNotNull(), F.lit("malformed"))
             .when(missing, F.lit("missing_field"))
-            .when(bad_vat, F.lit("bad_vat"))
-            .when(parse_iso_date(j["createDate"]).isNull(), F.lit("bad_date"))
+            .when(F.col("_bad_vat"), F.lit("bad_vat"))
+            .when(F.col("_date").isNull(), F.lit("bad_date"))
             .when(overflow, F.lit("overflow")))
 
 
@@ -79,23 +88,33 @@ def classify(df: DataFrame, payload: str = "payload", require_id: bool = False,
     """
     produced = {"id", "docType", "createDate", "sum", "vatSum", "reason", "vatAmounts", *extra}
     keep = [c for c in df.columns if c not in produced]
-    decoded = df.select(*keep, decode(F.col(payload), revenue_input(extra)).alias("_revenue_json"))
+    parsed = _materialize(df, [*[F.col(c) for c in keep],
+                               decode(F.col(payload), revenue_input(extra)).alias("_revenue_json")])
     j = F.col("_revenue_json")
-    with_reason = decoded.select(*keep, j, _reason(j, require_id, mode).alias("reason"))
-    valid = F.col("reason").isNull()
+    vat_amounts = j["vatAmounts"]
+    derived = _materialize(parsed, [
+        *[F.col(c) for c in keep], j,
+        F.exists(vat_amounts, lambda v: v.isNull() | v["vatPercent"].isNull() | v["vatSum"].isNull()).alias("_bad_vat"),
+        parse_iso_date(j["createDate"]).alias("_date"),
+        to_major_units(j["sum"]).alias("_sum"),
+        vat_product_total(vat_amounts).alias("_vat_product"),
+        vat_total(vat_amounts, mode).alias("_vat"),
+    ])
+    reason = _reason(require_id)
+    valid = reason.isNull()
     out = [
         *keep,
         j["id"].alias("id"),
         j["docType"].alias("docType"),
-        F.when(valid, parse_iso_date(j["createDate"])).alias("createDate"),
-        F.when(valid, to_major_units(j["sum"])).alias("sum"),
-        F.when(valid, vat_total(j["vatAmounts"], mode)).alias("vatSum"),
-        F.col("reason"),
+        F.when(valid, F.col("_date")).alias("createDate"),
+        F.when(valid, F.col("_sum")).alias("sum"),
+        F.when(valid, F.col("_vat")).alias("vatSum"),
+        reason.alias("reason"),
         *[j[n].alias(n) for n in extra],
     ]
     if keep_vat_amounts:
-        out.append(j["vatAmounts"].alias("vatAmounts"))
-    return with_reason.select(*out)
+        out.append(vat_amounts.alias("vatAmounts"))
+    return derived.select(*out)
 
 
 def split_rejects(classified: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -34,8 +34,8 @@ def test_one_day_dedup_padding_and_rerun(spark, scratch):
     out = os.path.join(scratch, "views")
     view = run_batch(spark, staged, out, dt.date(2021, 6, 5), rejects_root=os.path.join(scratch, "rejects"))
     first = rows(view)
-    day, one, tenth = dt.date(2021, 6, 5), Decimal("1.00"), Decimal("0.10")
-    assert first == [(-1, day, one, tenth), (0, day, one, tenth), (3, day, one, tenth)]
+    day, one, vat = dt.date(2021, 6, 5), Decimal("1.00"), Decimal("10.00")
+    assert first == [(-1, day, one, vat), (0, day, one, vat), (3, day, one, vat)]
     rejected = spark.read.parquet(os.path.join(scratch, "rejects", "stage_date=2021-06-05")).collect()
     assert sorted(r.reason for r in rejected) == ["malformed", "malformed", "missing_field"]
     # Another day's output is left alone by a rerun.
@@ -43,7 +43,7 @@ def test_one_day_dedup_padding_and_rerun(spark, scratch):
     again = run_batch(spark, staged, out, dt.date(2021, 6, 5))
     assert rows(again) == first
     other = rows(spark.read.parquet(os.path.join(out, "stage_date=2021-06-06")))
-    assert other == [(0, dt.date(2021, 6, 6), Decimal("9.99"), Decimal("1.00"))]
+    assert other == [(0, dt.date(2021, 6, 6), Decimal("9.99"), Decimal("99.90"))]
 
 
 def test_day_filter_prunes_partitions(spark, scratch):
