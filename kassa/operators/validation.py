@@ -131,3 +131,78 @@ def observe_rejects(rejects: DataFrame, name: str = "rejects") -> tuple[DataFram
     """Attach per-reason counters; read them from the observation after an action."""
     obs = Observation(name)
     return rejects.observe(obs, *reject_count_columns()), obs
+
+
+# Reference SQL (DuckDB dialect) for the rules above.
+
+_INT_TYPES = "('BIGINT', 'UBIGINT')"
+
+
+def classified_messages_sql(source: str, payload: str, cols: str, require_id: bool) -> str:
+    """DuckDB SQL classifying each message of ``source`` exactly as :func:`classify` does.
+
+    Written with DuckDB's own JSON functions, it states the validation rules
+    independently of Spark's parser. Output: ``cols``, ``payload``, ``reason``,
+    ``rid`` (string id), ``doc``, ``amount`` (minor units), ``receipt_date``,
+    ``amount_major``, ``vat_float``, ``vat_exact`` and the parsed VAT entries
+    ``ents``.
+    """
+    id_missing = " OR t_id IS NULL OR t_id = 'NULL'" if require_id else ""
+    id_bad = " OR (t_id IS NOT NULL AND t_id NOT IN ('VARCHAR', 'NULL'))" if require_id else ""
+    return f"""
+WITH m AS (SELECT {cols}, {payload} AS payload FROM {source}),
+o AS (SELECT *, COALESCE(CASE WHEN payload IS NOT NULL AND json_valid(payload)
+                              THEN json_type(payload) = 'OBJECT' END, FALSE) AS is_obj FROM m),
+t AS (SELECT *,
+        CASE WHEN is_obj THEN json_type(payload, '$.id') END AS t_id,
+        CASE WHEN is_obj THEN json_type(payload, '$.docType') END AS t_doc,
+        CASE WHEN is_obj THEN json_type(payload, '$.sum') END AS t_sum,
+        CASE WHEN is_obj THEN json_type(payload, '$.createDate') END AS t_date,
+        CASE WHEN is_obj THEN json_type(payload, '$.vatAmounts') END AS t_vat
+      FROM o),
+e AS (SELECT *,
+        CASE WHEN t_vat = 'ARRAY' THEN list_transform(json_extract(payload, '$.vatAmounts')::JSON[], lambda x: struct_pack(
+          kind := json_type(x), tp := json_type(x, '$.vatPercent'), ts := json_type(x, '$.vatSum'),
+          p := TRY_CAST(json_extract_string(x, '$.vatPercent') AS HUGEINT),
+          s := TRY_CAST(json_extract_string(x, '$.vatSum') AS HUGEINT))) END AS ents,
+        CASE WHEN t_doc IN {_INT_TYPES} THEN TRY_CAST(json_extract_string(payload, '$.docType') AS INTEGER) END AS doc,
+        CASE WHEN t_sum IN {_INT_TYPES} THEN TRY_CAST(json_extract_string(payload, '$.sum') AS BIGINT) END AS amount,
+        CASE WHEN t_date = 'VARCHAR' THEN json_extract_string(payload, '$.createDate') END AS date_text,
+        CASE WHEN t_id = 'VARCHAR' THEN json_extract_string(payload, '$.id') END AS rid
+      FROM t),
+r AS (SELECT *,
+        CASE
+          WHEN NOT is_obj
+            OR (t_doc IS NOT NULL AND t_doc <> 'NULL' AND doc IS NULL)
+            OR (t_sum IS NOT NULL AND t_sum <> 'NULL' AND amount IS NULL)
+            OR (t_date IS NOT NULL AND t_date NOT IN ('VARCHAR', 'NULL'))
+            OR (t_vat IS NOT NULL AND t_vat NOT IN ('ARRAY', 'NULL')){id_bad}
+            OR COALESCE(list_bool_or(list_transform(ents, lambda x: x IS NOT NULL AND (
+                 x.kind <> 'OBJECT'
+                 OR (x.tp IS NOT NULL AND x.tp <> 'NULL' AND (x.tp NOT IN {_INT_TYPES} OR x.p NOT BETWEEN -9223372036854775808 AND 9223372036854775807))
+                 OR (x.ts IS NOT NULL AND x.ts <> 'NULL' AND (x.ts NOT IN {_INT_TYPES} OR x.s NOT BETWEEN -9223372036854775808 AND 9223372036854775807))))), FALSE)
+            THEN 'malformed'
+          WHEN t_doc IS NULL OR t_doc = 'NULL' OR t_sum IS NULL OR t_sum = 'NULL' OR t_date IS NULL OR t_date = 'NULL'
+            OR t_vat IS NULL OR t_vat = 'NULL'{id_missing}
+            THEN 'missing_field'
+          WHEN COALESCE(list_bool_or(list_transform(ents, lambda x: x IS NULL OR x.tp IS NULL OR x.tp = 'NULL'
+                 OR x.ts IS NULL OR x.ts = 'NULL')), FALSE)
+            THEN 'bad_vat'
+          WHEN NOT regexp_full_match(date_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            OR try_strptime(date_text, '%Y-%m-%d') IS NULL
+            THEN 'bad_date'
+          WHEN COALESCE(list_bool_or(list_transform(ents, lambda x: x.p * x.s NOT BETWEEN -9223372036854775808 AND 9223372036854775807)), FALSE)
+            OR COALESCE(list_sum(list_transform(ents, lambda x: x.p * x.s)), 0) NOT BETWEEN -9223372036854775808 AND 9223372036854775807
+            THEN 'overflow'
+        END AS reason
+      FROM e)
+SELECT *,
+  CASE WHEN reason IS NULL THEN CAST(date_text AS DATE) END AS receipt_date,
+  CASE WHEN reason IS NULL THEN CAST(CAST(amount AS DECIMAL(38,2)) / 100 AS DECIMAL(18,2)) END AS amount_major,
+  CASE WHEN reason IS NULL THEN CAST(CAST(
+    CASE WHEN len(ents) = 0 THEN 0.0::DOUBLE
+         ELSE list_reduce(list_transform(ents, lambda x: CAST(x.p * x.s AS DOUBLE) / 10000.0::DOUBLE), lambda a, b: a + b)
+    END AS VARCHAR) AS DECIMAL(18,2)) END AS vat_float,
+  CASE WHEN reason IS NULL THEN CAST(ROUND(CAST(COALESCE(list_sum(list_transform(ents, lambda x: x.p * x.s)), 0) AS DECIMAL(38,0)) * CAST(0.0001 AS DECIMAL(5,4)), 2) AS DECIMAL(18,2)) END AS vat_exact
+FROM r
+"""

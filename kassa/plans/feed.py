@@ -11,7 +11,7 @@ from kassa.functions.money import exact_vat, total_money
 from kassa.operators import feed as fd
 from kassa.operators import revenue as rv
 from kassa.operators.numbering import missing_runs
-from kassa.operators.validation import observe_rejects
+from kassa.operators.validation import classified_messages_sql, observe_rejects
 from kassa.schemas import MONEY_TOTAL, RECEIPT_FIELDS, REFUND, ROLLBACK, SALE
 from kassa.sources import topic as tp
 from kassa.sources.tables import read_table
@@ -266,3 +266,129 @@ def box_registry_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
               .agg(F.max_by(F.struct(*attrs), F.struct("timestamp", "partition", "offset")).alias("a"))
               .select("cashBoxTaxNumber", *[F.col("a")[c].alias(c) for c in attrs]))
     return cash_boxes(spark, root), latest
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names) stating what the queries above return.
+
+_TOPIC_SQL = classified_messages_sql("receipt_topic", "decode(value)", 'partition, "offset", "timestamp", value', False)
+_ARRIVAL = "CAST(timezone('UTC', \"timestamp\") AS DATE)"
+
+# Valid receipts with an id and a box, the earliest message of each id.
+_COUNTED_SQL = f"""
+SELECT * FROM (
+  SELECT *, json_extract_string(payload, '$.cashBoxTaxNumber') AS box,
+         json_extract_string(payload, '$.cashier') AS cashier_text
+  FROM ({_TOPIC_SQL}) WHERE reason IS NULL AND rid IS NOT NULL
+) WHERE box IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY rid ORDER BY "timestamp", partition, "offset") = 1
+"""
+
+PAYLOAD_TEXT_SQL = 'SELECT partition, "offset", timezone(\'UTC\', "timestamp") AS "timestamp", decode(value) AS payload FROM receipt_topic'
+
+PARSE_REVENUE_SQL = f"""
+SELECT partition, "offset", doc AS docType, receipt_date AS createDate, amount_major AS sum, vat_float AS vatSum
+FROM ({_TOPIC_SQL}) WHERE reason IS NULL
+"""
+
+REJECTED_RECEIPTS_SQL = f'SELECT partition, "offset", payload, reason FROM ({_TOPIC_SQL}) WHERE reason IS NOT NULL'
+
+VALID_TYPE_FILTER_SQL = f"SELECT * FROM ({PARSE_REVENUE_SQL}) WHERE docType > -1"
+
+TOPIC_TAIL_SQL = """
+SELECT partition, rank, "offset", value FROM (
+  SELECT partition, CAST(row_number() OVER (PARTITION BY partition ORDER BY "offset" DESC) AS INTEGER) AS rank,
+         "offset", decode(value) AS value
+  FROM receipt_topic
+) WHERE rank <= 5
+"""
+
+PARTITION_PARTS_SQL = f"""
+SELECT arrival_date, CAST(year(arrival_date) AS INTEGER) AS year, CAST(month(arrival_date) AS INTEGER) AS month,
+       CAST(day(arrival_date) AS INTEGER) AS day, strftime(arrival_date, 'year=%Y/month=%m/day=%d') AS path
+FROM (SELECT DISTINCT {_ARRIVAL} AS arrival_date FROM receipt_topic)
+"""
+
+HOURLY_THROUGHPUT_SQL = f"""
+SELECT partition, date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*) AS messages,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected, CAST(COALESCE(sum(octet_length(value)), 0) AS BIGINT) AS bytes
+FROM ({_TOPIC_SQL}) GROUP BY ALL
+"""
+
+LATE_RECEIPTS_SQL = f"""
+SELECT {_ARRIVAL} AS arrival_date, CAST(date_diff('day', receipt_date, {_ARRIVAL}) AS INTEGER) AS lag_days,
+       count(*) AS messages, CAST(sum(amount_major) AS DECIMAL(28,2)) AS sum
+FROM ({_TOPIC_SQL}) WHERE reason IS NULL GROUP BY ALL
+"""
+
+BOX_DAILY_REVENUE_SQL = f"""
+SELECT box AS cashBoxTaxNumber, doc AS docType, receipt_date AS createDate, count(*) AS receipts,
+       CAST(sum(amount_major) AS DECIMAL(28,2)) AS sum, CAST(sum(vat_float) AS DECIMAL(28,2)) AS vatSum
+FROM ({_COUNTED_SQL}) GROUP BY ALL
+"""
+
+CASHIER_ACTIVITY_SQL = f"""
+SELECT CASE WHEN trim(cashier_text) IS NULL OR trim(cashier_text) = '' THEN 'UNKNOWN' ELSE upper(trim(cashier_text)) END
+         AS cashier,
+       receipt_date AS createDate, count(*) AS documents,
+       CAST(COALESCE(sum(amount_major) FILTER (WHERE doc = 0), 0) AS DECIMAL(28,2)) AS sales_sum,
+       count(*) FILTER (WHERE doc IN (3, 4)) AS reversals
+FROM ({_COUNTED_SQL}) GROUP BY ALL
+"""
+
+COMPANY_REVENUE_SQL = f"""
+SELECT CASE WHEN regexp_full_match(b.companyTaxNumber, '0+') THEN '0' ELSE ltrim(b.companyTaxNumber, '0') END AS company,
+       r.doc AS docType, r.receipt_date AS createDate, count(*) AS receipts,
+       CAST(sum(r.amount_major) AS DECIMAL(28,2)) AS sum, CAST(sum(r.vat_float) AS DECIMAL(28,2)) AS vatSum
+FROM ({_COUNTED_SQL}) r LEFT JOIN cash_boxes b ON b.cashBoxTaxNumber = r.box
+GROUP BY ALL
+"""
+
+STORE_TYPE_REVENUE_SQL = f"""
+SELECT CASE WHEN trim(b.storeType) IS NULL OR trim(b.storeType) = '' THEN 'UNKNOWN' ELSE upper(trim(b.storeType)) END
+         AS storeType,
+       r.receipt_date AS createDate, count(*) AS receipts,
+       CAST(sum(r.amount_major) AS DECIMAL(28,2)) AS sum, CAST(sum(r.vat_float) AS DECIMAL(28,2)) AS vatSum
+FROM ({_COUNTED_SQL}) r LEFT JOIN cash_boxes b ON b.cashBoxTaxNumber = r.box
+WHERE r.doc = 0
+GROUP BY ALL
+"""
+
+REFUND_RATE_BY_BOX_SQL = f"""
+SELECT box AS cashBoxTaxNumber, count(*) AS documents, count(*) FILTER (WHERE doc = 0) AS sales,
+       count(*) FILTER (WHERE doc = 3) AS refunds, count(*) FILTER (WHERE doc = 4) AS rollbacks,
+       CAST(count(*) FILTER (WHERE doc IN (3, 4)) AS DOUBLE) / count(*) AS reversal_rate
+FROM ({_COUNTED_SQL}) WHERE doc IN (0, 3, 4) GROUP BY box
+"""
+
+_BOX_DAILY_SALES_SQL = f"SELECT * FROM ({BOX_DAILY_REVENUE_SQL}) WHERE docType = 0"
+
+TOP_BOXES_DAILY_SQL = f"""
+SELECT createDate, rank, cashBoxTaxNumber, sum FROM (
+  SELECT createDate, CAST(row_number() OVER (PARTITION BY createDate ORDER BY sum DESC, cashBoxTaxNumber) AS INTEGER)
+           AS rank, cashBoxTaxNumber, sum
+  FROM ({_BOX_DAILY_SALES_SQL})
+) WHERE rank <= 10
+"""
+
+RUNNING_BOX_TOTALS_SQL = f"""
+SELECT cashBoxTaxNumber, createDate, sum AS day_sum,
+       CAST(sum(sum) OVER (PARTITION BY cashBoxTaxNumber ORDER BY createDate) AS DECIMAL(28,2)) AS running_sum
+FROM ({_BOX_DAILY_SALES_SQL})
+"""
+
+BASKET_SIZE_STATS_SQL = f"""
+SELECT doc AS docType, receipt_date AS createDate, count(*) AS receipts,
+       avg(json_array_length(payload, '$.items'))::DOUBLE AS avg_items, avg(CAST(amount_major AS DOUBLE)) AS avg_sum
+FROM ({_COUNTED_SQL})
+WHERE doc IN (0, 3) AND json_type(payload, '$.items') = 'ARRAY'
+GROUP BY ALL
+"""
+
+VAT_BY_RATE_SQL = f"""
+SELECT receipt_date AS createDate, doc AS docType, CAST(e.p AS BIGINT) AS vatPercent,
+       CAST(sum(e.s) AS DECIMAL(38,0)) AS base,
+       CAST(round(CAST(sum(e.p * e.s) AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(7,6)), 2) AS DECIMAL(38,2)) AS vat
+FROM (SELECT receipt_date, doc, unnest(ents) AS e FROM ({_COUNTED_SQL}))
+GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kassa.functions.money import vat_total_exact, vat_total_float
 from kassa.operators import revenue as rv
+from kassa.operators.validation import classified_messages_sql
 from kassa.schemas import MONEY, SALE, REFUND, ROLLBACK
 from kassa.sources.tables import read_table
 
@@ -103,3 +104,50 @@ def vat_mode_differences(spark: SparkSession, root: str) -> DataFrame:
                         vat_total_exact(F.col("r.v")).alias("vat_exact"))
     return (out.where(F.col("vat_float") != F.col("vat_exact"))
             .withColumn("diff", (F.col("vat_exact") - F.col("vat_float")).cast(MONEY)))
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return.
+
+_STAGED_SQL = classified_messages_sql("staged_receipts", "line", "make_date(year, month, day) AS stage_date", True)
+
+RECEIPT_REVENUE_SQL = f"""
+SELECT stage_date, rid AS id, doc AS docType, receipt_date AS createDate, amount_major AS sum, vat_float AS vatSum
+FROM ({_STAGED_SQL}) WHERE reason IS NULL
+"""
+
+DEDUP_RECEIPTS_SQL = f"""
+SELECT id, stage_date, docType, createDate, sum, vatSum FROM ({RECEIPT_REVENUE_SQL})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY stage_date, docType, createDate, sum, vatSum) = 1
+"""
+
+DAILY_REVENUE_SQL = f"""
+SELECT docType, createDate, CAST(sum(sum) AS DECIMAL(28,2)) AS sum, CAST(sum(vatSum) AS DECIMAL(28,2)) AS vatSum
+FROM ({DEDUP_RECEIPTS_SQL}) GROUP BY ALL
+"""
+
+DAY_OVER_DAY_CHANGE_SQL = f"""
+SELECT d.docType, d.createDate, d.sum, p.sum AS prev_sum, CAST(d.sum - p.sum AS DECIMAL(28,2)) AS change
+FROM ({DAILY_REVENUE_SQL}) d
+LEFT JOIN ({DAILY_REVENUE_SQL}) p ON p.docType = d.docType AND p.createDate = d.createDate - INTERVAL 1 DAY
+"""
+
+NET_REVENUE_SQL = f"""
+SELECT createDate, sales, refunds, rollbacks, CAST(sales - refunds - rollbacks AS DECIMAL(28,2)) AS net,
+       CAST(s_vat - r_vat - b_vat AS DECIMAL(28,2)) AS net_vat
+FROM (
+  SELECT createDate,
+         CAST(COALESCE(sum(sum) FILTER (WHERE docType = 0), 0) AS DECIMAL(28,2)) AS sales,
+         CAST(COALESCE(sum(sum) FILTER (WHERE docType = 3), 0) AS DECIMAL(28,2)) AS refunds,
+         CAST(COALESCE(sum(sum) FILTER (WHERE docType = 4), 0) AS DECIMAL(28,2)) AS rollbacks,
+         COALESCE(sum(vatSum) FILTER (WHERE docType = 0), 0) AS s_vat,
+         COALESCE(sum(vatSum) FILTER (WHERE docType = 3), 0) AS r_vat,
+         COALESCE(sum(vatSum) FILTER (WHERE docType = 4), 0) AS b_vat
+  FROM ({DEDUP_RECEIPTS_SQL}) WHERE docType IN (0, 3, 4) GROUP BY createDate
+)
+"""
+
+VAT_MODE_DIFFERENCES_SQL = f"""
+SELECT rid AS id, receipt_date AS createDate, vat_float, vat_exact, CAST(vat_exact - vat_float AS DECIMAL(18,2)) AS diff
+FROM ({_STAGED_SQL}) WHERE reason IS NULL AND vat_float <> vat_exact
+QUALIFY row_number() OVER (PARTITION BY rid ORDER BY receipt_date) = 1
+"""
