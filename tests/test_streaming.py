@@ -41,3 +41,48 @@ def test_archive_keeps_every_payload(spark, tiny):
     t = read_table(spark, tiny, "receipt_topic").where(F.col("value").isNotNull())
     assert a.count() == t.count()
     assert a.where(F.col("line").contains("\n")).count() == 0
+
+
+def chain_brute_force(rows):
+    """Per id: count the earliest copy, then each copy at least an hour after the last counted one."""
+    by_id = {}
+    for r in sorted(rows, key=lambda r: (r.ts, r.partition, r.offset)):
+        by_id.setdefault(r.id, []).append(r)
+    out = []
+    for copies in by_id.values():
+        last = None
+        for r in copies:
+            if last is None or r.ts >= last + dt.timedelta(hours=1):
+                out.append(r)
+                last = r.ts
+    return out
+
+
+def test_dedup_stream_counts_resends_once_per_hour(spark, tiny):
+    kept = sp.kept_revenue(read_table(spark, tiny, "receipt_topic")).where(F.col("id").isNotNull())
+    cols = ["id", "partition", "offset", "ts", "docType", "createDate", "sum", "vatSum"]
+    counted = spark.createDataFrame(chain_brute_force(kept.select(*cols).collect()), kept.select(*cols).schema)
+    latest = counted.agg(F.max("ts")).first()[0]
+    want = (counted.groupBy(F.window("ts", "2 minutes").alias("window"), "docType", "createDate")
+            .agg(F.sum("sum").cast("decimal(28,2)").alias("sum"), F.sum("vatSum").cast("decimal(28,2)").alias("vatSum"))
+            .where(F.col("window.end") <= F.lit(latest - dt.timedelta(minutes=2))))
+    assert same(streams.stream_dedup_revenue(spark, tiny), want)
+
+
+def test_dedup_rule_on_made_up_copies(spark):
+    from kassa.streaming.dedup import first_copies
+    import tempfile
+    base = dt.datetime(2021, 6, 20, 10, 0, 0)
+    # Made-up copies of one receipt: at 0, 30 and 59 minutes (dropped), 61 minutes (counted again), 100 (dropped).
+    rows = [("r", 0, i, base + dt.timedelta(minutes=m), 0, dt.date(2021, 6, 20), None, None)
+            for i, m in enumerate([0, 30, 59, 61, 100])]
+    schema = "id string, partition int, offset bigint, ts timestamp, docType int, createDate date, " \
+             "sum decimal(18,2), vatSum decimal(18,2)"
+    folder = tempfile.mkdtemp(prefix="kassa-dedup-")
+    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/in")
+    stream = spark.readStream.schema(schema).parquet(f"{folder}/in")
+    q = (first_copies(stream).writeStream.format("parquet").option("checkpointLocation", f"{folder}/ck")
+         .trigger(availableNow=True).start(f"{folder}/out"))
+    q.awaitTermination()
+    got = sorted(r.offset for r in spark.read.parquet(f"{folder}/out").collect())
+    assert got == [0, 3]
