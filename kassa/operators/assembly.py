@@ -19,8 +19,13 @@ from kassa.schemas import BOX_FIELDS, ROLLBACK
 
 
 def distinct_headers(headers: DataFrame) -> DataFrame:
-    """One header per id; copies are identical, so any one stands for all."""
-    return headers.dropDuplicates(["id"])
+    """One header per id.
+
+    Header rows with the same id are exact copies, so removing duplicate
+    rows leaves one per id; ``distinct`` groups on the plain columns with a
+    hash aggregate and combines copies map-side.
+    """
+    return headers.distinct()
 
 
 def line_amount(line_sum: Column, price: Column) -> Column:
