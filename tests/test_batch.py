@@ -67,3 +67,20 @@ def test_backfill_equals_single_days(spark, tiny, scratch):
         singles = v if singles is None else singles.unionByName(v)
     cols = ["stage_date", "docType", "createDate", "sum", "vatSum"]
     assert rows(back.select(*cols)) == rows(singles.select(*cols))
+
+
+def test_receipt_table_merge_is_idempotent_and_ordered(spark, tiny, scratch):
+    from kassa.plans.batch import create_receipt_table, merge_staged_day, merge_staged_days, RECEIPT_TABLE
+    staged = spark.read.parquet(os.path.join(tiny, "staged_receipts.parquet"))
+    by_day = os.path.join(scratch, "by_day")
+    create_receipt_table(spark, by_day)
+    for i in range(7):
+        merge_staged_day(spark, by_day, staged, dt.date(2021, 6, 20) + dt.timedelta(days=i))
+    merge_staged_day(spark, by_day, staged, dt.date(2021, 6, 22))  # a second merge of the same day
+    at_once = os.path.join(scratch, "at_once")
+    create_receipt_table(spark, at_once)
+    merge_staged_days(spark, at_once, staged, dt.date(2021, 6, 20), dt.date(2021, 6, 26))
+    a = spark.read.schema(RECEIPT_TABLE).parquet(by_day)
+    b = spark.read.schema(RECEIPT_TABLE).parquet(at_once)
+    assert a.count() == a.select("id").distinct().count()
+    assert rows(a) == rows(b)
