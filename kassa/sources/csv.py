@@ -52,7 +52,8 @@ FILM_COLUMNS = [
     ("rating", "string"), ("budget", "bigint"), ("year", "int"), ("actor2_likes", "int"),
     ("score", "double"), ("aspect_ratio", "double"), ("film_likes", "int"),
 ]
-FILM_SCHEMA = T._parse_datatype_string(", ".join(f"{n} {t}" for n, t in FILM_COLUMNS))
+_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType()}
+FILM_SCHEMA = T.StructType([T.StructField(n, _TYPES[t]) for n, t in FILM_COLUMNS])
 
 
 def read_staged_csv(spark: SparkSession, root: str, include_in_progress: bool = False) -> DataFrame:
