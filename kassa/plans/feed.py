@@ -120,8 +120,10 @@ def receipt_consistency_audit(spark: SparkSession, root: str) -> DataFrame:
         F.aggregate("items", F.lit(0).cast("bigint"), lambda a, i: a + F.coalesce(i["itemSum"], F.lit(0))).alias("items_total"),
         F.aggregate("vatAmounts", F.lit(0).cast("bigint"), lambda a, v: a + F.coalesce(v["vatSum"], F.lit(0))).alias("base_total"),
         (F.col("cashSum") + F.col("cashlessSum")).alias("paid_total"))
-    return totals.where((F.col("sum") != F.col("items_total")) | (F.col("sum") != F.col("base_total"))
-                        | ~F.col("paid_total").eqNullSafe(F.col("sum")))
+    # A missing payment field makes that comparison unknown, not a mismatch.
+    differs = ((F.col("sum") != F.col("items_total")) | (F.col("sum") != F.col("base_total"))
+               | (F.col("paid_total") != F.col("sum")))
+    return totals.where(F.coalesce(differs, F.lit(False)))
 
 
 # Receipts counted once per id (the earliest message of each id).

@@ -86,3 +86,53 @@ def test_dedup_rule_on_made_up_copies(spark):
     q.awaitTermination()
     got = sorted(r.offset for r in spark.read.parquet(f"{folder}/out").collect())
     assert got == [0, 3]
+
+
+def closed(df, end_col, latest):
+    return df.where(F.col(end_col) <= F.lit(latest - dt.timedelta(minutes=2)))
+
+
+def test_box_activity_streams_match_batch(spark, tiny):
+    from kassa.streaming import activity
+    msgs = activity.box_messages(read_table(spark, tiny, "receipt_topic"))
+    latest = msgs.agg(F.max("ts")).first()[0]
+    counts = (msgs.groupBy(F.window("ts", "2 minutes").alias("window"), "cashBoxTaxNumber")
+              .agg(F.count(F.lit(1)).alias("messages"), F.count_if("valid").alias("valid")))
+    assert same(streams.stream_box_counts(spark, tiny), closed(counts, "window.end", latest))
+    sessions = (msgs.groupBy("cashBoxTaxNumber", F.session_window("ts", "10 minutes").alias("s"))
+                .agg(F.count(F.lit(1)).alias("messages"))
+                .select("cashBoxTaxNumber", F.col("s.start").alias("session_start"),
+                        F.col("s.end").alias("session_end"), "messages"))
+    assert same(streams.stream_box_sessions(spark, tiny), closed(sessions, "session_end", latest))
+
+
+def test_sessions_brute_force(spark, tiny):
+    from kassa.streaming import activity
+    rows = activity.box_messages(read_table(spark, tiny, "receipt_topic")).select("cashBoxTaxNumber", "ts").collect()
+    latest = max(r.ts for r in rows)
+    gap = dt.timedelta(minutes=10)
+    want = []
+    by_box = {}
+    for r in sorted(rows, key=lambda r: r.ts):
+        by_box.setdefault(r.cashBoxTaxNumber, []).append(r.ts)
+    for box, ts in by_box.items():
+        start, last, n = ts[0], ts[0], 1
+        for t in ts[1:]:
+            if t - last < gap:
+                last, n = t, n + 1
+            else:
+                want.append((box, start, last + gap, n))
+                start, last, n = t, t, 1
+        want.append((box, start, last + gap, n))
+    want = sorted(w for w in want if w[2] <= latest - dt.timedelta(minutes=2))
+    got = sorted(tuple(r) for r in streams.stream_box_sessions(spark, tiny).collect())
+    assert got == want
+
+
+def test_sliding_windows_match_batch(spark, tiny):
+    kept = sp.kept_revenue(read_table(spark, tiny, "receipt_topic"))
+    latest = kept.agg(F.max("ts")).first()[0]
+    want = (kept.groupBy(F.window("ts", "10 minutes", "2 minutes").alias("window"), "docType")
+            .agg(F.count(F.lit(1)).alias("receipts"), F.sum("sum").cast("decimal(28,2)").alias("sum"),
+                 F.sum("vatSum").cast("decimal(28,2)").alias("vatSum")))
+    assert same(streams.stream_sliding_revenue(spark, tiny), closed(want, "window.end", latest))
