@@ -178,14 +178,14 @@ r AS (SELECT *,
             OR (t_date IS NOT NULL AND t_date NOT IN ('VARCHAR', 'NULL'))
             OR (t_vat IS NOT NULL AND t_vat NOT IN ('ARRAY', 'NULL')){id_bad}
             OR COALESCE(list_bool_or(list_transform(ents, lambda x: x IS NOT NULL AND (
-                 x.kind <> 'OBJECT'
+                 x.kind NOT IN ('OBJECT', 'NULL')
                  OR (x.tp IS NOT NULL AND x.tp <> 'NULL' AND (x.tp NOT IN {_INT_TYPES} OR x.p NOT BETWEEN -9223372036854775808 AND 9223372036854775807))
                  OR (x.ts IS NOT NULL AND x.ts <> 'NULL' AND (x.ts NOT IN {_INT_TYPES} OR x.s NOT BETWEEN -9223372036854775808 AND 9223372036854775807))))), FALSE)
             THEN 'malformed'
           WHEN t_doc IS NULL OR t_doc = 'NULL' OR t_sum IS NULL OR t_sum = 'NULL' OR t_date IS NULL OR t_date = 'NULL'
             OR t_vat IS NULL OR t_vat = 'NULL'{id_missing}
             THEN 'missing_field'
-          WHEN COALESCE(list_bool_or(list_transform(ents, lambda x: x IS NULL OR x.tp IS NULL OR x.tp = 'NULL'
+          WHEN COALESCE(list_bool_or(list_transform(ents, lambda x: x.kind IS NULL OR x.kind = 'NULL' OR x.tp IS NULL OR x.tp = 'NULL'
                  OR x.ts IS NULL OR x.ts = 'NULL')), FALSE)
             THEN 'bad_vat'
           WHEN NOT regexp_full_match(date_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')

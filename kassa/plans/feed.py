@@ -394,3 +394,87 @@ SELECT receipt_date AS createDate, doc AS docType, CAST(e.p AS BIGINT) AS vatPer
 FROM (SELECT receipt_date, doc, unnest(ents) AS e FROM ({_COUNTED_SQL}))
 GROUP BY ALL
 """
+
+# Messages decoded into the full receipt: typed fields must hold JSON values of
+# their type (integers for amounts and numbers, an array of entries with
+# integer rate and base for vatAmounts); text fields take any value as text;
+# items never makes a message undecodable.
+_BIG = "BETWEEN -9223372036854775808 AND 9223372036854775807"
+_DECODED_SQL = f"""
+WITH m AS (SELECT partition, "offset", "timestamp", decode(value) AS payload FROM receipt_topic),
+o AS (SELECT *, COALESCE(CASE WHEN payload IS NOT NULL AND json_valid(payload)
+                              THEN json_type(payload) = 'OBJECT' END, FALSE) AS is_obj FROM m),
+t AS (SELECT *,
+        CASE WHEN is_obj THEN json_type(payload, '$.docType') END AS t_doc,
+        CASE WHEN is_obj THEN json_type(payload, '$.docNumber') END AS t_num,
+        CASE WHEN is_obj THEN json_type(payload, '$.sum') END AS t_sum,
+        CASE WHEN is_obj THEN json_type(payload, '$.cashSum') END AS t_cash,
+        CASE WHEN is_obj THEN json_type(payload, '$.cashlessSum') END AS t_cashless,
+        CASE WHEN is_obj THEN json_type(payload, '$.vatAmounts') END AS t_vat,
+        CASE WHEN is_obj THEN json_type(payload, '$.items') END AS t_items
+      FROM o),
+d AS (SELECT *,
+        CASE WHEN t_vat = 'ARRAY' THEN list_transform(json_extract(payload, '$.vatAmounts')::JSON[], lambda x: struct_pack(
+          kind := json_type(x), tp := json_type(x, '$.vatPercent'), ts := json_type(x, '$.vatSum'),
+          p := TRY_CAST(json_extract_string(x, '$.vatPercent') AS HUGEINT),
+          s := TRY_CAST(json_extract_string(x, '$.vatSum') AS HUGEINT))) END AS ents
+      FROM t)
+SELECT partition, "offset", "timestamp", payload,
+  is_obj
+  AND (t_doc IS NULL OR t_doc = 'NULL' OR TRY_CAST(json_extract_string(payload, '$.docType') AS INTEGER) IS NOT NULL
+       AND t_doc IN ('BIGINT', 'UBIGINT'))
+  AND (t_num IS NULL OR t_num = 'NULL' OR t_num IN ('BIGINT', 'UBIGINT')
+       AND TRY_CAST(json_extract_string(payload, '$.docNumber') AS BIGINT) IS NOT NULL)
+  AND (t_sum IS NULL OR t_sum = 'NULL' OR t_sum IN ('BIGINT', 'UBIGINT')
+       AND TRY_CAST(json_extract_string(payload, '$.sum') AS BIGINT) IS NOT NULL)
+  AND (t_cash IS NULL OR t_cash = 'NULL' OR t_cash IN ('BIGINT', 'UBIGINT')
+       AND TRY_CAST(json_extract_string(payload, '$.cashSum') AS BIGINT) IS NOT NULL)
+  AND (t_cashless IS NULL OR t_cashless = 'NULL' OR t_cashless IN ('BIGINT', 'UBIGINT')
+       AND TRY_CAST(json_extract_string(payload, '$.cashlessSum') AS BIGINT) IS NOT NULL)
+  AND (t_vat IS NULL OR t_vat IN ('NULL', 'ARRAY'))
+  AND NOT COALESCE(list_bool_or(list_transform(ents, lambda x: x IS NOT NULL AND (
+        x.kind NOT IN ('OBJECT', 'NULL')
+        OR (x.tp IS NOT NULL AND x.tp <> 'NULL' AND (x.tp NOT IN ('BIGINT', 'UBIGINT') OR x.p NOT {_BIG}))
+        OR (x.ts IS NOT NULL AND x.ts <> 'NULL' AND (x.ts NOT IN ('BIGINT', 'UBIGINT') OR x.s NOT {_BIG}))))), FALSE)
+    AS decodable,
+  CASE WHEN is_obj THEN json_extract_string(payload, '$.id') END AS id,
+  CASE WHEN is_obj THEN json_extract_string(payload, '$.cashBoxTaxNumber') END AS box,
+  CASE WHEN t_doc IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(payload, '$.docType') AS INTEGER) END AS doc,
+  CASE WHEN t_num IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(payload, '$.docNumber') AS BIGINT) END AS num,
+  CASE WHEN t_sum IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(payload, '$.sum') AS BIGINT) END AS amount,
+  CASE WHEN t_cash IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(payload, '$.cashSum') AS BIGINT) END AS cash,
+  CASE WHEN t_cashless IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract_string(payload, '$.cashlessSum') AS BIGINT) END AS cashless,
+  t_items, t_vat, ents
+FROM d
+"""
+
+DUPLICATE_RECEIPTS_SQL = f"""
+SELECT id, count(*) AS copies, count(DISTINCT payload) = 1 AS identical,
+       min(timezone('UTC', "timestamp")) AS first_seen, max(timezone('UTC', "timestamp")) AS last_seen
+FROM ({_DECODED_SQL}) WHERE decodable AND id IS NOT NULL
+GROUP BY id HAVING count(*) >= 2
+"""
+
+DOCUMENT_GAPS_SQL = f"""
+SELECT box AS cashBoxTaxNumber, num + 1 AS gap_start, next_num - 1 AS gap_end, next_num - num - 1 AS missing
+FROM (
+  SELECT box, num, lead(num) OVER (PARTITION BY box ORDER BY num) AS next_num
+  FROM (SELECT DISTINCT box, num FROM ({_DECODED_SQL}) WHERE decodable AND box IS NOT NULL AND num IS NOT NULL)
+) WHERE next_num - num > 1
+"""
+
+RECEIPT_CONSISTENCY_AUDIT_SQL = f"""
+SELECT id, amount AS sum, items_total, base_total, paid_total FROM (
+  SELECT id, amount,
+         CAST(COALESCE(list_sum(list_transform(json_extract(payload, '$.items')::JSON[],
+              lambda i: TRY_CAST(json_extract_string(i, '$.itemSum') AS BIGINT))), 0) AS BIGINT) AS items_total,
+         CAST(COALESCE(list_sum(list_transform(ents, lambda x: x.s)), 0) AS BIGINT) AS base_total,
+         cash + cashless AS paid_total
+  FROM ({_DECODED_SQL})
+  WHERE decodable AND doc IN (0, 3) AND id IS NOT NULL AND amount IS NOT NULL AND t_items = 'ARRAY'
+    AND t_vat = 'ARRAY'
+    AND NOT COALESCE(list_bool_or(list_transform(ents, lambda x: x.kind IS NULL OR x.kind = 'NULL')), FALSE)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY partition, "offset") = 1
+) WHERE amount <> items_total OR amount <> base_total OR paid_total <> amount
+"""

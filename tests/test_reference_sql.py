@@ -23,6 +23,9 @@ QUERIES = [
     (feed.running_box_totals, feed.RUNNING_BOX_TOTALS_SQL),
     (feed.basket_size_stats, feed.BASKET_SIZE_STATS_SQL),
     (feed.vat_by_rate, feed.VAT_BY_RATE_SQL),
+    (feed.duplicate_receipts, feed.DUPLICATE_RECEIPTS_SQL),
+    (feed.document_gaps, feed.DOCUMENT_GAPS_SQL),
+    (feed.receipt_consistency_audit, feed.RECEIPT_CONSISTENCY_AUDIT_SQL),
     (staged.receipt_revenue, staged.RECEIPT_REVENUE_SQL),
     (staged.dedup_receipts, staged.DEDUP_RECEIPTS_SQL),
     (staged.daily_revenue, staged.DAILY_REVENUE_SQL),
