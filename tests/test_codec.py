@@ -28,3 +28,76 @@ def test_decode_flags(spark):
     assert [x.r.decodable for x in r] == [False, True, False, False]
     assert r[0].r.id == "a" and r[0].r.docType is None and r[0].r.sum == 5
     assert r[1].r.items is None and r[1].r.sum == 5
+
+
+def _strict_json(text):
+    import json
+
+    def no_constants(name):
+        raise ValueError(name)
+    try:
+        return json.loads(text, parse_constant=no_constants)
+    except (ValueError, TypeError):
+        return None
+
+
+def _int(v, bits):
+    return isinstance(v, int) and not isinstance(v, bool) and -(1 << (bits - 1)) <= v < (1 << (bits - 1))
+
+
+def brute_force_decode(payload):
+    """Python's json module with the receipt typing rules: (decodable, fields)."""
+    from kassa.schemas import RECEIPT_FIELDS
+    empty = (False, {n: None for n in RECEIPT_FIELDS})
+    if not payload:
+        return empty
+    obj = _strict_json(payload)
+    if not isinstance(obj, dict):
+        return empty
+    ok, out = True, {}
+    ints = {"docType": 32, "docNumber": 64, "sum": 64, "cashSum": 64, "cashlessSum": 64}
+    for name in RECEIPT_FIELDS:
+        v = obj.get(name)
+        if name in ints:
+            if v is None or _int(v, ints[name]):
+                out[name] = v
+            else:
+                out[name], ok = None, False
+        elif name == "vatAmounts":
+            good = v is None or (isinstance(v, list) and all(
+                e is None or (isinstance(e, dict) and all(e.get(k) is None or _int(e.get(k), 64)
+                                                          for k in ("vatPercent", "vatSum"))) for e in v))
+            if good:
+                out[name] = None if v is None else [None if e is None else (e.get("vatPercent"), e.get("vatSum"))
+                                                    for e in v]
+            else:
+                out[name], ok = None, False
+        elif name == "items":
+            out[name] = None if not isinstance(v, list) else len(v)
+        else:
+            out[name] = v if v is None or isinstance(v, str) else "<non-string>"
+    return ok, out
+
+
+def test_decode_matches_python_json(spark, data_dir):
+    import os
+    from kassa.plans.feed import json_decode
+    from kassa.schemas import RECEIPT_FIELDS
+    for sub in ("sf0.001", "odd"):
+        root = os.path.join(data_dir, sub)
+        if not os.path.isdir(root):
+            continue
+        payloads = {(r.partition, r.offset): (None if r.value is None else bytes(r.value).decode("utf-8"))
+                    for r in read_table(spark, root, "receipt_topic").collect()}
+        for r in json_decode(spark, root).collect():
+            ok, want = brute_force_decode(payloads[(r.partition, r.offset)])
+            assert r.decodable == ok, (sub, r.partition, r.offset)
+            for name in RECEIPT_FIELDS:
+                got = r[name]
+                if name == "vatAmounts" and got is not None:
+                    got = [None if e is None else (e.vatPercent, e.vatSum) for e in got]
+                if name == "items" and got is not None:
+                    got = len(got)
+                if want[name] == "<non-string>":
+                    continue
+                assert got == want[name], (sub, r.partition, r.offset, name)
