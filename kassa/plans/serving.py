@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.functions.dates import utc_date
 from kassa.functions.money import total_money
 from kassa.operators import revenue as rv
 from kassa.plans.batch import batch_view, run_backfill
@@ -57,20 +58,30 @@ def archive_topic(spark: SparkSession, root: str) -> str:
     return f"{out}/staged"
 
 
-def batch_views(spark: SparkSession, staged_root: str, before: dt.date | None = None) -> DataFrame:
-    """Batch views of every archived arrival day (before ``before`` if given), one row per day and key."""
-    staged = read_staged_text(spark, staged_root)
-    days = staged.select(F.min(F.make_date("year", "month", "day")).alias("lo"),
-                         F.max(F.make_date("year", "month", "day")).alias("hi")).first()
-    if days["lo"] is None:
-        return spark.createDataFrame([], "stage_date date, docType int, createDate date, "
-                                         "sum decimal(28,2), vatSum decimal(28,2)")
-    last = days["hi"] if before is None else min(days["hi"], before - dt.timedelta(days=1))
-    if last < days["lo"]:
-        return spark.createDataFrame([], "stage_date date, docType int, createDate date, "
-                                         "sum decimal(28,2), vatSum decimal(28,2)")
+def arrival_days(topic: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last UTC arrival day of the topic; reads only the timestamp column."""
+    row = topic.select(utc_date(F.col("timestamp")).alias("d")).agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    return None if row["lo"] is None else (row["lo"], row["hi"])
+
+
+def batch_views(spark: SparkSession, staged_root: str, days: tuple[dt.date, dt.date] | None,
+                before: dt.date | None = None) -> DataFrame:
+    """Batch views of the archived arrival days in ``days`` (before ``before`` if given).
+
+    The day range is a parameter, so the archive is pruned to those folders
+    and never scanned just to find its extent.
+    """
+    empty = spark.createDataFrame([], "stage_date date, docType int, createDate date, "
+                                      "sum decimal(28,2), vatSum decimal(28,2)")
+    if days is None:
+        return empty
+    first, last = days
+    if before is not None:
+        last = min(last, before - dt.timedelta(days=1))
+    if last < first:
+        return empty
     out = work_dir(spark, "lambda-batch")
-    return run_backfill(spark, staged, f"{out}/views", days["lo"], last).select(
+    return run_backfill(spark, read_staged_text(spark, staged_root), f"{out}/views", first, last).select(
         "stage_date", "docType", "createDate", "sum", "vatSum")
 
 
@@ -91,13 +102,15 @@ def merged(batch: DataFrame, speed: DataFrame, cutoff: dt.datetime) -> DataFrame
 
 def merged_revenue(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Lambda totals per type and receipt date: batch before the cutoff, speed from it on."""
-    batch = batch_views(spark, archive_topic(spark, root), cutoff.date())
+    days = arrival_days(read_table(spark, root, "receipt_topic"))
+    batch = batch_views(spark, archive_topic(spark, root), days, cutoff.date())
     return merged(batch, speed_job(spark, root), cutoff)
 
 
 def serving_sql(spark: SparkSession, root: str) -> DataFrame:
     """Both views registered for SQL and answered as one union tagged by layer."""
-    batch = batch_views(spark, archive_topic(spark, root))
+    days = arrival_days(read_table(spark, root, "receipt_topic"))
+    batch = batch_views(spark, archive_topic(spark, root), days)
     register_views(spark, batch, speed_job(spark, root))
     return spark.sql(LAYER_ROWS_SQL)
 

@@ -136,3 +136,20 @@ def test_sliding_windows_match_batch(spark, tiny):
             .agg(F.count(F.lit(1)).alias("receipts"), F.sum("sum").cast("decimal(28,2)").alias("sum"),
                  F.sum("vatSum").cast("decimal(28,2)").alias("vatSum")))
     assert same(streams.stream_sliding_revenue(spark, tiny), closed(want, "window.end", latest))
+
+
+def test_merged_revenue_equals_both_sides_computed_in_batch(spark, tiny):
+    from kassa.operators import revenue as rv
+    from kassa.plans import serving
+    from kassa.plans.batch import batch_view
+    from kassa.streaming.archive import archive_rows
+    cutoff = serving.DEFAULT_CUTOFF
+    topic = read_table(spark, tiny, "receipt_topic")
+    staged = archive_rows(topic).select("line", "year", "month", "day")
+    valid = rv.classify_staged(staged).where(F.col("reason").isNull() & (F.col("stage_date") < F.lit(cutoff.date())))
+    batch_side = batch_view(valid, ("stage_date", "docType", "createDate")).select("docType", "createDate", "sum", "vatSum")
+    speed_side = closed_windows(spark, tiny).where(F.col("window.start") >= F.lit(cutoff)).select(
+        "docType", "createDate", "sum", "vatSum")
+    want = (batch_side.unionByName(speed_side).groupBy("docType", "createDate")
+            .agg(F.sum("sum").cast("decimal(28,2)").alias("sum"), F.sum("vatSum").cast("decimal(28,2)").alias("vatSum")))
+    assert same(serving.merged_revenue(spark, tiny), want)
