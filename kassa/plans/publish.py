@@ -72,3 +72,12 @@ def topic_publish(spark: SparkSession, root: str) -> DataFrame:
     valid = classify_staged(read_table(spark, root, "staged_receipts")).where(F.col("reason").isNull())
     decoded = valid.select(decode_receipt(F.col("line")).alias("r")).select("r.*")
     return to_topic_records(decoded, encode_receipt(RECEIPT_FIELDS), RECEIPT_TOPIC)
+
+
+def mixed_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, refunds and rollbacks of all boxes as one table of full receipts, before encoding.
+
+    Rollbacks have no cash sums or items; those columns are null for them.
+    """
+    return assemble_feed(read_table(spark, root, "pos_headers"), read_table(spark, root, "pos_lines"),
+                         read_table(spark, root, "rollback_vat"), read_table(spark, root, "cash_boxes"))

@@ -151,3 +151,13 @@ SELECT rid AS id, receipt_date AS createDate, vat_float, vat_exact, CAST(vat_exa
 FROM ({_STAGED_SQL}) WHERE reason IS NULL AND vat_float <> vat_exact
 QUALIFY row_number() OVER (PARTITION BY rid ORDER BY receipt_date) = 1
 """
+
+
+def staged_json_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged line decoded into the full receipt schema, with its staged day and ``decodable``."""
+    from kassa.functions.codec import decode_receipt
+    from kassa.schemas import RECEIPT_FIELDS
+    from kassa.sources.staging import with_stage_date
+
+    rows = with_stage_date(staged(spark, root)).select("stage_date", decode_receipt(F.col("line")).alias("r"))
+    return rows.select("stage_date", F.col("r.decodable").alias("decodable"), *[F.col("r")[n].alias(n) for n in RECEIPT_FIELDS])

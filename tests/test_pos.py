@@ -48,3 +48,22 @@ def test_rollbacks_keep_entry_order(spark, tiny):
     rows = pos.rollback_receipts(spark, tiny).collect()
     assert rows and all(r.docType == 4 for r in rows)
     assert any(len(r.vatAmounts) == 0 for r in rows) or all(r.vatAmounts is not None for r in rows)
+
+
+def test_published_feed_decodes_to_the_same_revenue(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from kassa.functions.money import to_major_units, vat_total
+    from kassa.operators.validation import classify
+    from kassa.plans import publish
+
+    sent = publish.publish_job(spark, tiny)
+    decoded = classify(sent.select(F.col("id").alias("_id"), "value"), "value")
+    assert decoded.where(F.col("reason").isNotNull()).count() == 0
+    got = decoded.select(F.col("_id").alias("id"), "docType", "createDate", "sum", "vatSum")
+    direct = publish.mixed_receipts(spark, tiny).select(
+        "id", "docType", F.to_date("createDate").alias("createDate"),
+        to_major_units(F.col("sum")).alias("sum"), vat_total(F.col("vatAmounts")).alias("vatSum"))
+    assert spark_rows(got) == spark_rows(direct)
+    numbers = sent.groupBy("docType").count().collect()
+    assert {r.docType for r in numbers} <= {0, 3, 4}
