@@ -21,15 +21,22 @@ def number_within_groups(df: DataFrame, group: list[str], order: list[Column], c
 
     ``chunk`` must never decrease along ``order`` within a group; ``order``
     must be a total order within the group (ties are broken arbitrarily).
+
+    Rows are shuffled once, by (group, chunk). The per-chunk counts are read
+    off the already partitioned rows, so the input is computed once; only
+    the count table (one row per chunk) is windowed per group and joined
+    back.
     """
-    chunked = df.withColumn("_chunk", chunk)
-    counts = chunked.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    in_chunk = Window.partitionBy(*group, "_chunk")
+    numbered = (df.withColumn("_chunk", chunk)
+                .withColumn("_local", F.row_number().over(in_chunk.orderBy(*order)) - 1)
+                .withColumn("_n", F.count(F.lit(1)).over(in_chunk)))
+    counts = numbered.groupBy(*group, "_chunk").agg(F.max("_n").alias("_n"))
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    local = F.row_number().over(Window.partitionBy(*group, "_chunk").orderBy(*order)) - 1
-    return (chunked.join(offsets, [*group, "_chunk"])
-            .withColumn(out, (F.col("_before") + local).cast("bigint"))
-            .drop("_chunk", "_before"))
+    return (numbered.join(offsets, [*group, "_chunk"])
+            .withColumn(out, (F.col("_before") + F.col("_local")).cast("bigint"))
+            .drop("_chunk", "_before", "_local", "_n"))
 
 
 def hour_chunk(ts: Column) -> Column:

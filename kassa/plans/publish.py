@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from kassa.functions.codec import decode_receipt, encode_receipt
 from kassa.functions.dates import format_iso_date
 from kassa.operators import assembly as asm
-from kassa.operators.numbering import block_chunk, hour_chunk, number_within_groups
+from kassa.operators.numbering import block_chunk, number_within_groups
 from kassa.operators.revenue import classify_staged
-from kassa.schemas import BOX_FIELDS, RECEIPT_FIELDS, REFUND, SALE
+from kassa.schemas import BOX_FIELDS, RECEIPT_FIELDS, REFUND, ROLLBACK, SALE
 from kassa.session import work_dir
 from kassa.sources.tables import read_table
 from kassa.sources.topic import RECEIPT_TOPIC, publish, to_topic_records
@@ -33,8 +33,13 @@ def assemble_feed(headers: DataFrame, lines: DataFrame, vat_lines: DataFrame, bo
     lined = asm.line_receipts(headers, lines, [SALE, REFUND])
     rollbacks = asm.rollback_receipts(headers, vat_lines)
     docs = lined.unionByName(rollbacks, allowMissingColumns=True)
-    numbered = number_within_groups(docs, ["cashBoxTaxNumber"], [F.col("createdAt"), F.col("id")],
-                                    hour_chunk(F.col("createdAt")), "docNumber")
+    # Numbers come from narrow header rows of the published documents, so
+    # numbering never recomputes the assembled receipts.
+    h = asm.distinct_headers(headers).select("id", "docType", "cashBoxTaxNumber", "createdAt")
+    with_lines = h.where(F.col("docType").isin(SALE, REFUND)).join(lines.select("id").distinct(), "id", "left_semi")
+    published = with_lines.unionByName(h.where(F.col("docType") == ROLLBACK))
+    numbers = asm.number_documents(published).select("id", "docNumber")
+    numbered = docs.join(numbers, "id")
     register = boxes.select(F.col("cashBoxTaxNumber").alias("_box"),
                             *[F.col(c).alias(f"_reg_{c}") for c in BOX_FIELDS])
     stamped = numbered.join(register, numbered["cashBoxTaxNumber"] == register["_box"], "left")
