@@ -23,6 +23,7 @@ def test_rollback_encoding_omits_missing_fields(spark):
 
 
 def test_decode_flags(spark):
+    # Made-up payloads: a wrongly typed docType, wrongly typed items, a top-level array, no payload.
     rows = [('{"id":"a","docType":"x","sum":5}',), ('{"id":"a","items":"bad","sum":5}',), ("[1]",), (None,)]
     r = spark.createDataFrame(rows, "p string").select(decode_receipt(F.col("p")).alias("r")).collect()
     assert [x.r.decodable for x in r] == [False, True, False, False]

@@ -16,7 +16,7 @@ def closed_windows(spark, root):
 
 
 def same(a, b):
-    """Equal as multisets of rows (compared on the driver; the test inputs are small)."""
+    """Equal as multisets of rows, compared after collecting (the test inputs are small)."""
     key = lambda r: tuple((x is None, str(x)) for x in r)
     return sorted(map(tuple, a.collect()), key=key) == sorted(map(tuple, b.select(*a.columns).collect()), key=key)
 
