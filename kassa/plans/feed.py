@@ -400,7 +400,7 @@ GROUP BY ALL
 # integer rate and base for vatAmounts); text fields take any value as text;
 # items never makes a message undecodable.
 _BIG = "BETWEEN -9223372036854775808 AND 9223372036854775807"
-_DECODED_SQL = f"""
+DECODED_MESSAGES_SQL = f"""
 WITH m AS (SELECT partition, "offset", "timestamp", decode(value) AS payload FROM receipt_topic),
 o AS (SELECT *, COALESCE(CASE WHEN payload IS NOT NULL AND json_valid(payload)
                               THEN json_type(payload) = 'OBJECT' END, FALSE) AS is_obj FROM m),
@@ -452,7 +452,7 @@ FROM d
 DUPLICATE_RECEIPTS_SQL = f"""
 SELECT id, count(*) AS copies, count(DISTINCT payload) = 1 AS identical,
        min(timezone('UTC', "timestamp")) AS first_seen, max(timezone('UTC', "timestamp")) AS last_seen
-FROM ({_DECODED_SQL}) WHERE decodable AND id IS NOT NULL
+FROM ({DECODED_MESSAGES_SQL}) WHERE decodable AND id IS NOT NULL
 GROUP BY id HAVING count(*) >= 2
 """
 
@@ -460,7 +460,7 @@ DOCUMENT_GAPS_SQL = f"""
 SELECT box AS cashBoxTaxNumber, num + 1 AS gap_start, next_num - 1 AS gap_end, next_num - num - 1 AS missing
 FROM (
   SELECT box, num, lead(num) OVER (PARTITION BY box ORDER BY num) AS next_num
-  FROM (SELECT DISTINCT box, num FROM ({_DECODED_SQL}) WHERE decodable AND box IS NOT NULL AND num IS NOT NULL)
+  FROM (SELECT DISTINCT box, num FROM ({DECODED_MESSAGES_SQL}) WHERE decodable AND box IS NOT NULL AND num IS NOT NULL)
 ) WHERE next_num - num > 1
 """
 
@@ -471,7 +471,7 @@ SELECT id, amount AS sum, items_total, base_total, paid_total FROM (
               lambda i: TRY_CAST(json_extract_string(i, '$.itemSum') AS BIGINT))), 0) AS BIGINT) AS items_total,
          CAST(COALESCE(list_sum(list_transform(ents, lambda x: x.s)), 0) AS BIGINT) AS base_total,
          cash + cashless AS paid_total
-  FROM ({_DECODED_SQL})
+  FROM ({DECODED_MESSAGES_SQL})
   WHERE decodable AND doc IN (0, 3) AND id IS NOT NULL AND amount IS NOT NULL AND t_items = 'ARRAY'
     AND t_vat = 'ARRAY'
     AND NOT COALESCE(list_bool_or(list_transform(ents, lambda x: x.kind IS NULL OR x.kind = 'NULL')), FALSE)

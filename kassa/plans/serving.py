@@ -18,7 +18,8 @@ from kassa.functions.dates import utc_date
 from kassa.functions.money import total_money
 from kassa.operators import revenue as rv
 from kassa.plans.batch import batch_view, run_backfill
-from kassa.plans.streams import speed_job
+from kassa.operators.validation import classified_messages_sql
+from kassa.plans.streams import KEPT_MESSAGES_SQL, RAW_ARCHIVE_SQL, SPEED_JOB_SQL, speed_job
 from kassa.schemas import MONEY_TOTAL
 from kassa.session import work_dir
 from kassa.sources.staging import read_staged_text
@@ -140,3 +141,50 @@ def batch_speed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     out = out.withColumn("diff_sum", (F.col("batch_sum") - F.col("speed_sum")).cast(MONEY_TOTAL))
     return (out.where((F.col("diff_sum") != 0) | (F.col("diff_vat") != 0))
             .select("docType", "createDate", "batch_sum", "speed_sum", "diff_sum", "diff_vat"))
+
+
+# Reference SQL (DuckDB dialect) for the serving jobs.
+
+_ARCHIVE_SQL = f"(SELECT make_date(year, month, day) AS arrival_date, line FROM ({RAW_ARCHIVE_SQL}))"
+
+_BATCH_DAY_ROWS_SQL = f"""
+SELECT arrival_date AS stage_date, rid, doc, receipt_date, amount_major, vat_float
+FROM ({classified_messages_sql(_ARCHIVE_SQL, "line", "arrival_date", True)})
+WHERE reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY arrival_date, rid ORDER BY doc, receipt_date, amount_major, vat_float) = 1
+"""
+
+_BATCH_VIEWS_SQL = f"""
+SELECT stage_date, doc AS docType, receipt_date AS createDate, CAST(sum(amount_major) AS DECIMAL(28,2)) AS sum,
+       CAST(sum(vat_float) AS DECIMAL(28,2)) AS vatSum
+FROM ({_BATCH_DAY_ROWS_SQL}) GROUP BY ALL
+"""
+
+MERGED_REVENUE_SQL = f"""
+SELECT docType, createDate, CAST(sum(sum) AS DECIMAL(28,2)) AS sum, CAST(sum(vatSum) AS DECIMAL(28,2)) AS vatSum
+FROM (
+  SELECT docType, createDate, sum, vatSum FROM ({_BATCH_VIEWS_SQL}) WHERE stage_date < DATE '2021-06-24'
+  UNION ALL
+  SELECT docType, createDate, sum, vatSum FROM ({SPEED_JOB_SQL}) WHERE "window".start >= TIMESTAMP '2021-06-24 00:00:00'
+) GROUP BY docType, createDate
+"""
+
+SERVING_SQL_SQL = f"""
+SELECT 'batch' AS layer, stage_date, CAST(NULL AS TIMESTAMP) AS window_start, docType, createDate, sum, vatSum
+FROM ({_BATCH_VIEWS_SQL})
+UNION ALL
+SELECT 'speed' AS layer, CAST(NULL AS DATE) AS stage_date, "window".start AS window_start, docType, createDate, sum,
+       vatSum
+FROM ({SPEED_JOB_SQL})
+"""
+
+BATCH_SPEED_RECONCILIATION_SQL = f"""
+WITH b AS (SELECT docType, createDate, sum(sum) AS bs, sum(vatSum) AS bv FROM ({_BATCH_VIEWS_SQL}) GROUP BY ALL),
+s AS (SELECT docType, createDate, sum(sum) AS ss, sum(vatSum) AS sv FROM ({KEPT_MESSAGES_SQL}) GROUP BY ALL),
+j AS (SELECT COALESCE(b.docType, s.docType) AS docType, COALESCE(b.createDate, s.createDate) AS createDate,
+             CAST(COALESCE(bs, 0) AS DECIMAL(28,2)) AS batch_sum, CAST(COALESCE(ss, 0) AS DECIMAL(28,2)) AS speed_sum,
+             CAST(COALESCE(bv, 0) - COALESCE(sv, 0) AS DECIMAL(28,2)) AS diff_vat
+      FROM b FULL OUTER JOIN s ON b.docType = s.docType AND b.createDate = s.createDate)
+SELECT docType, createDate, batch_sum, speed_sum, CAST(batch_sum - speed_sum AS DECIMAL(28,2)) AS diff_sum, diff_vat
+FROM j WHERE batch_sum <> speed_sum OR diff_vat <> 0
+"""

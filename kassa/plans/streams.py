@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.operators.validation import classified_messages_sql
 from kassa.session import work_dir
 from kassa.sources.tables import read_table
 from kassa.sources.topic import read_topic_files
+from kassa.plans.feed import DECODED_MESSAGES_SQL
 from kassa.streaming import activity, archive, replay
 from kassa.streaming import speed as sp
 
@@ -144,3 +146,80 @@ def stream_dedup_revenue(spark: SparkSession, root: str) -> DataFrame:
     qs = sp.write_windows(view, f"{out}/view", f"{out}/checkpoint-view", trigger="availableNow")
     replay.await_all([qs])
     return spark.read.parquet(f"{out}/view").select(*VIEW_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the final output of the streaming jobs
+# when the topic is read as one arrival batch: a window (or session) appears
+# when its end is at most the latest kept timestamp minus two minutes.
+
+KEPT_MESSAGES_SQL = f"""
+SELECT partition, "offset", timezone('UTC', "timestamp") AS ts, doc AS docType, receipt_date AS createDate,
+       amount_major AS sum, vat_float AS vatSum, rid
+FROM ({classified_messages_sql("receipt_topic", "decode(value)", 'partition, "offset", "timestamp"', False)})
+WHERE reason IS NULL AND doc > -1
+"""
+
+SPEED_JOB_SQL = f"""
+WITH k AS ({KEPT_MESSAGES_SQL}),
+w AS (SELECT time_bucket(INTERVAL 2 MINUTE, ts) AS ws, * FROM k)
+SELECT struct_pack(start := ws, "end" := ws + INTERVAL 2 MINUTE) AS window, docType, createDate,
+       CAST(sum(sum) AS DECIMAL(28,2)) AS sum, CAST(sum(vatSum) AS DECIMAL(28,2)) AS vatSum
+FROM w
+WHERE ws + INTERVAL 2 MINUTE <= (SELECT max(ts) FROM k) - INTERVAL 2 MINUTE
+GROUP BY ws, docType, createDate
+"""
+
+STREAM_RESTART_SQL = SPEED_JOB_SQL
+
+STREAM_SLIDING_REVENUE_SQL = f"""
+WITH k AS ({KEPT_MESSAGES_SQL}),
+w AS (SELECT time_bucket(INTERVAL 2 MINUTE, ts) - INTERVAL (2 * i) MINUTE AS ws, *
+      FROM k, range(5) AS r(i))
+SELECT struct_pack(start := ws, "end" := ws + INTERVAL 10 MINUTE) AS window, docType, count(*) AS receipts,
+       CAST(sum(sum) AS DECIMAL(28,2)) AS sum, CAST(sum(vatSum) AS DECIMAL(28,2)) AS vatSum
+FROM w
+WHERE ws + INTERVAL 10 MINUTE <= (SELECT max(ts) FROM k) - INTERVAL 2 MINUTE
+GROUP BY ws, docType
+"""
+
+STREAM_REJECTS_SINK_SQL = f"""
+SELECT partition, "offset", CAST(timezone('UTC', "timestamp") AS DATE) AS arrival_date, payload, reason
+FROM ({classified_messages_sql("receipt_topic", "decode(value)", 'partition, "offset", "timestamp"', False)})
+WHERE reason IS NOT NULL
+"""
+
+RAW_ARCHIVE_SQL = """
+SELECT partition, "offset", regexp_replace(decode(value), '\\r\\n|\\r|\\n', ' ', 'g') AS line,
+       CAST(year(timezone('UTC', "timestamp")) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', "timestamp")) AS INTEGER) AS month,
+       CAST(day(timezone('UTC', "timestamp")) AS INTEGER) AS day
+FROM receipt_topic WHERE value IS NOT NULL
+"""
+
+_BOX_MESSAGES_SQL = f"""
+SELECT d.partition, d."offset", timezone('UTC', d."timestamp") AS ts, d.box, c.reason IS NULL AS valid
+FROM ({DECODED_MESSAGES_SQL}) d
+JOIN ({classified_messages_sql("receipt_topic", "decode(value)", 'partition, "offset"', False)}) c
+  ON c.partition = d.partition AND c."offset" = d."offset"
+WHERE d.decodable AND d.box IS NOT NULL
+"""
+
+STREAM_BOX_COUNTS_SQL = f"""
+WITH m AS ({_BOX_MESSAGES_SQL})
+SELECT struct_pack(start := time_bucket(INTERVAL 2 MINUTE, ts), "end" := time_bucket(INTERVAL 2 MINUTE, ts) + INTERVAL 2 MINUTE)
+         AS window, box AS cashBoxTaxNumber, count(*) AS messages, count(*) FILTER (WHERE valid) AS valid
+FROM m
+WHERE time_bucket(INTERVAL 2 MINUTE, ts) + INTERVAL 2 MINUTE <= (SELECT max(ts) FROM m) - INTERVAL 2 MINUTE
+GROUP BY time_bucket(INTERVAL 2 MINUTE, ts), box
+"""
+
+STREAM_BOX_SESSIONS_SQL = f"""
+WITH m AS ({_BOX_MESSAGES_SQL}),
+g AS (SELECT box, ts, CASE WHEN lag(ts) OVER (PARTITION BY box ORDER BY ts) > ts - INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS new
+      FROM m),
+s AS (SELECT box, ts, sum(new) OVER (PARTITION BY box ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT box AS cashBoxTaxNumber, min(ts) AS session_start, max(ts) + INTERVAL 10 MINUTE AS session_end,
+       count(*) AS messages
+FROM s GROUP BY box, session
+HAVING max(ts) + INTERVAL 10 MINUTE <= (SELECT max(ts) FROM m) - INTERVAL 2 MINUTE
+"""

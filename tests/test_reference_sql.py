@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from kassa.plans import batch, feed, staged
+from kassa.plans import batch, feed, serving, staged, streams
 from tests.oracle import duckdb_rows, spark_rows
 
 QUERIES = [
@@ -35,6 +35,16 @@ QUERIES = [
     (batch.batch_job, batch.BATCH_JOB_SQL),
     (batch.batch_backfill, batch.BATCH_BACKFILL_SQL),
     (batch.receipt_table_merge, batch.RECEIPT_TABLE_MERGE_SQL),
+    (streams.speed_job, streams.SPEED_JOB_SQL),
+    (streams.stream_restart, streams.STREAM_RESTART_SQL),
+    (streams.stream_sliding_revenue, streams.STREAM_SLIDING_REVENUE_SQL),
+    (streams.stream_rejects_sink, streams.STREAM_REJECTS_SINK_SQL),
+    (streams.raw_archive, streams.RAW_ARCHIVE_SQL),
+    (streams.stream_box_counts, streams.STREAM_BOX_COUNTS_SQL),
+    (streams.stream_box_sessions, streams.STREAM_BOX_SESSIONS_SQL),
+    (serving.merged_revenue, serving.MERGED_REVENUE_SQL),
+    (serving.serving_sql, serving.SERVING_SQL_SQL),
+    (serving.batch_speed_reconciliation, serving.BATCH_SPEED_RECONCILIATION_SQL),
 ]
 
 
