@@ -478,3 +478,12 @@ SELECT id, amount AS sum, items_total, base_total, paid_total FROM (
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY partition, "offset") = 1
 ) WHERE amount <> items_total OR amount <> base_total OR paid_total <> amount
 """
+
+HEAVY_HITTER_ITEMS_SQL = f"""
+WITH lines AS (
+  SELECT json_extract_string(i, '$.itemCode') AS itemCode
+  FROM (SELECT unnest(json_extract(payload, '$.items')::JSON[]) AS i
+        FROM ({_COUNTED_SQL}) WHERE json_type(payload, '$.items') = 'ARRAY'))
+SELECT itemCode, count(*) AS estimate FROM lines GROUP BY itemCode
+HAVING count(*) > 0.01 * (SELECT count(*) FROM lines)
+"""

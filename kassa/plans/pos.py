@@ -132,25 +132,12 @@ def rollback_receipts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frequent_item_pairs(spark: SparkSession, root: str, min_receipts: int = 20) -> DataFrame:
-    """Pairs of item codes sold together on at least ``min_receipts`` sales receipts.
-
-    Uses Spark's parallel FP-growth, which counts frequent items first and
-    grows itemsets from conditional trees per item group, so no receipt has
-    to spell out all of its pairs; pairs are the frequent 2-itemsets.
-    """
-    from pyspark.ml.fpm import FPGrowth
+    """Pairs of item codes sold together on at least ``min_receipts`` sales receipts."""
+    from kassa.operators.baskets import frequent_pairs
 
     baskets = (sold_lines(spark, root, [SALE]).groupBy("id")
                .agg(F.array_distinct(F.collect_list("itemCode")).alias("items")))
-    n = baskets.count()
-    if n == 0:
-        return spark.createDataFrame([], "item_a string, item_b string, receipts bigint, support double")
-    model = FPGrowth(itemsCol="items", minSupport=(min_receipts - 0.5) / n, minConfidence=1.0).fit(baskets)
-    pairs = model.freqItemsets.where(F.size("items") == 2)
-    a, b = F.array_min("items"), F.array_max("items")
-    return (pairs.select(a.alias("item_a"), b.alias("item_b"), F.col("freq").cast("bigint").alias("receipts"))
-            .where(F.col("receipts") >= min_receipts)
-            .withColumn("support", F.col("receipts") / F.lit(float(n))))
+    return frequent_pairs(baskets, min_receipts)
 
 
 # Reference SQL (DuckDB dialect, the tables registered as views under their
@@ -224,3 +211,54 @@ SELECT l.itemCode, h.docType, CAST(timezone('UTC', h.createdAt) AS DATE) AS day,
 FROM pos_lines l JOIN (SELECT DISTINCT id, docType, createdAt FROM pos_headers) h ON h.id = l.id
 GROUP BY ALL
 """
+
+_HEADERS_SQL = "(SELECT DISTINCT id, docType, cashBoxTaxNumber, createdAt, sum FROM pos_headers)"
+
+_NUMBERED_LINES_SQL = f"""
+SELECT l.*, h.docType, h.cashBoxTaxNumber, h.createdAt,
+       row_number() OVER (PARTITION BY h.cashBoxTaxNumber ORDER BY h.createdAt, l.id, l.lineNo) - 1 AS itemNumber
+FROM pos_lines l JOIN {_HEADERS_SQL} h ON h.id = l.id
+"""
+
+
+def _line_receipts_sql(doc_type: int) -> str:
+    return f"""
+WITH n AS ({_NUMBERED_LINES_SQL}),
+items AS (
+  SELECT id, list(struct_pack(itemNumber := CAST(itemNumber AS INTEGER), itemQuantity := itemQuantity,
+                              itemPrice := itemPrice, itemCodeType := itemCodeType,
+                              itemSum := coalesce(itemSum, itemPrice), itemCode := itemCode,
+                              itemVatPercent := itemVatPercent) ORDER BY lineNo) AS items,
+         CAST(sum(coalesce(itemSum, itemPrice)) AS BIGINT) AS total
+  FROM n WHERE docType = {doc_type} GROUP BY id),
+vat AS (
+  SELECT id, list(struct_pack(vatPercent := vatPercent, vatSum := vatSum) ORDER BY vatPercent) AS vatAmounts
+  FROM (SELECT id, CAST(itemVatPercent AS BIGINT) AS vatPercent, CAST(sum(coalesce(itemSum, itemPrice)) AS BIGINT) AS vatSum
+        FROM n WHERE docType = {doc_type} GROUP BY id, itemVatPercent)
+  GROUP BY id)
+SELECT h.id, h.docType, h.cashBoxTaxNumber, CAST(timezone('UTC', h.createdAt) AS DATE) AS createDate,
+       i.total AS sum, i.total AS cashSum, CAST(0 AS BIGINT) AS cashlessSum, i.items, v.vatAmounts
+FROM {_HEADERS_SQL} h JOIN items i ON i.id = h.id JOIN vat v ON v.id = h.id
+"""
+
+
+SALE_RECEIPTS_SQL = _line_receipts_sql(0)
+REFUND_RECEIPTS_SQL = _line_receipts_sql(3)
+
+ROLLBACK_RECEIPTS_SQL = f"""
+SELECT h.id, h.docType, h.cashBoxTaxNumber, CAST(timezone('UTC', h.createdAt) AS DATE) AS createDate, h.sum,
+       coalesce(e.vatAmounts, []) AS vatAmounts
+FROM {_HEADERS_SQL} h
+LEFT JOIN (SELECT id, list(struct_pack(vatPercent := vatPercent, vatSum := vatSum) ORDER BY entryNo) AS vatAmounts
+           FROM rollback_vat GROUP BY id) e ON e.id = h.id
+WHERE h.docType = 4
+"""
+
+FREQUENT_ITEM_PAIRS_SQL = f"""
+WITH b AS (SELECT DISTINCT l.id, l.itemCode FROM pos_lines l
+           JOIN (SELECT DISTINCT id FROM pos_headers WHERE docType = 0) h ON h.id = l.id),
+n AS (SELECT count(DISTINCT id) AS docs FROM b)
+SELECT a.itemCode AS item_a, c.itemCode AS item_b, count(*) AS receipts, count(*) / any_value(n.docs) AS support
+FROM b a JOIN b c ON a.id = c.id AND a.itemCode < c.itemCode, n
+GROUP BY a.itemCode, c.itemCode HAVING count(*) >= 20
+"""

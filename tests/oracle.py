@@ -12,7 +12,7 @@ TABLES = ["cash_boxes", "pos_headers", "pos_lines", "rollback_vat", "receipt_top
 def _norm(v):
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
-    if isinstance(v, tuple):
+    if isinstance(v, (tuple, list)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -16,6 +16,10 @@ QUERIES = [
     (pos.rollback_vat_mismatch, pos.ROLLBACK_VAT_MISMATCH_SQL),
     (pos.top_items, pos.TOP_ITEMS_SQL),
     (pos.item_daily_sales, pos.ITEM_DAILY_SALES_SQL),
+    (pos.sale_receipts, pos.SALE_RECEIPTS_SQL),
+    (pos.refund_receipts, pos.REFUND_RECEIPTS_SQL),
+    (pos.rollback_receipts, pos.ROLLBACK_RECEIPTS_SQL),
+    (pos.frequent_item_pairs, pos.FREQUENT_ITEM_PAIRS_SQL),
 ]
 
 
