@@ -71,3 +71,24 @@ def test_published_feed_decodes_to_the_same_revenue(spark, tiny):
     assert spark_rows(got) == spark_rows(direct)
     numbers = sent.groupBy("docType").count().collect()
     assert {r.docType for r in numbers} <= {0, 3, 4}
+
+
+def test_published_json_keeps_field_order_and_values(spark, tiny):
+    import json
+
+    from kassa.plans import publish
+    from kassa.schemas import RECEIPT_FIELDS
+
+    sent = {r.id: json.loads(r.value) for r in publish.publish_job(spark, tiny).collect()}
+    direct = publish.mixed_receipts(spark, tiny).collect()
+    assert len(sent) == len(direct)
+    for r in direct:
+        msg = sent[r.id]
+        assert list(msg) == [f for f in RECEIPT_FIELDS if r[f] is not None]
+        for f in msg:
+            v = r[f]
+            if f == "items":
+                v = [i.asDict() for i in v]
+            elif f == "vatAmounts":
+                v = [e.asDict() for e in v]
+            assert msg[f] == v, (r.id, f)
