@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.dates import utc_date
-from kassa.operators.numbering import hour_chunk, number_within_groups
+from kassa.operators.numbering import adaptive_chunk, number_within_groups
 from kassa.schemas import BOX_FIELDS, ROLLBACK
 
 
@@ -33,10 +33,10 @@ def line_amount(line_sum: Column, price: Column) -> Column:
     return F.coalesce(line_sum, price)
 
 
-def number_documents(headers: DataFrame) -> DataFrame:
+def number_documents(headers: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     """``docNumber``: 0 for each box's earliest document, in (createdAt, id) order."""
-    return number_within_groups(headers, ["cashBoxTaxNumber"], [F.col("createdAt"), F.col("id")],
-                                hour_chunk(F.col("createdAt")), "docNumber")
+    chunk = adaptive_chunk(headers, ["cashBoxTaxNumber"], F.col("createdAt"), target_rows)
+    return number_within_groups(headers, ["cashBoxTaxNumber"], [F.col("createdAt"), F.col("id")], chunk, "docNumber")
 
 
 def headed_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -45,11 +45,11 @@ def headed_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.join(h, "id")
 
 
-def number_items(headed: DataFrame) -> DataFrame:
+def number_items(headed: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     """``itemNumber``: each box's lines counted from 0 in (createdAt, id, lineNo) order, across receipts."""
-    return number_within_groups(headed, ["cashBoxTaxNumber"],
-                                [F.col("createdAt"), F.col("id"), F.col("lineNo")],
-                                hour_chunk(F.col("createdAt")), "itemNumber")
+    chunk = adaptive_chunk(headed, ["cashBoxTaxNumber"], F.col("createdAt"), target_rows)
+    return number_within_groups(headed, ["cashBoxTaxNumber"], [F.col("createdAt"), F.col("id"), F.col("lineNo")],
+                                chunk, "itemNumber")
 
 
 def item_struct(itemNumber: Column) -> Column:

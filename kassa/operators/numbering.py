@@ -3,16 +3,20 @@
 A plain ``row_number() over (partition by group order by ...)`` sorts every
 row of a group in a single task; one busy cash box would then hold up the
 job. Here each group is cut into chunks by an expression that rises with the
-sort order (an hour of the document time, a block of numbers). Rows are
+sort order (a slice of the document time, a block of numbers). Rows are
 numbered within their chunk, and the chunk's offset is the count of the
-group's rows in earlier chunks, taken from a small per-chunk count table.
-Only that count table is windowed per group, and it has one row per chunk.
+group's rows in earlier chunks, taken from a per-chunk count table. Only
+that count table is windowed per group, and it has one row per chunk.
+
+:func:`adaptive_chunk` sizes the slices from the data: the largest group
+gets about ``target_rows`` rows per chunk, however short the time span.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def number_within_groups(df: DataFrame, group: list[str], order: list[Column], chunk: Column,
@@ -39,6 +43,25 @@ def number_within_groups(df: DataFrame, group: list[str], order: list[Column], c
             .drop("_chunk", "_before", "_local", "_n"))
 
 
+def adaptive_chunk(df: DataFrame, group: list[str], key: Column, target_rows: int = 1_000_000) -> Column:
+    """Chunks of a numeric or timestamp ``key`` sized so the largest group has about ``target_rows`` per chunk.
+
+    One aggregate over the group and key columns finds the largest group and
+    the key's range; the chunk width is the range times ``target_rows``
+    divided by the largest group's size (at least one unit). Smaller groups
+    get the same width, so they have fewer, smaller chunks.
+    """
+    k = F.unix_micros(key) if isinstance(df.select(key).schema[0].dataType, T.TimestampType) else key
+    per_group = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.min(k).alias("lo"), F.max(k).alias("hi"))
+    row = per_group.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    if row is None or row["n"] is None:
+        return F.lit(0)
+    width = max(1, int((row["hi"] - row["lo"] + 1) * target_rows // max(row["n"], 1)))
+    # Doubles keep the arithmetic inside range for any 64-bit key; rounding
+    # never breaks the order of chunks along the key.
+    return F.floor((k.cast("double") - F.lit(float(row["lo"]))) / F.lit(float(width))).cast("bigint")
+
+
 def hour_chunk(ts: Column) -> Column:
     """Chunk by the hour of a timestamp."""
     return F.date_trunc("hour", ts)
@@ -49,7 +72,7 @@ def block_chunk(n: Column, size: int = 1 << 16) -> Column:
     return F.floor(n / F.lit(size))
 
 
-def missing_runs(df: DataFrame, group: str, number: str) -> DataFrame:
+def missing_runs(df: DataFrame, group: str, number: str, target_rows: int = 1_000_000) -> DataFrame:
     """Maximal runs of absent integers between each group's smallest and largest ``number``.
 
     Present numbers are ranked per group; ``number - rank`` is constant along a
@@ -58,7 +81,8 @@ def missing_runs(df: DataFrame, group: str, number: str) -> DataFrame:
     table, one row per gap, is windowed per group.
     """
     present = df.select(group, number).where(F.col(group).isNotNull() & F.col(number).isNotNull()).distinct()
-    ranked = number_within_groups(present, [group], [F.col(number)], block_chunk(F.col(number)), "_rank")
+    chunk = adaptive_chunk(present, [group], F.col(number), target_rows)
+    ranked = number_within_groups(present, [group], [F.col(number)], chunk, "_rank")
     islands = (ranked.groupBy(group, (F.col(number) - F.col("_rank")).alias("_island"))
                .agg(F.min(number).alias("_lo"), F.max(number).alias("_hi")))
     nxt = F.lead("_lo").over(Window.partitionBy(group).orderBy("_lo"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kassa.functions.codec import decode_receipt, encode_receipt
 from kassa.functions.dates import format_iso_date
 from kassa.operators import assembly as asm
-from kassa.operators.numbering import block_chunk, number_within_groups
+from kassa.operators.numbering import adaptive_chunk, number_within_groups
 from kassa.operators.revenue import classify_staged
 from kassa.schemas import BOX_FIELDS, RECEIPT_FIELDS, REFUND, ROLLBACK, SALE
 from kassa.session import work_dir
@@ -54,8 +54,8 @@ def with_offsets(records: DataFrame, partitions: int) -> DataFrame:
     """Spread records over ``partitions`` by a hash of the value and number offsets per partition."""
     h = F.xxhash64("value")
     parted = records.withColumn("partition", F.pmod(h, F.lit(partitions)).cast("int")).withColumn("_h", h)
-    numbered = number_within_groups(parted, ["partition"], [F.col("_h"), F.col("value")],
-                                    block_chunk(F.col("_h"), 1 << 58), "offset")
+    chunk = adaptive_chunk(parted, ["partition"], F.col("_h"))
+    numbered = number_within_groups(parted, ["partition"], [F.col("_h"), F.col("value")], chunk, "offset")
     return numbered.drop("_h").withColumn("timestamp", F.current_timestamp()).withColumn("timestampType", F.lit(0))
 
 

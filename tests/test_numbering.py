@@ -32,3 +32,20 @@ def test_missing_runs_brute_force(spark):
             if hi - lo > 1:
                 want.append((g, lo + 1, hi - 1, hi - lo - 1))
     assert got == sorted(want)
+
+
+def test_adaptive_chunks_split_a_hot_group(spark):
+    import datetime as dt
+    from kassa.operators.numbering import adaptive_chunk
+    rng = random.Random(9)
+    base = dt.datetime(2021, 6, 20)
+    # Made-up documents: one box holds about two thirds of them, all within one day.
+    rows = [("hot" if rng.random() < 0.66 else f"b{rng.randrange(20)}",
+             base + dt.timedelta(seconds=rng.randrange(86_400)), f"id{i}") for i in range(4000)]
+    df = spark.createDataFrame(rows, "box string, t timestamp, id string")
+    chunk = adaptive_chunk(df, ["box"], F.col("t"), target_rows=100)
+    sizes = df.where(F.col("box") == "hot").groupBy(chunk.alias("c")).count().collect()
+    assert len(sizes) >= 15 and max(r["count"] for r in sizes) < 400
+    got = number_within_groups(df, ["box"], [F.col("t"), F.col("id")], chunk, "n")
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("box").orderBy("t", "id")) - 1)
+    assert sorted(got.select("id", "n").collect()) == sorted(want.select("id", "n").collect())
