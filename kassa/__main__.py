@@ -89,12 +89,14 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "batch":
         from kassa.plans.batch import run_batch
-        from kassa.sources.staging import read_staged_text
-        run_batch(spark, read_staged_text(spark, args.staged), args.out, args.day, args.rejects, args.vat_mode)
+        from kassa.sources.staging import read_staged_range
+        run_batch(spark, read_staged_range(spark, args.staged, args.day, args.day), args.out, args.day, args.rejects,
+                  args.vat_mode)
     elif args.command == "backfill":
         from kassa.plans.batch import run_backfill
-        from kassa.sources.staging import read_staged_text
-        run_backfill(spark, read_staged_text(spark, args.staged), args.out, args.first, args.last, args.rejects)
+        from kassa.sources.staging import read_staged_range
+        run_backfill(spark, read_staged_range(spark, args.staged, args.first, args.last), args.out, args.first,
+                     args.last, args.rejects)
     elif args.command == "speed":
         from kassa.streaming.replay import await_all
         from kassa.streaming.speed import run_speed

@@ -22,7 +22,7 @@ from kassa.operators.validation import classified_messages_sql
 from kassa.plans.streams import KEPT_MESSAGES_SQL, RAW_ARCHIVE_SQL, SPEED_JOB_SQL, speed_job
 from kassa.schemas import MONEY_TOTAL
 from kassa.session import work_dir
-from kassa.sources.staging import read_staged_text
+from kassa.sources.staging import read_staged_range
 from kassa.sources.tables import read_table
 from kassa.sources.topic import read_topic_files
 from kassa.streaming import archive, replay
@@ -82,7 +82,7 @@ def batch_views(spark: SparkSession, staged_root: str, days: tuple[dt.date, dt.d
     if last < first:
         return empty
     out = work_dir(spark, "lambda-batch")
-    return run_backfill(spark, read_staged_text(spark, staged_root), f"{out}/views", first, last).select(
+    return run_backfill(spark, read_staged_range(spark, staged_root, first, last), f"{out}/views", first, last).select(
         "stage_date", "docType", "createDate", "sum", "vatSum")
 
 

@@ -42,6 +42,42 @@ def read_staged_text(spark: SparkSession, root: str, glob: str | None = None) ->
     )
 
 
+def _either(n: int) -> str:
+    """Glob alternatives for a month or day number written with or without a leading zero."""
+    return f"{n}" if n >= 10 else f"{{{n},0{n}}}"
+
+
+def staged_globs(root: str, first: dt.date, last: dt.date) -> list[str]:
+    """Glob paths covering the staged days ``first`` to ``last``, one per month touched."""
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    by_month: dict[tuple[int, int], list[int]] = {}
+    for d in days:
+        by_month.setdefault((d.year, d.month), []).append(d.day)
+    out = []
+    for (year, month), ds in sorted(by_month.items()):
+        alts = ",".join(sorted({str(x) for x in ds} | {f"{x:02d}" for x in ds}))
+        out.append(f"{root.rstrip('/')}/year={year}/month={_either(month)}/day={{{alts}}}")
+    return out
+
+
+def read_staged_range(spark: SparkSession, root: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Scan only the folders of staged days ``first`` to ``last``.
+
+    Listing is limited to those folders (a large archive is never listed in
+    full); the day filter is applied as well, so the result is exact.
+    """
+    reader = spark.read.option("basePath", root)
+    try:
+        df = reader.text(staged_globs(root, first, last))
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], STAGED_SCHEMA)
+    df = df.select(F.col("value").alias("line"), F.col("year").cast("int").alias("year"),
+                   F.col("month").cast("int").alias("month"), F.col("day").cast("int").alias("day"))
+    return for_days(df, first, last)
+
+
 def day_predicate(day: dt.date) -> Column:
     return (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
 

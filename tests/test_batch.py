@@ -84,3 +84,21 @@ def test_receipt_table_merge_is_idempotent_and_ordered(spark, tiny, scratch):
     b = spark.read.schema(RECEIPT_TABLE).parquet(at_once)
     assert a.count() == a.select("id").distinct().count()
     assert rows(a) == rows(b)
+
+
+def test_range_reader_lists_only_requested_days(spark, scratch):
+    from kassa.sources.staging import read_staged_range, staged_globs
+    stage = os.path.join(scratch, "stage")
+    # Made-up archive with padded and unpadded folder names.
+    write_day(stage, "year=2021/month=6/day=5", [receipt("a")])
+    write_day(stage, "year=2021/month=06/day=06", [receipt("b")])
+    write_day(stage, "year=2021/month=6/day=30", [receipt("c")])
+    write_day(stage, "year=2021/month=7/day=1", [receipt("d")])
+    got = read_staged_range(spark, stage, dt.date(2021, 6, 5), dt.date(2021, 7, 1))
+    assert sorted(json.loads(r.line)["id"] for r in got.collect()) == ["a", "b", "c", "d"]
+    one = read_staged_range(spark, stage, dt.date(2021, 6, 6), dt.date(2021, 6, 6))
+    assert [json.loads(r.line)["id"] for r in one.collect()] == ["b"]
+    assert len(one.inputFiles()) == 1
+    assert read_staged_range(spark, stage, dt.date(2022, 1, 1), dt.date(2022, 1, 2)).count() == 0
+    assert staged_globs("/s", dt.date(2021, 6, 30), dt.date(2021, 7, 1)) == [
+        "/s/year=2021/month={6,06}/day={30}", "/s/year=2021/month={7,07}/day={01,1}"]
