@@ -62,9 +62,6 @@ def adaptive_chunk(df: DataFrame, group: list[str], key: Column, target_rows: in
     return F.floor((k.cast("double") - F.lit(float(row["lo"]))) / F.lit(float(width))).cast("bigint")
 
 
-def hour_chunk(ts: Column) -> Column:
-    """Chunk by the hour of a timestamp."""
-    return F.date_trunc("hour", ts)
 
 
 def block_chunk(n: Column, size: int = 1 << 16) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kassa.schemas import TOPIC
-from kassa.sources.tables import read_table, table_path
+from kassa.sources.tables import table_path
 
 RECEIPT_TOPIC = "checks"
 
@@ -42,9 +42,6 @@ def read_topic_files(spark: SparkSession, root: str, name: str = "receipt_topic"
     return reader.parquet(path)
 
 
-def read_topic_table(spark: SparkSession, root: str, name: str = "receipt_topic") -> DataFrame:
-    """The file-backed topic as a batch table."""
-    return read_table(spark, root, name)
 
 
 def payload_text(value: Column) -> Column:
@@ -52,8 +49,6 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def with_payload(df: DataFrame) -> DataFrame:
-    return df.withColumn("payload", payload_text(F.col("value")))
 
 
 def topic_tail(df: DataFrame, n: int = 5) -> DataFrame:

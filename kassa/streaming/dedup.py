@@ -11,7 +11,6 @@ state stays bounded by the ids seen in the last hour.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 HOLD_MS = 3_600_000

@@ -48,10 +48,3 @@ def await_all(queries: list[StreamingQuery]) -> None:
         if err is not None:
             raise err
 
-
-def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read what a file sink committed (its metadata log hides uncommitted files)."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)

@@ -102,3 +102,14 @@ def test_range_reader_lists_only_requested_days(spark, scratch):
     assert read_staged_range(spark, stage, dt.date(2022, 1, 1), dt.date(2022, 1, 2)).count() == 0
     assert staged_globs("/s", dt.date(2021, 6, 30), dt.date(2021, 7, 1)) == [
         "/s/year=2021/month={6,06}/day={30}", "/s/year=2021/month={7,07}/day={01,1}"]
+
+
+def test_folder_archive_gives_the_same_views_as_the_table(spark, tiny, scratch):
+    from kassa.sources.staging import land_staged, read_staged_range
+    table = spark.read.parquet(os.path.join(tiny, "staged_receipts.parquet"))
+    stage = os.path.join(scratch, "stage")
+    land_staged(table, stage)
+    first, last = dt.date(2021, 6, 20), dt.date(2021, 6, 26)
+    from_folders = run_backfill(spark, read_staged_range(spark, stage, first, last), os.path.join(scratch, "a"), first, last)
+    from_table = run_backfill(spark, table, os.path.join(scratch, "b"), first, last)
+    assert rows(from_folders) == rows(from_table) and from_table.count() > 0
