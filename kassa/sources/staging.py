@@ -78,6 +78,27 @@ def read_staged_range(spark: SparkSession, root: str, first: dt.date, last: dt.d
     return for_days(df, first, last)
 
 
+def read_receipts(spark: SparkSession, root: str, schema: T.StructType | None = None, glob: str | None = None,
+                  infer: bool = False) -> DataFrame:
+    """Scan staged JSON lines straight into a receipt schema with Spark's JSON reader.
+
+    Absent fields are null and unknown fields are skipped. With the declared
+    ``schema`` (default: the full receipt) there is no inference pass; a line
+    that is not a receipt object keeps its text in ``_corrupt_record``.
+    Partition columns ``year``, ``month`` and ``day`` come from the folders.
+    ``infer=True`` infers the schema instead, at the cost of an extra pass.
+    """
+    from kassa.functions.codec import CORRUPT, JSON_OPTIONS, with_corrupt_field
+    from kassa.schemas import RECEIPT
+
+    reader = spark.read.options(**JSON_OPTIONS).option("basePath", root)
+    if not infer:
+        parts = [T.StructField(n, T.IntegerType()) for n in ("year", "month", "day")]
+        reader = reader.schema(T.StructType(with_corrupt_field(schema or RECEIPT).fields + parts))
+    df = reader.json(f"{root.rstrip('/')}/{glob}" if glob else root)
+    return df if CORRUPT in df.columns else df.withColumn(CORRUPT, F.lit(None).cast("string"))
+
+
 def day_predicate(day: dt.date) -> Column:
     return (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
 

@@ -113,3 +113,21 @@ def test_folder_archive_gives_the_same_views_as_the_table(spark, tiny, scratch):
     from_folders = run_backfill(spark, read_staged_range(spark, stage, first, last), os.path.join(scratch, "a"), first, last)
     from_table = run_backfill(spark, table, os.path.join(scratch, "b"), first, last)
     assert rows(from_folders) == rows(from_table) and from_table.count() > 0
+
+
+def test_json_reader_agrees_with_column_decoding(spark, tiny, scratch):
+    from kassa.functions.codec import decode_receipt
+    from kassa.schemas import RECEIPT_FIELDS, RECEIPT
+    from kassa.sources.staging import land_staged, read_receipts
+    table = spark.read.parquet(os.path.join(tiny, "staged_receipts.parquet"))
+    stage = os.path.join(scratch, "stage")
+    land_staged(table, stage)
+    scanned = read_receipts(spark, stage)
+    assert scanned.columns[:len(RECEIPT_FIELDS)] == RECEIPT_FIELDS
+    narrow = [f for f in RECEIPT_FIELDS if f != "items"]
+    got = scanned.where(F.col("_corrupt_record").isNull()).select(*narrow, "year", "month", "day")
+    decoded = table.where(F.trim("line") != "").select(decode_receipt(F.col("line")).alias("r"), "year", "month", "day")
+    want = decoded.where("r.decodable").select(*[F.col("r")[n].alias(n) for n in narrow], "year", "month", "day")
+    got_rows, want_rows = got.collect(), want.collect()
+    assert len(got_rows) == len(want_rows) > 0
+    assert sorted(map(str, got_rows)) == sorted(map(str, want_rows))
