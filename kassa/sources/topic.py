@@ -7,6 +7,8 @@ streaming, so the same code serves a live topic and a file-backed one.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,16 +34,19 @@ def read_topic(spark: SparkSession, servers: str, topic: str = RECEIPT_TOPIC,
 
 def read_topic_files(spark: SparkSession, root: str, name: str = "receipt_topic",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the file-backed topic ``name`` under ``root`` (Parquet with Kafka's columns)."""
+    """Stream the file-backed topic ``name`` under ``root`` (Parquet with Kafka's columns).
+
+    The table may be a folder of part files (new files are picked up as they
+    arrive) or a single file among other tables' files.
+    """
     reader = spark.readStream.schema(TOPIC)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
-    if path.endswith(".parquet"):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return reader.parquet(path)
-
-
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local or os.path.isdir(local):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def payload_text(value: Column) -> Column:
