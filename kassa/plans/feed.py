@@ -259,6 +259,22 @@ def heavy_hitter_items(spark: SparkSession, root: str, share: float = 0.01) -> D
     return counts.where(F.col("estimate") > total.scalar() * F.lit(share))
 
 
+def receipt_backlog_by_box(spark: SparkSession, root: str) -> DataFrame:
+    """Per cash box and arrival day: receipts, how many arrived after their receipt date, and the longest lag.
+
+    Boxes that queue receipts offline and send them days later show up here
+    before their late receipts distort daily totals. Each receipt counts once,
+    by its earliest message.
+    """
+    r = counted(spark, root, extra=("cashBoxTaxNumber",))
+    arrival = utc_date(F.col("timestamp"))
+    lag = F.datediff(arrival, F.col("createDate"))
+    return (r.select("cashBoxTaxNumber", arrival.alias("arrival_date"), lag.alias("lag"))
+            .groupBy("cashBoxTaxNumber", "arrival_date")
+            .agg(F.count(F.lit(1)).alias("receipts"), F.count_if(F.col("lag") > 0).alias("late_receipts"),
+                 F.max("lag").cast("int").alias("max_lag_days")))
+
+
 def box_registry_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(register, latest feed attributes per box) for the register merge."""
     d = fd.decode_messages(topic(spark, root)).where(F.col("decodable") & F.col("cashBoxTaxNumber").isNotNull())
@@ -487,3 +503,10 @@ WITH lines AS (
 SELECT itemCode, count(*) AS estimate FROM lines GROUP BY itemCode
 HAVING count(*) > 0.01 * (SELECT count(*) FROM lines)
 """
+
+RECEIPT_BACKLOG_BY_BOX_SQL = f"""
+SELECT box AS cashBoxTaxNumber, {_ARRIVAL} AS arrival_date, count(*) AS receipts,
+       count(*) FILTER (WHERE date_diff('day', receipt_date, {_ARRIVAL}) > 0) AS late_receipts,
+       CAST(max(date_diff('day', receipt_date, {_ARRIVAL})) AS INTEGER) AS max_lag_days
+FROM ({_COUNTED_SQL}) GROUP BY ALL
+"""
