@@ -275,6 +275,30 @@ def receipt_backlog_by_box(spark: SparkSession, root: str) -> DataFrame:
                  F.max("lag").cast("int").alias("max_lag_days")))
 
 
+def box_offline_periods(spark: SparkSession, root: str, hours: float = 1.0) -> DataFrame:
+    """Silences longer than ``hours`` between consecutive messages of a cash box.
+
+    Any silence longer than G contains a whole empty time bucket of width
+    G/2, so the runs of empty buckets between a box's first and last
+    message (found like document-number gaps, without gathering a box in
+    one task) are the candidates; the last message before and the first
+    after each run give the exact silence, kept if it is longer than G.
+    """
+    d = fd.decode_messages(topic(spark, root)).where(F.col("decodable") & F.col("cashBoxTaxNumber").isNotNull())
+    width = int(hours * 3_600_000_000 / 2)
+    t = F.unix_micros("timestamp")
+    per_bucket = (d.select("cashBoxTaxNumber", F.floor(t / F.lit(width)).alias("bucket"), t.alias("t"))
+                  .groupBy("cashBoxTaxNumber", "bucket").agg(F.min("t").alias("first"), F.max("t").alias("last")))
+    runs = missing_runs(per_bucket, "cashBoxTaxNumber", "bucket")
+    before = per_bucket.select("cashBoxTaxNumber", (F.col("bucket") + 1).alias("gap_start"), F.col("last").alias("t0"))
+    after = per_bucket.select("cashBoxTaxNumber", (F.col("bucket") - 1).alias("gap_end"), F.col("first").alias("t1"))
+    gaps = runs.join(before, ["cashBoxTaxNumber", "gap_start"]).join(after, ["cashBoxTaxNumber", "gap_end"])
+    silence = (F.col("t1") - F.col("t0")) / F.lit(3_600_000_000.0)
+    return (gaps.where(silence > F.lit(hours))
+            .select("cashBoxTaxNumber", F.timestamp_micros("t0").alias("offline_from"),
+                    F.timestamp_micros("t1").alias("offline_to"), silence.alias("hours")))
+
+
 def box_registry_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(register, latest feed attributes per box) for the register merge."""
     d = fd.decode_messages(topic(spark, root)).where(F.col("decodable") & F.col("cashBoxTaxNumber").isNotNull())
@@ -510,3 +534,13 @@ SELECT box AS cashBoxTaxNumber, {_ARRIVAL} AS arrival_date, count(*) AS receipts
        CAST(max(date_diff('day', receipt_date, {_ARRIVAL})) AS INTEGER) AS max_lag_days
 FROM ({_COUNTED_SQL}) GROUP BY ALL
 """
+
+BOX_OFFLINE_PERIODS_SQL = f"""
+SELECT cashBoxTaxNumber, offline_from, offline_to, hours FROM (
+  SELECT box AS cashBoxTaxNumber, timezone('UTC', "timestamp") AS offline_from,
+         timezone('UTC', lead("timestamp") OVER (PARTITION BY box ORDER BY "timestamp")) AS offline_to,
+         (epoch_us(lead("timestamp") OVER (PARTITION BY box ORDER BY "timestamp")) - epoch_us("timestamp"))
+           / 3600000000.0 AS hours
+  FROM ({DECODED_MESSAGES_SQL}) WHERE decodable AND box IS NOT NULL
+) WHERE hours > 1.0
+"""

@@ -28,6 +28,7 @@ QUERIES = [
     (feed.receipt_consistency_audit, feed.RECEIPT_CONSISTENCY_AUDIT_SQL),
     (feed.heavy_hitter_items, feed.HEAVY_HITTER_ITEMS_SQL),
     (feed.receipt_backlog_by_box, feed.RECEIPT_BACKLOG_BY_BOX_SQL),
+    (feed.box_offline_periods, feed.BOX_OFFLINE_PERIODS_SQL),
     (staged.receipt_revenue, staged.RECEIPT_REVENUE_SQL),
     (staged.dedup_receipts, staged.DEDUP_RECEIPTS_SQL),
     (staged.daily_revenue, staged.DAILY_REVENUE_SQL),
