@@ -58,16 +58,41 @@ def decode_receipt(payload: Column) -> Column:
     order and their null elements.
     """
     raw = decode(payload, _RECEIPT_ITEMS_AS_TEXT)
-    # from_json would wrap a lone object into a one-element array; only a JSON array is items.
-    items = F.when(
-        F.ltrim(raw["items"]).startswith("["),
-        F.from_json(raw["items"], ITEMS, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}),
-    )
+    items = typed_items(raw["items"])
     fields = [(items if name == "items" else raw[name]).alias(name) for name in RECEIPT_FIELDS]
     decodable = F.coalesce(raw.isNotNull() & raw[CORRUPT].isNull(), F.lit(False))
     return F.struct(decodable.alias("decodable"), *fields)
 
 
+# Items with every field as text: a field present in the JSON but null once
+# typed had the wrong type.
+_ITEMS_AS_TEXT = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in ITEMS.elementType.fields]))
+
+
+def typed_items(text: Column) -> Column:
+    """Items from their JSON text, or null unless it is an array of items with correctly typed fields.
+
+    ``from_json`` would wrap a lone object into a one-element array and keep
+    an item whose field has the wrong type with that field null; both make
+    the whole items value null here.
+    """
+    opts = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    typed = F.from_json(text, ITEMS, opts)
+    as_text = F.from_json(text, _ITEMS_AS_TEXT, opts)
+    names = [f.name for f in ITEMS.elementType.fields]
+    bad = F.exists(F.arrays_zip(typed.alias("t"), as_text.alias("s")),
+                   lambda z: _any([z["s"][n].isNotNull() & z["t"][n].isNull() for n in names]))
+    ok = F.ltrim(text).startswith("[") & typed.isNotNull() & ~F.coalesce(bad, F.lit(False))
+    return F.when(ok, typed)
+
+
+def _any(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out
+
+
 def encode_receipt(fields: list[str] | None = None) -> Column:
     """Compact JSON of the receipt fields present on the row, in receipt field order.
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassa.functions.codec import decode_receipt
+from kassa.functions.codec import decode_receipt, typed_items
 from kassa.operators.revenue import classify_topic
-from kassa.schemas import ITEMS, RECEIPT_FIELDS
+from kassa.schemas import RECEIPT_FIELDS
 from kassa.sources.topic import payload_text
 
 TOPIC_COORDS = ["partition", "offset", "timestamp"]
@@ -23,9 +23,8 @@ def decode_messages(topic: DataFrame) -> DataFrame:
 
 
 def parse_items(raw: F.Column) -> F.Column:
-    """Items from their raw JSON text; anything but a JSON array is null."""
-    return F.when(F.ltrim(raw).startswith("["),
-                  F.from_json(raw, ITEMS, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
+    """Items from their raw JSON text; anything but an array of well-typed items is null."""
+    return typed_items(raw)
 
 
 def first_copy_per_id(rows: DataFrame, order: list[str]) -> DataFrame:

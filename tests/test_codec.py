@@ -102,3 +102,15 @@ def test_decode_matches_python_json(spark, data_dir):
                 if want[name] == "<non-string>":
                     continue
                 assert got == want[name], (sub, r.partition, r.offset, name)
+
+
+def test_items_with_a_wrongly_typed_field_are_null(spark):
+    # Made-up payloads: a string item number, a null item, a list of numbers, a lone object.
+    rows = [('{"id":"a","sum":5,"items":[{"itemNumber":"x","itemPrice":5}]}',),
+            ('{"id":"a","sum":5,"items":[null,{"itemPrice":5}]}',),
+            ('{"id":"a","sum":5,"items":[1,2]}',),
+            ('{"id":"a","sum":5,"items":{"itemPrice":5}}',)]
+    r = [x.r for x in spark.createDataFrame(rows, "p string").select(decode_receipt(F.col("p")).alias("r")).collect()]
+    assert all(x.decodable for x in r)
+    assert r[0]["items"] is None and r[2]["items"] is None and r[3]["items"] is None
+    assert r[1]["items"][0] is None and r[1]["items"][1].itemPrice == 5
