@@ -19,7 +19,7 @@ from kassa.functions.money import total_money
 from kassa.operators import revenue as rv
 from kassa.plans.batch import batch_view, run_backfill
 from kassa.operators.validation import classified_messages_sql
-from kassa.plans.streams import KEPT_MESSAGES_SQL, RAW_ARCHIVE_SQL, SPEED_JOB_SQL, speed_job
+from kassa.plans.streams import KEPT_MESSAGES_SQL, RAW_ARCHIVE_SQL, SPEED_JOB_SQL, speed_view
 from kassa.schemas import MONEY_TOTAL
 from kassa.session import work_dir
 from kassa.sources.staging import read_staged_range
@@ -105,14 +105,14 @@ def merged_revenue(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT
     """Lambda totals per type and receipt date: batch before the cutoff, speed from it on."""
     days = arrival_days(read_table(spark, root, "receipt_topic"))
     batch = batch_views(spark, archive_topic(spark, root), days, cutoff.date())
-    return merged(batch, speed_job(spark, root), cutoff)
+    return merged(batch, speed_view(spark, root), cutoff)
 
 
 def serving_sql(spark: SparkSession, root: str) -> DataFrame:
     """Both views registered for SQL and answered as one union tagged by layer."""
     days = arrival_days(read_table(spark, root, "receipt_topic"))
     batch = batch_views(spark, archive_topic(spark, root), days)
-    register_views(spark, batch, speed_job(spark, root))
+    register_views(spark, batch, speed_view(spark, root))
     return spark.sql(LAYER_ROWS_SQL)
 
 

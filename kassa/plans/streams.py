@@ -34,15 +34,21 @@ def _run_to_parquet(spark: SparkSession, view: DataFrame, purpose: str, partitio
     return spark.read.parquet(f"{out}/data")
 
 
-def speed_job(spark: SparkSession, root: str) -> DataFrame:
-    """The speed view of the whole topic, plus its quarantine, as the streaming job writes them."""
+def speed_view(spark: SparkSession, root: str, with_quarantine: bool = False) -> DataFrame:
+    """Run the speed layer over the whole topic and return the windows it wrote."""
     out = work_dir(spark, "speed")
     topic = read_topic_files(spark, root)
-    qs = sp.run_speed(topic, f"{out}/view", f"{out}/checkpoint", rejects_root=f"{out}/rejects", trigger="availableNow")
-    replay.await_all(qs)
+    rejects = f"{out}/rejects" if with_quarantine else None
+    replay.await_all(sp.run_speed(topic, f"{out}/view", f"{out}/checkpoint", rejects_root=rejects,
+                                  trigger="availableNow"))
     return spark.read.parquet(f"{out}/view").select(*VIEW_COLUMNS)
 
 
+def speed_job(spark: SparkSession, root: str) -> DataFrame:
+    """The speed view of the whole topic, with its quarantine sink, as the streaming job writes them."""
+    return speed_view(spark, root, with_quarantine=True)
+
+
 def stream_rejects_sink(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine table the speed layer keeps, partitioned by arrival date."""
     out = work_dir(spark, "quarantine")
