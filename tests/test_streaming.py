@@ -155,3 +155,18 @@ def test_merged_revenue_equals_both_sides_computed_in_batch(spark, tiny):
     want = (batch_side.unionByName(speed_side).groupBy("docType", "createDate")
             .agg(F.sum("sum").cast("decimal(28,2)").alias("sum"), F.sum("vatSum").cast("decimal(28,2)").alias("vatSum")))
     assert same(serving.merged_revenue(spark, tiny), want)
+
+
+def test_time_stamp_marks_every_kept_row(spark, tiny):
+    rows = streams.stream_time_stamp(spark, tiny)
+    kept = sp.kept_revenue(read_table(spark, tiny, "receipt_topic")).count()
+    assert rows.count() == kept and rows.where(F.col("read_at").isNull()).count() == 0
+
+
+def test_late_rows_only_lower_window_sums(spark, tiny):
+    full = {(r.window.start, r.docType, r.createDate): r.sum for r in closed_windows(spark, tiny).collect()}
+    late = streams.stream_late_data(spark, tiny).collect()
+    assert late
+    for r in late:
+        key = (r.window.start, r.docType, r.createDate)
+        assert key in full and r.sum <= full[key]
