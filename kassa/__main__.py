@@ -40,8 +40,8 @@ def _date(text: str) -> dt.date:
 def _topic(spark, args):
     from kassa.sources.topic import read_topic, read_topic_files
     if args.kafka:
-        return read_topic(spark, args.kafka, args.topic)
-    return read_topic_files(spark, args.topic_files)
+        return read_topic(spark, args.kafka, args.topic, max_offsets_per_trigger=args.max_per_batch)
+    return read_topic_files(spark, args.topic_files, max_files_per_trigger=args.max_per_batch)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -71,6 +71,8 @@ def main(argv: list[str] | None = None) -> int:
         s.add_argument("--out", required=True)
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--trigger", default="2 minutes", help="processing-time interval, or availableNow")
+        s.add_argument("--max-per-batch", type=int,
+                       help="cap on Kafka offsets (or topic files) per micro-batch")
         if name == "speed":
             s.add_argument("--rejects")
             s.add_argument("--processing-time", action="store_true", help="window by read time, not topic time")

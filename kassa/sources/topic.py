@@ -19,17 +19,21 @@ RECEIPT_TOPIC = "checks"
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str = RECEIPT_TOPIC,
-               starting_offsets: str = "earliest") -> DataFrame:
+               starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a Kafka topic as a stream.
 
-    Needs the spark-sql-kafka connector on the classpath; the offline jobs use
-    :func:`read_topic_files` instead.
+    ``max_offsets_per_trigger`` bounds each micro-batch, and with it the
+    rows any stateful step sees at once (after a backlog, for instance).
+    Needs the spark-sql-kafka connector on the classpath; the offline jobs
+    use :func:`read_topic_files` instead.
     """
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-            .load())
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load()
 
 
 def read_topic_files(spark: SparkSession, root: str, name: str = "receipt_topic",
