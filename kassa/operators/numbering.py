@@ -74,16 +74,19 @@ def missing_runs(df: DataFrame, group: str, number: str, target_rows: int = 1_00
 
     Present numbers are ranked per group; ``number - rank`` is constant along a
     run of consecutive numbers (an island), so islands come from one
-    aggregate. Gaps lie between consecutive islands, and only the island
-    table, one row per gap, is windowed per group.
+    aggregate. Gaps lie between consecutive islands: islands are numbered per
+    group the same chunked way and island k is joined to island k + 1, so even
+    a group with as many gaps as numbers is spread over many tasks.
     """
     present = df.select(group, number).where(F.col(group).isNotNull() & F.col(number).isNotNull()).distinct()
     chunk = adaptive_chunk(present, [group], F.col(number), target_rows)
     ranked = number_within_groups(present, [group], [F.col(number)], chunk, "_rank")
     islands = (ranked.groupBy(group, (F.col(number) - F.col("_rank")).alias("_island"))
                .agg(F.min(number).alias("_lo"), F.max(number).alias("_hi")))
-    nxt = F.lead("_lo").over(Window.partitionBy(group).orderBy("_lo"))
-    return (islands.withColumn("_next", nxt).where(F.col("_next").isNotNull())
+    island_chunk = adaptive_chunk(islands, [group], F.col("_lo"), target_rows)
+    ordered = number_within_groups(islands, [group], [F.col("_lo")], island_chunk, "_k")
+    following = ordered.select(group, (F.col("_k") - 1).alias("_k"), F.col("_lo").alias("_next"))
+    return (ordered.join(following, [group, "_k"])
             .select(group,
                     (F.col("_hi") + 1).cast("bigint").alias("gap_start"),
                     (F.col("_next") - 1).cast("bigint").alias("gap_end"),
