@@ -37,8 +37,10 @@ def decode(payload: Column, schema: T.StructType) -> Column:
 
     Only the fields in ``schema`` are typed; others are skipped, so a bad
     value in a field the caller does not need cannot reject the message.
+    The parser stops after the first object, so text after its closing
+    brace is caught here: such a payload decodes to null.
     """
-    return F.from_json(payload, with_corrupt_field(schema), JSON_OPTIONS)
+    return F.when(payload.rlike(r"\}\s*$"), F.from_json(payload, with_corrupt_field(schema), JSON_OPTIONS))
 
 
 # The full receipt, with items kept as raw JSON text in the first pass: a

@@ -51,6 +51,8 @@ PAYLOADS = [
     ("", "malformed"),
     ('{"id":"r1","docType":0,"createDate":"2021-06-23","sum":4', "malformed"),
     (with_().replace('"', "'"), "malformed"),
+    (with_() + " trailing text", "malformed"),
+    (with_() + "\n", None),
     ("[" + with_() + "]", "malformed"),
     (with_(sum=42.5), "malformed"),
     (with_(sum=True), "malformed"),
