@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kassa.schemas import ITEMS, RECEIPT, RECEIPT_FIELDS
+from kassa.schemas import ITEMS, RECEIPT, RECEIPT_FIELDS, VAT_AMOUNTS
 
 CORRUPT = "_corrupt_record"
 
@@ -43,11 +43,12 @@ def decode(payload: Column, schema: T.StructType) -> Column:
     return F.when(payload.rlike(r"\}\s*$"), F.from_json(payload, with_corrupt_field(schema), JSON_OPTIONS))
 
 
-# The full receipt, with items kept as raw JSON text in the first pass: a
-# wrong type there only nulls the items, it does not make the receipt
-# undecodable.
-_RECEIPT_ITEMS_AS_TEXT = T.StructType(
-    [T.StructField(f.name, T.StringType() if f.name == "items" else f.dataType) for f in RECEIPT.fields]
+# The full receipt, with the two arrays kept as raw JSON text in the first
+# pass and typed separately: a wrong type inside either makes that array null
+# (for items, without making the receipt undecodable).
+_ARRAYS_AS_TEXT = T.StructType(
+    [T.StructField(f.name, T.StringType() if f.name in ("items", "vatAmounts") else f.dataType)
+     for f in RECEIPT.fields]
 )
 
 
@@ -59,35 +60,37 @@ def decode_receipt(payload: Column) -> Column:
     ``items`` has the wrong type (then that field is null). Arrays keep their
     order and their null elements.
     """
-    raw = decode(payload, _RECEIPT_ITEMS_AS_TEXT)
-    items = typed_items(raw["items"])
-    fields = [(items if name == "items" else raw[name]).alias(name) for name in RECEIPT_FIELDS]
-    decodable = F.coalesce(raw.isNotNull() & raw[CORRUPT].isNull(), F.lit(False))
+    raw = decode(payload, _ARRAYS_AS_TEXT)
+    arrays = {"items": typed_array(raw["items"], ITEMS), "vatAmounts": typed_array(raw["vatAmounts"], VAT_AMOUNTS)}
+    fields = [arrays.get(name, raw[name]).alias(name) for name in RECEIPT_FIELDS]
+    vat_ok = raw["vatAmounts"].isNull() | arrays["vatAmounts"].isNotNull()
+    decodable = F.coalesce(raw.isNotNull() & raw[CORRUPT].isNull() & vat_ok, F.lit(False))
     return F.struct(decodable.alias("decodable"), *fields)
 
 
-# Items with every field as text: a field present in the JSON but null once
-# typed had the wrong type.
-_ITEMS_AS_TEXT = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in ITEMS.elementType.fields]))
-
-
-def typed_items(text: Column) -> Column:
-    """Items from their JSON text, or null unless it is an array of items with correctly typed fields.
+def typed_array(text: Column, array_type: T.ArrayType) -> Column:
+    """An array of structs from its JSON text, or null unless every present field has its declared type.
 
     ``from_json`` would wrap a lone object into a one-element array and keep
-    an item whose field has the wrong type with that field null; both make
-    the whole items value null here.
+    an element whose field has the wrong type with that field null; both make
+    the whole array null here. Null elements are kept.
     """
     opts = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    typed = F.from_json(text, ITEMS, opts)
-    as_text = F.from_json(text, _ITEMS_AS_TEXT, opts)
-    names = [f.name for f in ITEMS.elementType.fields]
+    names = [f.name for f in array_type.elementType.fields]
+    as_text_type = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    typed = F.from_json(text, array_type, opts)
+    as_text = F.from_json(text, as_text_type, opts)
     bad = F.exists(F.arrays_zip(typed.alias("t"), as_text.alias("s")),
                    lambda z: _any([z["s"][n].isNotNull() & z["t"][n].isNull() for n in names]))
     ok = F.ltrim(text).startswith("[") & typed.isNotNull() & ~F.coalesce(bad, F.lit(False))
     return F.when(ok, typed)
 
 
+def typed_items(text: Column) -> Column:
+    """Receipt items from their JSON text; see :func:`typed_array`."""
+    return typed_array(text, ITEMS)
+
+
 def _any(conds: list[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:

@@ -114,3 +114,12 @@ def test_items_with_a_wrongly_typed_field_are_null(spark):
     assert all(x.decodable for x in r)
     assert r[0]["items"] is None and r[2]["items"] is None and r[3]["items"] is None
     assert r[1]["items"][0] is None and r[1]["items"][1].itemPrice == 5
+
+
+def test_vat_entries_with_a_wrongly_typed_field(spark):
+    # Made-up payloads: a string rate in one entry; a null entry and an entry without a base (still typed).
+    rows = [('{"id":"a","vatAmounts":[{"vatPercent":"1","vatSum":4}]}',),
+            ('{"id":"a","vatAmounts":[null,{"vatPercent":1000}]}',)]
+    r = [x.r for x in spark.createDataFrame(rows, "p string").select(decode_receipt(F.col("p")).alias("r")).collect()]
+    assert r[0].decodable is False and r[0].vatAmounts is None and r[0].id == "a"
+    assert r[1].decodable is True and r[1].vatAmounts[0] is None and r[1].vatAmounts[1].vatPercent == 1000
