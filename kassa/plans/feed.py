@@ -544,3 +544,63 @@ SELECT cashBoxTaxNumber, offline_from, offline_to, hours FROM (
   FROM ({DECODED_MESSAGES_SQL}) WHERE decodable AND box IS NOT NULL
 ) WHERE hours > 1.0
 """
+
+_I32 = "BETWEEN -2147483648 AND 2147483647"
+_ITEM_INTS = {"itemNumber": _I32, "itemQuantity": _I32, "itemCodeType": _I32, "itemVatPercent": _I32,
+              "itemPrice": _BIG, "itemSum": _BIG}
+
+
+def _typed_field(x: str, name: str, bounds: str) -> str:
+    return (f"(json_type({x}, '$.{name}') IS NULL OR json_type({x}, '$.{name}') = 'NULL' OR "
+            f"(json_type({x}, '$.{name}') IN ('BIGINT', 'UBIGINT') AND "
+            f"TRY_CAST(json_extract_string({x}, '$.{name}') AS HUGEINT) {bounds}))")
+
+
+def _typed_array_sql(payload: str, field: str, ints: dict[str, str], texts: list[str], casts: dict[str, str]) -> str:
+    """DuckDB: the JSON array ``field`` typed element by element, or NULL if any present field is mistyped."""
+    arr = f"json_extract({payload}, '$.{field}')::JSON[]"
+    ok = " AND ".join(_typed_field("x", n, b) for n, b in ints.items())
+    parts = ", ".join(f"{n} := json_extract_string(x, '$.{n}')" if n in texts
+                      else f"{n} := TRY_CAST(json_extract_string(x, '$.{n}') AS {casts[n]})" for n in casts)
+    return f"""CASE WHEN json_type({payload}, '$.{field}') = 'ARRAY'
+      AND NOT COALESCE(list_bool_or(list_transform({arr}, lambda x: NOT (json_type(x) IS NULL OR json_type(x) = 'NULL'
+          OR (json_type(x) = 'OBJECT' AND {ok})))), FALSE)
+    THEN list_transform({arr}, lambda x: CASE WHEN json_type(x) = 'OBJECT' THEN struct_pack({parts}) END)
+    END"""
+
+
+def decoded_receipts_sql(source: str, payload: str, cols: str) -> str:
+    """DuckDB SQL decoding every row of ``source`` into the full receipt, as :func:`kassa.functions.codec.decode_receipt`."""
+    item_casts = {"itemNumber": "INTEGER", "itemQuantity": "INTEGER", "itemPrice": "BIGINT", "itemCodeType": "INTEGER",
+                  "itemSum": "BIGINT", "itemCode": "VARCHAR", "itemVatPercent": "INTEGER"}
+    items = _typed_array_sql("js", "items", _ITEM_INTS, ["itemCode"], item_casts)
+    vats = _typed_array_sql("js", "vatAmounts", {"vatPercent": _BIG, "vatSum": _BIG}, [],
+                            {"vatPercent": "BIGINT", "vatSum": "BIGINT"})
+    ints = {"docType": "INTEGER", "docNumber": "BIGINT", "sum": "BIGINT", "cashSum": "BIGINT", "cashlessSum": "BIGINT"}
+    typed = {n: f"CASE WHEN json_type(js, '$.{n}') IN ('BIGINT', 'UBIGINT') "
+                f"THEN TRY_CAST(json_extract_string(js, '$.{n}') AS {t}) END" for n, t in ints.items()}
+    bad_int = " OR ".join(f"COALESCE(json_type(js, '$.{n}') NOT IN ('NULL') AND ({typed[n]}) IS NULL, FALSE)"
+                          for n in ints)
+    texts = ["id", "currency", "cashBoxTaxNumber", "storeTaxNumber", "operatorTaxNumber", "companyTaxNumber",
+             "cashRegisterFactoryNumber", "storeType", "cashier", "createDate"]
+    t = {n: f"json_extract_string(js, '$.{n}') AS {n}" for n in texts}
+    keys = ", ".join(c.split(" AS ")[-1].strip() for c in cols.split(","))
+    return f"""
+WITH m AS (SELECT {cols}, {payload} AS payload FROM {source}),
+o AS (SELECT *, CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN
+                  CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS js FROM m),
+r AS (SELECT *, {items} AS items_v, {vats} AS vat_v FROM o)
+SELECT {keys},
+  js IS NOT NULL AND NOT ({bad_int})
+    AND (json_type(js, '$.vatAmounts') IS NULL OR json_type(js, '$.vatAmounts') = 'NULL' OR vat_v IS NOT NULL)
+    AS decodable,
+  {t["id"]}, {t["currency"]}, {typed["docType"]} AS docType, {typed["docNumber"]} AS docNumber,
+  {t["cashBoxTaxNumber"]}, {t["storeTaxNumber"]}, {t["operatorTaxNumber"]}, {t["companyTaxNumber"]},
+  {t["cashRegisterFactoryNumber"]}, {t["storeType"]}, {t["cashier"]}, {t["createDate"]},
+  {typed["sum"]} AS sum, {typed["cashSum"]} AS cashSum, {typed["cashlessSum"]} AS cashlessSum,
+  items_v AS items, vat_v AS vatAmounts
+FROM r
+"""
+
+
+JSON_DECODE_SQL = decoded_receipts_sql("receipt_topic", "decode(value)", 'partition, "offset"')

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kassa.functions.money import vat_total_exact, vat_total_float
 from kassa.operators import revenue as rv
 from kassa.operators.validation import classified_messages_sql
+from kassa.plans.feed import decoded_receipts_sql
 from kassa.schemas import MONEY, SALE, REFUND, ROLLBACK
 from kassa.sources.tables import read_table
 
@@ -161,3 +162,6 @@ def staged_json_scan(spark: SparkSession, root: str) -> DataFrame:
 
     rows = with_stage_date(staged(spark, root)).select("stage_date", decode_receipt(F.col("line")).alias("r"))
     return rows.select("stage_date", F.col("r.decodable").alias("decodable"), *[F.col("r")[n].alias(n) for n in RECEIPT_FIELDS])
+
+STAGED_JSON_SCAN_SQL = decoded_receipts_sql(
+    "(SELECT make_date(year, month, day) AS stage_date, line FROM staged_receipts)", "line", "stage_date")
