@@ -33,3 +33,12 @@ def test_upsert_sources(spark):
                                   ("3", "s", "o", "c", "f", None, "D")], cols)
     got = {r.cashBoxTaxNumber: (r.cashier, r.currency, r.source) for r in merge_box_register(register, feed).collect()}
     assert got == {"1": ("A", "AZN", "register"), "2": ("C", "AZN", "updated"), "3": ("D", "AZN", "feed")}
+
+
+def test_upsert_matches_sql(spark, data_dir):
+    from kassa.plans.registry import BOX_REGISTRY_UPSERT_SQL, box_registry_upsert
+    from tests.oracle import duckdb_rows, spark_rows
+    for sub in ("sf0.001", "odd"):
+        root = os.path.join(data_dir, sub)
+        if os.path.isdir(root):
+            assert spark_rows(box_registry_upsert(spark, root)) == duckdb_rows(root, BOX_REGISTRY_UPSERT_SQL), sub
