@@ -17,6 +17,7 @@ from kassa.functions.dates import format_iso_date
 from kassa.operators import assembly as asm
 from kassa.operators.numbering import adaptive_chunk, number_within_groups
 from kassa.operators.revenue import classify_staged
+from kassa.plans.pos import REFUND_RECEIPTS_SQL, ROLLBACK_RECEIPTS_SQL, SALE_RECEIPTS_SQL
 from kassa.schemas import BOX_FIELDS, RECEIPT_FIELDS, REFUND, ROLLBACK, SALE
 from kassa.session import work_dir
 from kassa.sources.tables import read_table
@@ -86,3 +87,27 @@ def mixed_receipts(spark: SparkSession, root: str) -> DataFrame:
     """
     return assemble_feed(read_table(spark, root, "pos_headers"), read_table(spark, root, "pos_lines"),
                          read_table(spark, root, "rollback_vat"), read_table(spark, root, "cash_boxes"))
+
+
+# Reference SQL (DuckDB dialect) for the assembled feed.
+
+MIXED_RECEIPTS_SQL = f"""
+WITH docs AS (
+  SELECT id, docType, cashBoxTaxNumber AS box, createDate, sum, cashSum, cashlessSum, items, vatAmounts
+  FROM ({SALE_RECEIPTS_SQL})
+  UNION ALL
+  SELECT id, docType, cashBoxTaxNumber AS box, createDate, sum, cashSum, cashlessSum, items, vatAmounts
+  FROM ({REFUND_RECEIPTS_SQL})
+  UNION ALL
+  SELECT id, docType, cashBoxTaxNumber AS box, createDate, sum, NULL, NULL, NULL, vatAmounts
+  FROM ({ROLLBACK_RECEIPTS_SQL})
+),
+numbered AS (
+  SELECT d.*, CAST(row_number() OVER (PARTITION BY d.box ORDER BY h.createdAt, d.id) - 1 AS BIGINT) AS docNumber
+  FROM docs d JOIN (SELECT DISTINCT id, createdAt FROM pos_headers) h ON h.id = d.id
+)
+SELECT n.id, 'AZN' AS currency, n.docType, n.docNumber, b.cashBoxTaxNumber, b.storeTaxNumber, b.operatorTaxNumber,
+       b.companyTaxNumber, b.cashRegisterFactoryNumber, b.storeType, b.cashier,
+       strftime(n.createDate, '%Y-%m-%d') AS createDate, n.sum, n.cashSum, n.cashlessSum, n.items, n.vatAmounts
+FROM numbered n LEFT JOIN cash_boxes b ON b.cashBoxTaxNumber = n.box
+"""

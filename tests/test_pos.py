@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from kassa.plans import pos
+from kassa.plans import pos, publish
 from tests.oracle import duckdb_rows, spark_rows
 
 QUERIES = [
@@ -20,6 +20,7 @@ QUERIES = [
     (pos.refund_receipts, pos.REFUND_RECEIPTS_SQL),
     (pos.rollback_receipts, pos.ROLLBACK_RECEIPTS_SQL),
     (pos.frequent_item_pairs, pos.FREQUENT_ITEM_PAIRS_SQL),
+    (publish.mixed_receipts, publish.MIXED_RECEIPTS_SQL),
 ]
 
 
