@@ -21,9 +21,23 @@ def format_iso_date(date: Column) -> Column:
     return F.date_format(date, "yyyy-MM-dd")
 
 
+DAY_MICROS = 86_400_000_000
+HOUR_MICROS = 3_600_000_000
+
+
 def utc_date(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp (the session time zone is UTC)."""
-    return F.to_date(F.to_utc_timestamp(ts, "UTC"))
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The timestamp truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS))
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """Hours since UTC midnight, with the fraction of the hour."""
+    return F.pmod(F.unix_micros(ts), F.lit(DAY_MICROS)) / F.lit(float(HOUR_MICROS))
 
 
 def staging_parts(date: Column) -> list[Column]:

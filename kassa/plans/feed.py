@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.codec import encode_receipt
-from kassa.functions.dates import staging_path, utc_date
+from kassa.functions.dates import staging_path, utc_date, utc_hour
 from kassa.functions.money import total_money
 from kassa.operators import feed as fd
 from kassa.operators import revenue as rv
@@ -74,7 +74,7 @@ def hourly_throughput(spark: SparkSession, root: str) -> DataFrame:
     """Messages, rejects and payload bytes per topic partition and UTC hour."""
     c = rv.classify_topic(topic(spark, root).select("partition", "offset", "timestamp", "value",
                                                     F.octet_length("value").alias("_bytes")))
-    return (c.groupBy("partition", F.date_trunc("hour", "timestamp").alias("hour"))
+    return (c.groupBy("partition", utc_hour(F.col("timestamp")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(F.col("reason").isNotNull()).alias("rejected"),
                  F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("bytes")))

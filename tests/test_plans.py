@@ -66,3 +66,15 @@ def test_reject_counts_are_observed(spark, tiny):
     counts = obs.get
     assert set(counts) == set(REASONS)
     assert sum(counts.values()) == n > 0
+
+
+def test_dates_do_not_depend_on_the_session_time_zone(spark, tiny):
+    from kassa.plans import pos
+    jobs = [feed.partition_parts, feed.hourly_throughput, feed.late_receipts, pos.item_daily_sales]
+    utc = [sorted(map(tuple, job(spark, tiny).collect())) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = [sorted(map(tuple, job(spark, tiny).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
