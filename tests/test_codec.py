@@ -123,3 +123,15 @@ def test_vat_entries_with_a_wrongly_typed_field(spark):
     r = [x.r for x in spark.createDataFrame(rows, "p string").select(decode_receipt(F.col("p")).alias("r")).collect()]
     assert r[0].decodable is False and r[0].vatAmounts is None and r[0].id == "a"
     assert r[1].decodable is True and r[1].vatAmounts[0] is None and r[1].vatAmounts[1].vatPercent == 1000
+
+
+def test_topic_publish_round_trip(spark, tiny):
+    from kassa.operators.validation import classify
+    from kassa.plans import publish, staged
+    records = publish.topic_publish(spark, tiny)
+    assert records.where(F.col("key").isNotNull() | (F.col("topic") != "checks")).count() == 0
+    decoded = classify(records.select("value"), "value", require_id=True)
+    assert decoded.where(F.col("reason").isNotNull()).count() == 0
+    got = sorted(map(tuple, decoded.select("id", "docType", "createDate", "sum", "vatSum").collect()))
+    want = sorted(map(tuple, staged.receipt_revenue(spark, tiny).select("id", "docType", "createDate", "sum", "vatSum").collect()))
+    assert got == want
