@@ -58,17 +58,17 @@ def receipt_revenue(staged: DataFrame, mode: str = "float") -> DataFrame:
 
 
 def dedup_receipts(rows: DataFrame) -> DataFrame:
-    """One row per ``id``: the copy staged first, with ``stage_date`` its earliest day.
+    """One row per ``id`` with ``stage_date`` its earliest staged day and the values of one of its copies.
 
-    Copies of an id are byte-identical, so which copy wins does not change the
-    values. ``min_by`` is a hash aggregate with a map-side partial step, so an
-    id repeated many times is collapsed before the shuffle.
+    Every value column is taken from the copy with the smallest hash of its
+    values, so all columns come from the same copy. The buffers are
+    fixed-width, so Spark runs this as a hash aggregate with a map-side
+    partial step: an id staged many times is collapsed before the shuffle.
     """
-    value = F.struct(*[F.col(c) for c in REVENUE_COLUMNS])
-    return (rows.groupBy("id")
+    pick = F.xxhash64(*[F.col(c) for c in REVENUE_COLUMNS])
+    return (rows.withColumn("_pick", pick).groupBy("id")
             .agg(F.min("stage_date").alias("stage_date"),
-                 F.min_by(value, F.struct("stage_date", *REVENUE_COLUMNS)).alias("r"))
-            .select("id", "stage_date", *[F.col("r")[c].alias(c) for c in REVENUE_COLUMNS]))
+                 *[F.min_by(c, "_pick").alias(c) for c in REVENUE_COLUMNS]))
 
 
 def daily_revenue(revenue: DataFrame, keys: tuple[str, ...] = ("docType", "createDate")) -> DataFrame:
