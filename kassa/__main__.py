@@ -25,7 +25,7 @@ REPORTS = {
              "duplicate_receipts", "document_gaps", "receipt_consistency_audit", "box_daily_revenue",
              "basket_size_stats", "cashier_activity", "company_revenue", "store_type_revenue", "refund_rate_by_box",
              "top_boxes_daily", "running_box_totals", "vat_by_rate", "heavy_hitter_items",
-             "receipt_backlog_by_box", "box_offline_periods"],
+             "receipt_backlog_by_box", "box_offline_periods", "vat_rate_mix_shift"],
     "pos": ["cash_box_enrichment", "document_numbers", "item_numbers", "receipt_totals", "vat_breakdown",
             "unknown_box_documents", "orphan_lines", "rollback_vat_mismatch", "top_items", "item_daily_sales",
             "sale_receipts", "refund_receipts", "rollback_receipts", "frequent_item_pairs"],

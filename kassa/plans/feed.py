@@ -299,6 +299,32 @@ def box_offline_periods(spark: SparkSession, root: str, hours: float = 1.0) -> D
                     F.timestamp_micros("t1").alias("offline_to"), silence.alias("hours")))
 
 
+def vat_rate_mix_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Per cash box, ISO week and VAT rate: the rate's share of the taxable base and its change from the week before.
+
+    A register configured with a wrong rate shows up as a sudden shift in its
+    mix. Weeks start on Monday (by receipt date); a rate absent in a week has
+    share 0 there, so its change is still reported in the next week it has.
+    """
+    r = counted(spark, root, extra=("cashBoxTaxNumber",), keep_vat_amounts=True)
+    e = r.select("cashBoxTaxNumber", F.date_trunc("week", F.col("createDate")).cast("date").alias("week"),
+                 F.explode("vatAmounts").alias("v"))
+    per_rate = e.groupBy("cashBoxTaxNumber", "week", F.col("v.vatPercent").alias("vatPercent")).agg(
+        F.sum(F.col("v.vatSum").cast("decimal(38,0)")).alias("base"))
+    totals = per_rate.groupBy("cashBoxTaxNumber", "week").agg(F.sum("base").alias("week_base"))
+    shares = per_rate.join(totals, ["cashBoxTaxNumber", "week"]).select(
+        "cashBoxTaxNumber", "week", "vatPercent", "base",
+        F.when(F.col("week_base") != 0, F.col("base").cast("double") / F.col("week_base").cast("double")).alias("share"))
+    prev = shares.select("cashBoxTaxNumber", F.date_add("week", 7).alias("week"), "vatPercent",
+                         F.col("share").alias("prev_share"))
+    prev_weeks = totals.select("cashBoxTaxNumber", F.date_add("week", 7).alias("week"), F.lit(True).alias("_had"))
+    j = (shares.join(prev, ["cashBoxTaxNumber", "week", "vatPercent"], "left")
+         .join(prev_weeks, ["cashBoxTaxNumber", "week"], "left"))
+    prev_share = F.when(F.col("_had"), F.coalesce("prev_share", F.lit(0.0)))
+    return j.select("cashBoxTaxNumber", "week", "vatPercent", F.col("base").cast("decimal(38,0)").alias("base"),
+                    "share", prev_share.alias("prev_share"), (F.col("share") - prev_share).alias("change"))
+
+
 def box_registry_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(register, latest feed attributes per box) for the register merge."""
     d = fd.decode_messages(topic(spark, root)).where(F.col("decodable") & F.col("cashBoxTaxNumber").isNotNull())
@@ -604,3 +630,18 @@ FROM r
 
 
 JSON_DECODE_SQL = decoded_receipts_sql("receipt_topic", "decode(value)", 'partition, "offset"')
+
+VAT_RATE_MIX_SHIFT_SQL = f"""
+WITH e AS (SELECT box, CAST(date_trunc('week', receipt_date) AS DATE) AS week, unnest(ents) AS v FROM ({_COUNTED_SQL})),
+r AS (SELECT box, week, CAST(v.p AS BIGINT) AS vatPercent, CAST(sum(v.s) AS DECIMAL(38,0)) AS base FROM e GROUP BY ALL),
+t AS (SELECT box, week, sum(base) AS week_base FROM r GROUP BY ALL),
+s AS (SELECT r.box, r.week, r.vatPercent, r.base,
+             CASE WHEN t.week_base <> 0 THEN CAST(r.base AS DOUBLE) / CAST(t.week_base AS DOUBLE) END AS share
+      FROM r JOIN t USING (box, week))
+SELECT s.box AS cashBoxTaxNumber, s.week, s.vatPercent, s.base, s.share,
+       CASE WHEN pt.box IS NOT NULL THEN COALESCE(p.share, 0.0) END AS prev_share,
+       s.share - CASE WHEN pt.box IS NOT NULL THEN COALESCE(p.share, 0.0) END AS change
+FROM s
+LEFT JOIN s p ON p.box = s.box AND p.vatPercent = s.vatPercent AND p.week + INTERVAL 7 DAY = s.week
+LEFT JOIN t pt ON pt.box = s.box AND pt.week + INTERVAL 7 DAY = s.week
+"""

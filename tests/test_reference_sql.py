@@ -29,6 +29,7 @@ QUERIES = [
     (feed.heavy_hitter_items, feed.HEAVY_HITTER_ITEMS_SQL),
     (feed.receipt_backlog_by_box, feed.RECEIPT_BACKLOG_BY_BOX_SQL),
     (feed.box_offline_periods, feed.BOX_OFFLINE_PERIODS_SQL),
+    (feed.vat_rate_mix_shift, feed.VAT_RATE_MIX_SHIFT_SQL),
     (feed.json_decode, feed.JSON_DECODE_SQL),
     (staged.staged_json_scan, staged.STAGED_JSON_SCAN_SQL),
     (staged.receipt_revenue, staged.RECEIPT_REVENUE_SQL),
