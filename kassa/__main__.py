@@ -28,7 +28,7 @@ REPORTS = {
              "receipt_backlog_by_box", "box_offline_periods", "vat_rate_mix_shift"],
     "pos": ["cash_box_enrichment", "document_numbers", "item_numbers", "receipt_totals", "vat_breakdown",
             "unknown_box_documents", "orphan_lines", "rollback_vat_mismatch", "top_items", "item_daily_sales",
-            "sale_receipts", "refund_receipts", "rollback_receipts", "frequent_item_pairs"],
+            "sale_receipts", "refund_receipts", "rollback_receipts", "frequent_item_pairs", "refund_without_sale"],
     "insights": ["revenue_forecast", "receipt_anomaly_scores", "box_behaviour_clusters"],
 }
 

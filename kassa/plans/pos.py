@@ -140,6 +140,25 @@ def frequent_item_pairs(spark: SparkSession, root: str, min_receipts: int = 20)
     return frequent_pairs(baskets, min_receipts)
 
 
+def refund_without_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Refund lines whose item code and price match no earlier sale line at the same cash box.
+
+    Refunds name no original sale, so this is the closest check available:
+    a refund of goods never sold at that box before is worth a look. The
+    match is an equi-join on (box, item code, price) that keeps each key's
+    earliest sale time, so a popular item does not multiply rows.
+    """
+    h = asm.distinct_headers(headers(spark, root)).select("id", "docType", "cashBoxTaxNumber", "createdAt")
+    ln = lines(spark, root).select("lineId", "id", "itemCode", "itemPrice")
+    keyed = ln.join(h, "id")
+    first_sale = (keyed.where(F.col("docType") == SALE).groupBy("cashBoxTaxNumber", "itemCode", "itemPrice")
+                  .agg(F.min("createdAt").alias("first_sold")))
+    refunds = keyed.where(F.col("docType") == REFUND)
+    j = refunds.join(first_sale, ["cashBoxTaxNumber", "itemCode", "itemPrice"], "left")
+    return (j.where(F.col("first_sold").isNull() | (F.col("first_sold") >= F.col("createdAt")))
+            .select("lineId", "id", "cashBoxTaxNumber", "itemCode", "itemPrice", "createdAt"))
+
+
 # Reference SQL (DuckDB dialect, the tables registered as views under their
 # names) stating what each query above returns.
 
@@ -262,3 +281,14 @@ SELECT a.itemCode AS item_a, c.itemCode AS item_b, count(*) AS receipts, count(*
 FROM b a JOIN b c ON a.id = c.id AND a.itemCode < c.itemCode, n
 GROUP BY a.itemCode, c.itemCode HAVING count(*) >= 20
 """
+
+REFUND_WITHOUT_SALE_SQL = """
+WITH h AS (SELECT DISTINCT id, docType, cashBoxTaxNumber, createdAt FROM pos_headers),
+k AS (SELECT l.lineId, l.id, l.itemCode, l.itemPrice, h.docType, h.cashBoxTaxNumber, h.createdAt
+      FROM pos_lines l JOIN h ON h.id = l.id)
+SELECT r.lineId, r.id, r.cashBoxTaxNumber, r.itemCode, r.itemPrice, timezone('UTC', r.createdAt) AS createdAt
+FROM k r
+WHERE r.docType = 3 AND NOT EXISTS (
+  SELECT 1 FROM k s WHERE s.docType = 0 AND s.cashBoxTaxNumber = r.cashBoxTaxNumber AND s.itemCode = r.itemCode
+    AND s.itemPrice = r.itemPrice AND s.createdAt < r.createdAt)
+"""

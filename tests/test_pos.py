@@ -21,6 +21,7 @@ QUERIES = [
     (pos.rollback_receipts, pos.ROLLBACK_RECEIPTS_SQL),
     (pos.frequent_item_pairs, pos.FREQUENT_ITEM_PAIRS_SQL),
     (publish.mixed_receipts, publish.MIXED_RECEIPTS_SQL),
+    (pos.refund_without_sale, pos.REFUND_WITHOUT_SALE_SQL),
 ]
 
 
