@@ -94,3 +94,20 @@ def test_published_json_keeps_field_order_and_values(spark, tiny):
             elif f == "vatAmounts":
                 v = [e.asDict() for e in v]
             assert msg[f] == v, (r.id, f)
+
+
+def test_offline_topic_offsets_are_contiguous_per_partition(spark):
+    from pyspark.sql import functions as F
+
+    from kassa.plans.publish import with_offsets
+    # Made-up message values, some repeated.
+    values = [f'{{"id":"m{i % 900}"}}'.encode() for i in range(1000)]
+    records = spark.createDataFrame([(None, v, "checks") for v in values], "key binary, value binary, topic string")
+    out = with_offsets(records, 6).collect()
+    assert len(out) == 1000
+    by_part = {}
+    for r in out:
+        by_part.setdefault(r.partition, []).append(r.offset)
+    assert set(by_part) <= set(range(6))
+    for offsets in by_part.values():
+        assert sorted(offsets) == list(range(len(offsets)))
