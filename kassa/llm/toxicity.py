@@ -1,9 +1,10 @@
 """Toxicity scores from the labelled texts that are most alike.
 
-Words are cut to their first letters (4 and 5), which joins inflected and
-compound forms. Terms that are much more common in toxic examples than in
+Terms are words and their first 4 and 5 letters, which join inflected and
+compound forms. Those that are much more common in toxic examples than in
 clean ones make the vocabulary; texts are TF-IDF vectors over it, with
-document frequencies from the whole corpus. A text's score is the vote of its
+document frequencies from the whole corpus. A constant coordinate keeps texts
+with much evidence apart from those with little. A text's score is the vote of its
 nearest labelled examples by cosine, weighted by nearness and by how many
 labelled texts an example stands for.
 
@@ -30,18 +31,29 @@ from kassa.llm.common import stored
 
 WORD = re.compile(r"[^\W_]+")
 BLOCK = 64
+#: Weight of the constant coordinate, about that of one frequent term.
+CONSTANT = 8.0
 
 
-def terms_of(text: str) -> Counter:
-    """How often each stem of 4 and 5 letters occurs; shorter words are their own stem."""
+def words_of(text: str) -> Counter:
+    return Counter(WORD.findall(text.lower()))
+
+
+def terms_of(words: Counter) -> Counter:
+    """How often each word and each beginning of 4 and 5 letters occurs."""
     found: Counter = Counter()
-    for word, n in Counter(WORD.findall(text.lower())).items():
-        found[word[:4]] += n
-        if len(word) > 4:
-            found[word[:5]] += n
+    for word, n in words.items():
+        for term in {word, word[:4], word[:5]}:
+            found[term] += n
     return found
 
 
+def known_terms(text: str, terms: dict[str, int], starts: set[str]) -> tuple[tuple[int, int], ...]:
+    """The numbers of the text's terms that are in ``terms``, with counts; ``starts`` has the terms' first 4 letters."""
+    words = Counter({w: n for w, n in words_of(text).items() if w[:4] in starts})
+    return tuple(sorted((terms[t], n) for t, n in terms_of(words).items() if t in terms))
+
+
 class BlockMaxIndex:
     """Exact nearest vectors by cosine over sparse, non-negative vectors of unit length."""
 
@@ -85,21 +97,24 @@ class ToxicityModel:
     neighbours: int = 15
     _index: BlockMaxIndex | None = field(default=None, repr=False)
 
+    def __post_init__(self):
+        self._starts = {t[:4] for t in self.terms}
+
     def vector(self, counts: tuple[tuple[int, int], ...]) -> dict[int, float]:
-        raw = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts}
+        raw = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts} | {len(self.terms): CONSTANT}
         norm = math.sqrt(sum(w * w for w in raw.values()))
         return {t: w / norm for t, w in raw.items()}
 
     def known(self, text: str) -> tuple[tuple[int, int], ...]:
         """The text's terms of the vocabulary with their counts."""
-        return tuple(sorted((self.terms[t], n) for t, n in terms_of(text).items() if t in self.terms))
+        return known_terms(text, self.terms, self._starts)
 
     def score(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list]:
         """Score from 0 to 1 and the ids of the nearest examples; without any, the rate of such labelled texts."""
         if not counts:
             return self.base_rate, []
         if self._index is None:
-            self._index = BlockMaxIndex(self.vectors, len(self.terms))
+            self._index = BlockMaxIndex(self.vectors, len(self.terms) + 1)
         near = self._index.nearest(self.vector(counts), self.neighbours)
         votes = [(self.shares[i] / (1.05 - cosine), self.labels[i], self.ids[i]) for cosine, i in near]
         total = sum(w for w, *_ in votes)
@@ -130,7 +145,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, doc_id: str = "
 
     @F.arrow_udf("array<struct<term:string,n:int>>")
     def counted(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"term": t, "n": n} for t, n in terms_of(x.as_py()).items()] for x in texts],
+        return pa.array([[{"term": t, "n": n} for t, n in terms_of(words_of(x.as_py())).items()] for x in texts],
                         pa.list_(pa.struct([("term", pa.string()), ("n", pa.int32())])))
 
     # At most max_examples ids are broadcast.
@@ -148,13 +163,14 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, doc_id: str = "
     common = (F.col("toxic") * sizes[1] + F.col("clean") * sizes[0]) / (sizes[0] + sizes[1])
     error = F.sqrt(common * (1 - common + 1e-9) * (1 / sizes[0] + 1 / sizes[1]))
     chosen = (by_term.withColumn("z", (F.col("toxic") - F.col("clean")) / error)
-              .where((F.col("z") >= 5) & (F.col("toxic") >= 0.02) & (F.col("toxic") >= 5 * F.col("clean")))
+              .where((F.col("z") >= 5) & (F.col("toxic") >= 0.01) & (F.col("toxic") >= 5 * F.col("clean")))
               .orderBy(F.desc("z"), "term").limit(max_terms).collect())
     terms = {r["term"]: i for i, r in enumerate(sorted(chosen, key=lambda r: r["term"]))}
+    starts = {t[:4] for t in terms}
 
     @F.arrow_udf("array<int>")
     def present(texts: pa.Array) -> pa.Array:
-        return pa.array([[terms[t] for t in terms_of(x.as_py()) if t in terms] for x in texts], pa.list_(pa.int32()))
+        return pa.array([[t for t, _ in known_terms(x.as_py(), terms, starts)] for x in texts], pa.list_(pa.int32()))
 
     held = dict.fromkeys(range(len(terms)), 0)
     if terms:
