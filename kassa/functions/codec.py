@@ -8,6 +8,8 @@ Integers must be JSON integers: ``42.0``, ``"42"`` and ``true`` are rejected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,17 +39,35 @@ def decode(payload: Column, schema: T.StructType) -> Column:
 
     Only the fields in ``schema`` are typed; others are skipped, so a bad
     value in a field the caller does not need cannot reject the message.
-    The parser stops after the first object, so text after its closing
-    brace is caught here: such a payload decodes to null.
+    The parser stops after the first object, so a payload is only decoded if
+    it is one value that ends with a brace; others give null.
     """
-    return F.when(payload.rlike(r"\}\s*$"), F.from_json(payload, with_corrupt_field(schema), JSON_OPTIONS))
+    one_object = payload.rlike(r"\}\s*$") & (F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1)
+    return F.when(one_object, F.from_json(payload, with_corrupt_field(schema), JSON_OPTIONS))
+
+
+def text_value(value: Column) -> Column:
+    """The text of a variant that holds a JSON string; null for anything else."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def is_other_than_text(value: Column) -> Column:
+    """Whether a variant holds a JSON value that is neither a string nor null."""
+    return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))
+
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
-# The full receipt, with the two arrays kept as raw JSON text in the first
-# pass and typed separately: a wrong type inside either makes that array null
-# (for items, without making the receipt undecodable).
-_ARRAYS_AS_TEXT = T.StructType(
-    [T.StructField(f.name, T.StringType() if f.name in ("items", "vatAmounts") else f.dataType)
+
+# The full receipt in the first pass: the two arrays as raw JSON text, typed separately (a wrong type inside either
+# makes that array null; for items, without making the receipt undecodable), and texts as variants, which know
+# whether they were JSON strings.
+_TEXTS = [f.name for f in RECEIPT.fields if f.dataType == T.StringType()]
+_FIRST_PASS = T.StructType(
+    [T.StructField(f.name, T.VariantType() if f.name in _TEXTS
+                   else T.StringType() if f.name in ("items", "vatAmounts") else f.dataType)
      for f in RECEIPT.fields]
 )
 
@@ -60,12 +80,20 @@ def decode_receipt(payload: Column) -> Column:
     ``items`` has the wrong type (then that field is null). Arrays keep their
     order and their null elements.
     """
-    raw = decode(payload, _ARRAYS_AS_TEXT)
-    arrays = {"items": typed_array(raw["items"], ITEMS), "vatAmounts": typed_array(raw["vatAmounts"], VAT_AMOUNTS)}
-    fields = [arrays.get(name, raw[name]).alias(name) for name in RECEIPT_FIELDS]
-    vat_ok = raw["vatAmounts"].isNull() | arrays["vatAmounts"].isNotNull()
-    decodable = F.coalesce(raw.isNotNull() & raw[CORRUPT].isNull() & vat_ok, F.lit(False))
-    return F.struct(decodable.alias("decodable"), *fields)
+    def receipt(both: Column) -> Column:
+        raw, arrays = both["raw"], both["arrays"]
+        fields = [(arrays[name] if name in ("items", "vatAmounts") else text_value(raw[name]) if name in _TEXTS
+                   else raw[name]).alias(name) for name in RECEIPT_FIELDS]
+        vat_ok = raw["vatAmounts"].isNull() | arrays["vatAmounts"].isNotNull()
+        wrong_text = _any([is_other_than_text(raw[name]) for name in _TEXTS])
+        decodable = F.coalesce(raw.isNotNull() & raw[CORRUPT].isNull() & vat_ok & ~wrong_text, F.lit(False))
+        return F.struct(decodable.alias("decodable"), *fields)
+
+    def with_arrays(raw: Column) -> Column:
+        return F.struct(raw.alias("raw"), F.struct(typed_array(raw["items"], ITEMS).alias("items"),
+                                                   typed_array(raw["vatAmounts"], VAT_AMOUNTS).alias("vatAmounts")).alias("arrays"))
+
+    return bound(bound(decode(payload, _FIRST_PASS), with_arrays), receipt)
 
 
 def typed_array(text: Column, array_type: T.ArrayType) -> Column:
@@ -78,12 +106,13 @@ def typed_array(text: Column, array_type: T.ArrayType) -> Column:
     opts = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
     names = [f.name for f in array_type.elementType.fields]
     as_text_type = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in names]))
-    typed = F.from_json(text, array_type, opts)
-    as_text = F.from_json(text, as_text_type, opts)
-    bad = F.exists(F.arrays_zip(typed.alias("t"), as_text.alias("s")),
-                   lambda z: _any([z["s"][n].isNotNull() & z["t"][n].isNull() for n in names]))
-    ok = F.ltrim(text).startswith("[") & typed.isNotNull() & ~F.coalesce(bad, F.lit(False))
-    return F.when(ok, typed)
+
+    def checked(typed: Column) -> Column:
+        bad = F.exists(F.arrays_zip(typed.alias("t"), F.from_json(text, as_text_type, opts).alias("s")),
+                       lambda z: _any([z["s"][n].isNotNull() & z["t"][n].isNull() for n in names]))
+        return F.when(F.ltrim(text).startswith("[") & typed.isNotNull() & ~F.coalesce(bad, F.lit(False)), typed)
+
+    return bound(F.from_json(text, array_type, opts), checked)
 
 
 def typed_items(text: Column) -> Column:

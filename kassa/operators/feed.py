@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kassa.functions.codec import decode_receipt, typed_items
 from kassa.operators.revenue import classify_topic
-from kassa.schemas import RECEIPT_FIELDS
 from kassa.sources.topic import payload_text
 
 TOPIC_COORDS = ["partition", "offset", "timestamp"]
@@ -17,9 +16,8 @@ def decode_messages(topic: DataFrame) -> DataFrame:
     """Every message with ``payload`` text, ``decodable`` and the 17 receipt fields."""
     cols = [c for c in TOPIC_COORDS if c in topic.columns]
     text = topic.select(*cols, payload_text(F.col("value")).alias("payload"))
-    decoded = text.select(*cols, "payload", decode_receipt(F.col("payload")).alias("r"))
-    return decoded.select(*cols, "payload", F.col("r.decodable").alias("decodable"),
-                          *[F.col("r")[n].alias(n) for n in RECEIPT_FIELDS])
+    # A generator, since filters on its columns can't be pushed below it as another copy of the decoding.
+    return text.select(*cols, "payload", F.inline(F.array(decode_receipt(F.col("payload")))))
 
 
 def parse_items(raw: F.Column) -> F.Column:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kassa.functions.codec import CORRUPT, decode
+from kassa.functions.codec import CORRUPT, decode, is_other_than_text, text_value
 from kassa.functions.dates import parse_iso_date
 from kassa.functions.money import to_major_units, vat_product_total, vat_total
 from kassa.schemas import VAT_AMOUNTS
@@ -34,9 +34,9 @@ REASONS = ("malformed", "missing_field", "bad_vat", "bad_date", "overflow")
 
 # The fields revenue needs; everything else in a payload is skipped unparsed.
 REVENUE_INPUT = T.StructType([
-    T.StructField("id", T.StringType()),
+    T.StructField("id", T.VariantType()),
     T.StructField("docType", T.IntegerType()),
-    T.StructField("createDate", T.StringType()),
+    T.StructField("createDate", T.VariantType()),
     T.StructField("sum", T.LongType()),
     T.StructField("vatAmounts", VAT_AMOUNTS),
 ])
@@ -56,11 +56,13 @@ def _materialize(df: DataFrame, cols: list[Column]) -> DataFrame:
 def _reason(require_id: bool) -> Column:
     """First failing rule, from the materialized columns of :func:`classify`."""
     j = F.col("_revenue_json")
-    missing = (j["docType"].isNull() | j["createDate"].isNull() | j["sum"].isNull() | j["vatAmounts"].isNull())
+    missing = (j["docType"].isNull() | F.col("_date_text").isNull() | j["sum"].isNull() | j["vatAmounts"].isNull())
+    malformed = j.isNull() | j[CORRUPT].isNotNull() | is_other_than_text(j["createDate"])
     if require_id:
-        missing = missing | j["id"].isNull()
+        missing = missing | F.col("_id").isNull()
+        malformed = malformed | is_other_than_text(j["id"])
     overflow = F.col("_vat_product").isNull() | F.col("_sum").isNull() | F.col("_vat").isNull()
-    return (F.when(j.isNull() | j[CORRUPT].isNotNull(), F.lit("malformed"))
+    return (F.when(malformed, F.lit("malformed"))
             .when(missing, F.lit("missing_field"))
             .when(F.col("_bad_vat"), F.lit("bad_vat"))
             .when(F.col("_date").isNull(), F.lit("bad_date"))
@@ -95,7 +97,9 @@ def classify(df: DataFrame, payload: str = "payload", require_id: bool = False,
     derived = _materialize(parsed, [
         *[F.col(c) for c in keep], j,
         F.exists(vat_amounts, lambda v: v.isNull() | v["vatPercent"].isNull() | v["vatSum"].isNull()).alias("_bad_vat"),
-        parse_iso_date(j["createDate"]).alias("_date"),
+        text_value(j["id"]).alias("_id"),
+        text_value(j["createDate"]).alias("_date_text"),
+        parse_iso_date(text_value(j["createDate"])).alias("_date"),
         to_major_units(j["sum"]).alias("_sum"),
         vat_product_total(vat_amounts).alias("_vat_product"),
         vat_total(vat_amounts, mode).alias("_vat"),
@@ -104,7 +108,7 @@ def classify(df: DataFrame, payload: str = "payload", require_id: bool = False,
     valid = reason.isNull()
     out = [
         *keep,
-        j["id"].alias("id"),
+        F.col("_id").alias("id"),
         j["docType"].alias("docType"),
         F.when(valid, F.col("_date")).alias("createDate"),
         F.when(valid, F.col("_sum")).alias("sum"),

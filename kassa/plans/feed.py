@@ -106,6 +106,15 @@ def document_gaps(spark: SparkSession, root: str) -> DataFrame:
     return missing_runs(d, "cashBoxTaxNumber", "docNumber")
 
 
+def _wide(amount: F.Column) -> F.Column:
+    return amount.cast("decimal(38,0)")
+
+
+def _wide_total(array: str, field: str) -> F.Column:
+    """The sum of an amount over an array's entries, wide enough for any number of 64-bit amounts."""
+    return F.aggregate(array, _wide(F.lit(0)), lambda total, x: _wide(total + _wide(F.coalesce(x[field], F.lit(0)))))
+
+
 def receipt_consistency_audit(spark: SparkSession, root: str) -> DataFrame:
     """Sales and refunds whose total disagrees with their lines, VAT bases or payments."""
     d = fd.decode_messages(topic(spark, root)).where(
@@ -117,13 +126,14 @@ def receipt_consistency_audit(spark: SparkSession, root: str) -> DataFrame:
         ["partition", "offset"])
     totals = once.select(
         "id", "sum",
-        F.aggregate("items", F.lit(0).cast("bigint"), lambda a, i: a + F.coalesce(i["itemSum"], F.lit(0))).alias("items_total"),
-        F.aggregate("vatAmounts", F.lit(0).cast("bigint"), lambda a, v: a + F.coalesce(v["vatSum"], F.lit(0))).alias("base_total"),
-        (F.col("cashSum") + F.col("cashlessSum")).alias("paid_total"))
+        _wide_total("items", "itemSum").alias("items_total"), _wide_total("vatAmounts", "vatSum").alias("base_total"),
+        (_wide(F.col("cashSum")) + _wide(F.col("cashlessSum"))).alias("paid_total"))
     # A missing payment field makes that comparison unknown, not a mismatch.
     differs = ((F.col("sum") != F.col("items_total")) | (F.col("sum") != F.col("base_total"))
                | (F.col("paid_total") != F.col("sum")))
-    return totals.where(F.coalesce(differs, F.lit(False)))
+    found = totals.where(F.coalesce(differs, F.lit(False)))
+    # Totals beyond 64 bits are mismatches too; they are shown as null.
+    return found.select("id", "sum", *[F.col(n).try_cast("bigint").alias(n) for n in ("items_total", "base_total", "paid_total")])
 
 
 # Receipts counted once per id (the earliest message of each id).

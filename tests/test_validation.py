@@ -7,29 +7,15 @@ from pyspark.sql import functions as F
 from kassa.operators.revenue import parse_revenue, rejected_messages, valid_types
 from kassa.schemas import TOPIC
 
-# A made-up sale receipt, pretty-printed over several lines as a register may send it.
-GOLDEN = """{
-  "id" : "bqDHVSMkVFh9zKkRZF6FY48S79Ka3ZzUqhMLC1NmLMcG0VFZPn",
-  "currency" : "AZN",
-  "docType" : 0,
-  "docNumber" : 2,
-  "cashBoxTaxNumber" : "000001",
-  "storeTaxNumber" : "000002",
-  "operatorTaxNumber" : "000003",
-  "companyTaxNumber" : "000004",
-  "cashRegisterFactoryNumber" : "F1",
-  "storeType" : "GROCERY",
-  "cashier" : "Test Cashier",
-  "createDate" : "2021-06-23",
-  "sum" : 4250,
-  "cashSum" : 4250,
-  "cashlessSum" : 0,
-  "items" : [ {
-    "itemNumber" : 1132, "itemQuantity" : 75, "itemPrice" : 70, "itemCodeType" : 1,
-    "itemSum" : 70, "itemCode" : "ABCD1234", "itemVatPercent" : 3845
-  } ],
-  "vatAmounts" : [ { "vatPercent" : 3669, "vatSum" : 40 } ]
-}"""
+# A sale made up for the test: two loaves and a pen. Only its VAT entry is a known worked example (40 at 36.69 % is 14.68).
+SALE_OF_TWO = json.dumps({
+    "id": "TEST-SALE-0001", "currency": "AZN", "docType": 0, "docNumber": 17, "cashBoxTaxNumber": "90000017",
+    "createDate": "2021-06-21", "sum": 1180, "cashSum": 180, "cashlessSum": 1000,
+    "items": [{"itemNumber": 5, "itemQuantity": 2, "itemPrice": 340, "itemCodeType": 0, "itemSum": 680,
+               "itemCode": "LOAF0002", "itemVatPercent": 1000},
+              {"itemNumber": 6, "itemQuantity": 1, "itemPrice": 500, "itemCodeType": 0, "itemSum": 500,
+               "itemCode": "PEN00001", "itemVatPercent": 1800}],
+    "vatAmounts": [{"vatPercent": 3669, "vatSum": 40}]}, indent=2)
 
 BASE = {"id": "r1", "docType": 0, "createDate": "2021-06-23", "sum": 100,
         "vatAmounts": [{"vatPercent": 1000, "vatSum": 100}]}
@@ -52,6 +38,12 @@ PAYLOADS = [
     ('{"id":"r1","docType":0,"createDate":"2021-06-23","sum":4', "malformed"),
     (with_().replace('"', "'"), "malformed"),
     (with_() + " trailing text", "malformed"),
+    (with_() + with_(), "malformed"),
+    (with_() + "}", "malformed"),
+    (with_() + " junk}", "malformed"),
+    (with_() + "," + with_(), "malformed"),
+    (with_(createDate=20210623), "malformed"),
+    (with_(id=5), None),
     (with_() + "\n", None),
     ("[" + with_() + "]", "malformed"),
     (with_(sum=42.5), "malformed"),
@@ -82,16 +74,16 @@ def topic_of(spark, payloads):
     return spark.createDataFrame(rows, TOPIC).withColumn("timestamp", F.current_timestamp())
 
 
-def test_golden_receipt(spark):
-    row = parse_revenue(topic_of(spark, [GOLDEN])).first()
+def test_pretty_printed_receipt(spark):
+    row = parse_revenue(topic_of(spark, [SALE_OF_TWO])).first()
     assert row.docType == 0
-    assert str(row.createDate) == "2021-06-23"
-    assert row.sum == Decimal("42.50")
+    assert str(row.createDate) == "2021-06-21"
+    assert row.sum == Decimal("11.80")
     assert row.vatSum == Decimal("14.68")
 
 
-def test_exact_mode_golden(spark):
-    row = parse_revenue(topic_of(spark, [GOLDEN]), mode="exact").first()
+def test_exact_mode(spark):
+    row = parse_revenue(topic_of(spark, [SALE_OF_TWO]), mode="exact").first()
     assert row.vatSum == Decimal("14.68")
 
 
@@ -117,3 +109,10 @@ def test_speed_type_filter(spark):
 def test_repeats_each_count(spark):
     t = topic_of(spark, [with_(), with_()])
     assert parse_revenue(t).count() == 2
+
+
+def test_a_numeric_id_is_malformed_where_ids_are_needed(spark):
+    from kassa.operators.validation import classify
+    rows = spark.createDataFrame([(with_(id=5),), (with_(id=None),), (with_(),)], "payload string")
+    found = classify(rows, require_id=True).select("id", "reason").collect()
+    assert [tuple(r) for r in found] == [(None, "malformed"), (None, "missing_field"), ("r1", None)]
