@@ -72,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--trigger", default="2 minutes", help="processing-time interval, or availableNow")
         s.add_argument("--max-per-batch", type=int,
-                       help="cap on Kafka offsets (or topic files) per micro-batch")
+                       help="cap on Kafka offsets (or topic files) per micro-batch; with a backlog, messages older "
+                            "than the watermark of earlier micro-batches are dropped from windowed views")
         if name == "speed":
             s.add_argument("--rejects")
             s.add_argument("--processing-time", action="store_true", help="window by read time, not topic time")

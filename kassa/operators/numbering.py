@@ -26,21 +26,19 @@ def number_within_groups(df: DataFrame, group: list[str], order: list[Column], c
     ``chunk`` must never decrease along ``order`` within a group; ``order``
     must be a total order within the group (ties are broken arbitrarily).
 
-    Rows are shuffled once, by (group, chunk). The per-chunk counts are read
-    off the already partitioned rows, so the input is computed once; only
-    the count table (one row per chunk) is windowed per group and joined
-    back.
+    Rows are shuffled once, by (group, chunk). Chunks are counted in a second
+    pass over the group and chunk columns only, combined before the shuffle;
+    give a stored table where ``df`` is expensive to compute. The count table
+    (one row per chunk) is windowed per group and joined back.
     """
-    in_chunk = Window.partitionBy(*group, "_chunk")
-    numbered = (df.withColumn("_chunk", chunk)
-                .withColumn("_local", F.row_number().over(in_chunk.orderBy(*order)) - 1)
-                .withColumn("_n", F.count(F.lit(1)).over(in_chunk)))
-    counts = numbered.groupBy(*group, "_chunk").agg(F.max("_n").alias("_n"))
+    rows = df.withColumn("_chunk", chunk)
+    numbered = rows.withColumn("_local", F.row_number().over(Window.partitionBy(*group, "_chunk").orderBy(*order)) - 1)
+    counts = rows.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     return (numbered.join(offsets, [*group, "_chunk"])
             .withColumn(out, (F.col("_before") + F.col("_local")).cast("bigint"))
-            .drop("_chunk", "_before", "_local", "_n"))
+            .drop("_chunk", "_before", "_local"))
 
 
 def adaptive_chunk(df: DataFrame, group: list[str], key: Column, target_rows: int = 1_000_000) -> Column:
@@ -69,25 +67,20 @@ def block_chunk(n: Column, size: int = 1 << 16) -> Column:
     return F.floor(n / F.lit(size))
 
 
-def missing_runs(df: DataFrame, group: str, number: str, target_rows: int = 1_000_000) -> DataFrame:
+def missing_runs(df: DataFrame, group: str, number: str, block: int = 1 << 16) -> DataFrame:
     """Maximal runs of absent integers between each group's smallest and largest ``number``.
 
-    Present numbers are ranked per group; ``number - rank`` is constant along a
-    run of consecutive numbers (an island), so islands come from one
-    aggregate. Gaps lie between consecutive islands: islands are numbered per
-    group the same chunked way and island k is joined to island k + 1, so even
-    a group with as many gaps as numbers is spread over many tasks.
+    Numbers are cut into blocks of ``block`` consecutive integers. Inside a block each
+    number is compared with the one that follows; between blocks the last
+    number is compared with the next block's first. Only one row per block is
+    gathered per group. Both parts read the same shuffled numbers, so the
+    input is computed once.
     """
-    present = df.select(group, number).where(F.col(group).isNotNull() & F.col(number).isNotNull()).distinct()
-    chunk = adaptive_chunk(present, [group], F.col(number), target_rows)
-    ranked = number_within_groups(present, [group], [F.col(number)], chunk, "_rank")
-    islands = (ranked.groupBy(group, (F.col(number) - F.col("_rank")).alias("_island"))
-               .agg(F.min(number).alias("_lo"), F.max(number).alias("_hi")))
-    island_chunk = adaptive_chunk(islands, [group], F.col("_lo"), target_rows)
-    ordered = number_within_groups(islands, [group], [F.col("_lo")], island_chunk, "_k")
-    following = ordered.select(group, (F.col("_k") - 1).alias("_k"), F.col("_lo").alias("_next"))
-    return (ordered.join(following, [group, "_k"])
-            .select(group,
-                    (F.col("_hi") + 1).cast("bigint").alias("gap_start"),
-                    (F.col("_next") - 1).cast("bigint").alias("gap_end"),
-                    (F.col("_next") - F.col("_hi") - 1).cast("bigint").alias("missing")))
+    present = df.select(group, F.col(number).cast("bigint").alias("_n")).where(
+        F.col(group).isNotNull() & F.col("_n").isNotNull()).distinct().withColumn("_block", block_chunk(F.col("_n"), block))
+    inside = present.select(group, "_n", F.lead("_n").over(Window.partitionBy(group, "_block").orderBy("_n")).alias("_next"))
+    edges = present.groupBy(group, "_block").agg(F.min("_n").alias("_first"), F.max("_n").alias("_n"))
+    between = edges.select(group, "_n", F.lead("_first").over(Window.partitionBy(group).orderBy("_block")).alias("_next"))
+    return (inside.union(between).where(F.col("_next") > F.col("_n") + 1)
+            .select(group, (F.col("_n") + 1).alias("gap_start"), (F.col("_next") - 1).alias("gap_end"),
+                    (F.col("_next") - F.col("_n") - 1).alias("missing")))

@@ -60,12 +60,15 @@ def receipt_revenue(staged: DataFrame, mode: str = "float") -> DataFrame:
 def dedup_receipts(rows: DataFrame) -> DataFrame:
     """One row per ``id`` with ``stage_date`` its earliest staged day and the values of one of its copies.
 
-    Every value column is taken from the copy with the smallest hash of its
-    values, so all columns come from the same copy. The buffers are
+    Every value column is taken from the first staged day's copy, and of several
+    that day from the one with the smallest hash of its values, so all columns
+    come from the same copy. The buffers are
     fixed-width, so Spark runs this as a hash aggregate with a map-side
     partial step: an id staged many times is collapsed before the shuffle.
     """
-    pick = F.xxhash64(*[F.col(c) for c in REVENUE_COLUMNS])
+    # The day in the high bits and 40 bits of the hash below it: one fixed-width number orders both.
+    pick = F.shiftleft(F.unix_date("stage_date").cast("bigint"), 40) + F.shiftrightunsigned(
+        F.xxhash64(*[F.col(c) for c in REVENUE_COLUMNS]), 24)
     return (rows.withColumn("_pick", pick).groupBy("id")
             .agg(F.min("stage_date").alias("stage_date"),
                  *[F.min_by(c, "_pick").alias(c) for c in REVENUE_COLUMNS]))

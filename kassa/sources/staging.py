@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.functions.dates import date_of_parts
+from kassa.sources.tables import file_status, has_match
 
 STAGED_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
@@ -64,15 +65,14 @@ def read_staged_range(spark: SparkSession, root: str, first: dt.date, last: dt.d
     """Scan only the folders of staged days ``first`` to ``last``.
 
     Listing is limited to those folders (a large archive is never listed in
-    full); the day filter is applied as well, so the result is exact.
+    full); the day filter is applied as well, so the result is exact. Months
+    and days without folders have no lines; a missing ``root`` is an error.
     """
-    reader = spark.read.option("basePath", root)
-    try:
-        df = reader.text(staged_globs(root, first, last))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    file_status(spark, root)
+    globs = [glob for glob in staged_globs(root, first, last) if has_match(spark, glob)]
+    if not globs:
         return spark.createDataFrame([], STAGED_SCHEMA)
+    df = spark.read.option("basePath", root).text(globs)
     df = df.select(F.col("value").alias("line"), F.col("year").cast("int").alias("year"),
                    F.col("month").cast("int").alias("month"), F.col("day").cast("int").alias("day"))
     return for_days(df, first, last)

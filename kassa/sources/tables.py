@@ -14,6 +14,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def file_status(spark: SparkSession, path: str):
+    """Whether ``path`` is there, in whichever file system Spark reads it from: its status, or an error."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target)
+
+
+def has_match(spark: SparkSession, glob: str) -> bool:
+    """Whether any file or folder matches a glob."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(glob)
+    return bool(target.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(target))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(root, name))

@@ -7,13 +7,11 @@ streaming, so the same code serves a live topic and a file-backed one.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kassa.schemas import TOPIC
-from kassa.sources.tables import table_path
+from kassa.sources.tables import file_status, table_path
 
 RECEIPT_TOPIC = "checks"
 
@@ -23,7 +21,9 @@ def read_topic(spark: SparkSession, servers: str, topic: str = RECEIPT_TOPIC,
     """Subscribe to a Kafka topic as a stream.
 
     ``max_offsets_per_trigger`` bounds each micro-batch, and with it the
-    rows any stateful step sees at once (after a backlog, for instance).
+    rows any stateful step sees at once. It also changes what counts as late:
+    the watermark moves after each micro-batch, so when a backlog is read in
+    several, messages older than it by then are dropped from windowed views.
     Needs the spark-sql-kafka connector on the classpath; the offline jobs
     use :func:`read_topic_files` instead.
     """
@@ -47,8 +47,7 @@ def read_topic_files(spark: SparkSession, root: str, name: str = "receipt_topic"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local or os.path.isdir(local):
+    if file_status(spark, path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 

@@ -3,10 +3,11 @@ import json
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from kassa.plans.batch import run_backfill, run_batch
-from kassa.sources.staging import read_staged_text
+from kassa.plans.batch import RECEIPT_TABLE, create_receipt_table, merge_staged_days, run_backfill, run_batch
+from kassa.sources.staging import read_staged_range, read_staged_text
 
 
 def receipt(id_, doc_type=0, date="2021-06-05", total=100):
@@ -131,3 +132,37 @@ def test_json_reader_agrees_with_column_decoding(spark, tiny, scratch):
     got_rows, want_rows = got.collect(), want.collect()
     assert len(got_rows) == len(want_rows) > 0
     assert sorted(map(str, got_rows)) == sorted(map(str, want_rows))
+
+
+def test_a_range_may_start_before_the_archive_but_its_root_must_exist(spark, scratch):
+    stage = os.path.join(scratch, "stage")
+    write_day(stage, "year=2021/month=6/day=5", [receipt("a"), receipt("b")])
+    assert read_staged_range(spark, stage, dt.date(2021, 6, 1), dt.date(2021, 7, 9)).count() == 2
+    assert read_staged_range(spark, stage, dt.date(2020, 1, 1), dt.date(2020, 2, 9)).count() == 0
+    with pytest.raises(Exception, match="does not exist|FileNotFound"):
+        read_staged_range(spark, stage + "-typo", dt.date(2021, 6, 5), dt.date(2021, 6, 5))
+
+
+def test_backfill_clears_days_that_lost_their_lines(spark, scratch):
+    table = lambda rows: spark.createDataFrame([(line, 2021, 6, day) for line, day in rows], "line string, year int, month int, day int")
+    out, rejects = os.path.join(scratch, "views"), os.path.join(scratch, "rejects")
+    days = dt.date(2021, 6, 5), dt.date(2021, 6, 7)
+    run_backfill(spark, table([(receipt("a"), 5), (receipt("b"), 6), ("junk", 6)]), out, *days, rejects_root=rejects)
+    view = run_backfill(spark, table([(receipt("a"), 5)]), out, *days, rejects_root=rejects)
+    assert [str(r.stage_date) for r in view.collect()] == ["2021-06-05"]
+    assert spark.read.schema("reason string").parquet(rejects).count() == 0
+    assert run_backfill(spark, table([("junk", 5)]), os.path.join(scratch, "none"), *days).count() == 0
+
+
+def test_the_first_staged_copy_of_a_receipt_wins(spark, scratch):
+    # Made-up corrections: the same ids staged again with other amounts on the next day.
+    staged = spark.createDataFrame([(receipt(f"r{i}", total=100 * day + i), 2021, 6, day) for i in range(20) for day in (5, 6)],
+                                   "line string, year int, month int, day int")
+    tables = []
+    for name, ranges in (("at-once", [(5, 6)]), ("by-day", [(5, 5), (6, 6)])):
+        path = os.path.join(scratch, name)
+        create_receipt_table(spark, path)
+        for first, last in ranges:
+            merge_staged_days(spark, path, staged, dt.date(2021, 6, first), dt.date(2021, 6, last))
+        tables.append(sorted((r.id, r.sum) for r in spark.read.schema(RECEIPT_TABLE).parquet(path).collect()))
+    assert tables[0] == tables[1] == sorted((f"r{i}", Decimal(500 + i) / 100) for i in range(20))

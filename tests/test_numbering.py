@@ -55,5 +55,5 @@ def test_missing_runs_when_every_other_number_is_absent(spark):
     # Made-up sequence: one box with only even numbers, so every island is a single number.
     rows = [("hot", n) for n in range(0, 2000, 2)] + [("calm", n) for n in range(10)]
     df = spark.createDataFrame(rows, "box string, n bigint")
-    got = sorted(tuple(r) for r in missing_runs(df, "box", "n", target_rows=50).collect())
+    got = sorted(tuple(r) for r in missing_runs(df, "box", "n", block=50).collect())
     assert got == [("hot", n + 1, n + 1, 1) for n in range(0, 1998, 2)]

@@ -170,3 +170,13 @@ def test_late_rows_only_lower_window_sums(spark, tiny):
     for r in late:
         key = (r.window.start, r.docType, r.createDate)
         assert key in full and r.sum <= full[key]
+
+
+def test_a_topic_in_a_folder_is_read_whole(spark, tiny, scratch):
+    from kassa.sources.topic import read_topic_files
+    topic = spark.read.parquet(f"{tiny}/receipt_topic.parquet")
+    topic.repartition(3).write.parquet(f"{scratch}/receipt_topic.parquet")
+    query = (read_topic_files(spark, scratch).writeStream.format("parquet").option("checkpointLocation", f"{scratch}/checkpoint")
+             .trigger(availableNow=True).start(f"{scratch}/copy"))
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/copy").count() == topic.count()
