@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kassa.functions.dates import utc_date
 from kassa.operators.numbering import adaptive_chunk, number_within_groups
 from kassa.schemas import BOX_FIELDS, ROLLBACK
+from kassa.session import materialized
 
 
 def distinct_headers(headers: DataFrame) -> DataFrame:
@@ -82,26 +83,26 @@ def line_receipts(headers: DataFrame, lines: DataFrame, doc_types: list[int]) ->
     """Sales or refunds with their ordered items, total, cash payment and VAT breakdown.
 
     Only documents with at least one line are returned. Amounts stay as
-    given (positive for refunds too).
+    given (positive for refunds too). Lines and headers are joined once and
+    stored, since numbering reads them several times.
     """
-    h = distinct_headers(headers)
-    numbered = number_items(headed_lines(h, lines))
+    h = distinct_headers(headers.select("id", "docType", "cashBoxTaxNumber", "createdAt"))
+    numbered = number_items(materialized(headed_lines(h, lines), "headed-lines"))
     wanted = numbered.where(F.col("docType").isin(*doc_types))
-    per_doc = (wanted.groupBy("id")
-               .agg(F.sort_array(F.collect_list(F.struct(F.col("lineNo"), item_struct(F.col("itemNumber")).alias("item"))))
-                    .alias("_lines"))
-               .select("id", F.transform("_lines", lambda x: x["item"]).alias("items")))
-    docs = h.where(F.col("docType").isin(*doc_types)).select("id", "docType", "cashBoxTaxNumber", "createdAt")
+    docs = (wanted.groupBy("id", "docType", "cashBoxTaxNumber", "createdAt")
+            .agg(F.sort_array(F.collect_list(F.struct(F.col("lineNo"), item_struct(F.col("itemNumber")).alias("item"))))
+                 .alias("_lines"))
+            .withColumn("items", F.transform("_lines", lambda x: x["item"])))
     total = items_total(F.col("items"))
-    return (docs.join(per_doc, "id")
-            .select("id", "docType", "cashBoxTaxNumber", utc_date(F.col("createdAt")).alias("createDate"),
-                    total.alias("sum"), total.alias("cashSum"), F.lit(0).cast("bigint").alias("cashlessSum"),
-                    "items", vat_breakdown_of(F.col("items")).alias("vatAmounts"), "createdAt"))
+    return (docs.select("id", "docType", "cashBoxTaxNumber", utc_date(F.col("createdAt")).alias("createDate"),
+                        total.alias("sum"), total.alias("cashSum"), F.lit(0).cast("bigint").alias("cashlessSum"),
+                        "items", vat_breakdown_of(F.col("items")).alias("vatAmounts"), "createdAt"))
 
 
 def rollback_receipts(headers: DataFrame, vat_lines: DataFrame) -> DataFrame:
     """Rollbacks with their supplied VAT entries in ``entryNo`` order; none gives an empty array."""
-    docs = distinct_headers(headers).where(F.col("docType") == ROLLBACK)
+    rollbacks = headers.where(F.col("docType") == ROLLBACK)
+    docs = distinct_headers(rollbacks.select("id", "docType", "cashBoxTaxNumber", "createdAt", "sum"))
     entries = (vat_lines.groupBy("id")
                .agg(F.sort_array(F.collect_list(F.struct(
                    "entryNo", F.struct(F.col("vatPercent").cast("bigint").alias("vatPercent"),

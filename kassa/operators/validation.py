@@ -56,10 +56,10 @@ def _materialize(df: DataFrame, cols: list[Column]) -> DataFrame:
 def _reason(require_id: bool) -> Column:
     """First failing rule, from the materialized columns of :func:`classify`."""
     j = F.col("_revenue_json")
-    missing = (j["docType"].isNull() | F.col("_date_text").isNull() | j["sum"].isNull() | j["vatAmounts"].isNull())
+    missing = (j["docType"].isNull() | F.col("_receipt_date_text").isNull() | j["sum"].isNull() | j["vatAmounts"].isNull())
     malformed = j.isNull() | j[CORRUPT].isNotNull() | is_other_than_text(j["createDate"])
     if require_id:
-        missing = missing | F.col("_id").isNull()
+        missing = missing | F.col("_receipt_id").isNull()
         malformed = malformed | is_other_than_text(j["id"])
     overflow = F.col("_vat_product").isNull() | F.col("_sum").isNull() | F.col("_vat").isNull()
     return (F.when(malformed, F.lit("malformed"))
@@ -97,8 +97,8 @@ def classify(df: DataFrame, payload: str = "payload", require_id: bool = False,
     derived = _materialize(parsed, [
         *[F.col(c) for c in keep], j,
         F.exists(vat_amounts, lambda v: v.isNull() | v["vatPercent"].isNull() | v["vatSum"].isNull()).alias("_bad_vat"),
-        text_value(j["id"]).alias("_id"),
-        text_value(j["createDate"]).alias("_date_text"),
+        text_value(j["id"]).alias("_receipt_id"),
+        text_value(j["createDate"]).alias("_receipt_date_text"),
         parse_iso_date(text_value(j["createDate"])).alias("_date"),
         to_major_units(j["sum"]).alias("_sum"),
         vat_product_total(vat_amounts).alias("_vat_product"),
@@ -108,7 +108,7 @@ def classify(df: DataFrame, payload: str = "payload", require_id: bool = False,
     valid = reason.isNull()
     out = [
         *keep,
-        F.col("_id").alias("id"),
+        F.col("_receipt_id").alias("id"),
         j["docType"].alias("docType"),
         F.when(valid, F.col("_date")).alias("createDate"),
         F.when(valid, F.col("_sum")).alias("sum"),

@@ -19,7 +19,7 @@ from kassa.operators.numbering import adaptive_chunk, number_within_groups
 from kassa.operators.revenue import classify_staged
 from kassa.plans.pos import REFUND_RECEIPTS_SQL, ROLLBACK_RECEIPTS_SQL, SALE_RECEIPTS_SQL
 from kassa.schemas import BOX_FIELDS, RECEIPT_FIELDS, REFUND, ROLLBACK, SALE
-from kassa.session import work_dir
+from kassa.session import materialized, work_dir
 from kassa.sources.tables import read_table
 from kassa.sources.topic import RECEIPT_TOPIC, publish, to_topic_records
 
@@ -33,14 +33,9 @@ def assemble_feed(headers: DataFrame, lines: DataFrame, vat_lines: DataFrame, bo
     """
     lined = asm.line_receipts(headers, lines, [SALE, REFUND])
     rollbacks = asm.rollback_receipts(headers, vat_lines)
-    docs = lined.unionByName(rollbacks, allowMissingColumns=True)
-    # Numbers come from narrow header rows of the published documents, so
-    # numbering never recomputes the assembled receipts.
-    h = asm.distinct_headers(headers).select("id", "docType", "cashBoxTaxNumber", "createdAt")
-    with_lines = h.where(F.col("docType").isin(SALE, REFUND)).join(lines.select("id").distinct(), "id", "left_semi")
-    published = with_lines.unionByName(h.where(F.col("docType") == ROLLBACK))
-    numbers = asm.number_documents(published).select("id", "docNumber")
-    numbered = docs.join(numbers, "id")
+    # Stored, since numbering reads the receipts more than once.
+    docs = materialized(lined.unionByName(rollbacks, allowMissingColumns=True), "receipts")
+    numbered = asm.number_documents(docs)
     register = boxes.select(F.col("cashBoxTaxNumber").alias("_box"),
                             *[F.col(c).alias(f"_reg_{c}") for c in BOX_FIELDS])
     stamped = numbered.join(register, numbered["cashBoxTaxNumber"] == register["_box"], "left")
