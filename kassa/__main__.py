@@ -55,6 +55,12 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--day", required=True, type=_date)
     b.add_argument("--vat-mode", default="float", choices=["float", "exact"])
 
+    g = sub.add_parser("batch-paths", help="recompute one view over any staged files")
+    g.add_argument("--staged", required=True)
+    g.add_argument("--paths", required=True, help="path or glob below the archive root")
+    g.add_argument("--out", required=True)
+    g.add_argument("--rejects")
+
     f = sub.add_parser("backfill", help="recompute the batch views of a range of staged days")
     f.add_argument("--staged", required=True)
     f.add_argument("--out", required=True)
@@ -96,6 +102,9 @@ def main(argv: list[str] | None = None) -> int:
         from kassa.sources.staging import read_staged_range
         run_batch(spark, read_staged_range(spark, args.staged, args.day, args.day), args.out, args.day, args.rejects,
                   args.vat_mode)
+    elif args.command == "batch-paths":
+        from kassa.plans.batch import run_batch_paths
+        run_batch_paths(spark, args.staged, args.paths, args.out, args.rejects)
     elif args.command == "backfill":
         from kassa.plans.batch import run_backfill
         from kassa.sources.staging import read_staged_range

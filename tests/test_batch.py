@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from kassa.plans.batch import RECEIPT_TABLE, create_receipt_table, merge_staged_days, run_backfill, run_batch
+from kassa.plans.batch import (RECEIPT_TABLE, create_receipt_table, merge_staged_days, run_backfill, run_batch,
+                               run_batch_paths)
 from kassa.sources.staging import read_staged_range, read_staged_text
 
 
@@ -166,3 +167,16 @@ def test_the_first_staged_copy_of_a_receipt_wins(spark, scratch):
             merge_staged_days(spark, path, staged, dt.date(2021, 6, first), dt.date(2021, 6, last))
         tables.append(sorted((r.id, r.sum) for r in spark.read.schema(RECEIPT_TABLE).parquet(path).collect()))
     assert tables[0] == tables[1] == sorted((f"r{i}", Decimal(500 + i) / 100) for i in range(20))
+
+
+def test_a_view_over_paths_counts_receipts_once_and_fails_on_no_match(spark, scratch):
+    stage, out = os.path.join(scratch, "stage"), os.path.join(scratch, "view")
+    write_day(stage, "year=2021/month=06/day=05", [receipt("a"), receipt("b"), "junk"])
+    write_day(stage, "year=2021/month=06/day=06", [receipt("a"), receipt("c")])
+    write_day(stage, "year=2021/month=06/day=07", [receipt("d")])
+    view = run_batch_paths(spark, stage, "year=2021/month=06/day=0[5-6]/*", out, os.path.join(scratch, "rejects"))
+    assert [r.sum for r in view.collect()] == [Decimal("3.00")]
+    assert spark.read.parquet(os.path.join(scratch, "rejects")).count() == 1
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run_batch_paths(spark, stage, "year=2022/*/*/*", out)
+    assert spark.read.parquet(out).count() == 1

@@ -41,6 +41,7 @@ QUERIES = [
     (batch.batch_job, batch.BATCH_JOB_SQL),
     (batch.batch_backfill, batch.BATCH_BACKFILL_SQL),
     (batch.receipt_table_merge, batch.RECEIPT_TABLE_MERGE_SQL),
+    (batch.revenue_restatements, batch.REVENUE_RESTATEMENTS_SQL),
     (streams.speed_job, streams.SPEED_JOB_SQL),
     (streams.stream_restart, streams.STREAM_RESTART_SQL),
     (streams.stream_sliding_revenue, streams.STREAM_SLIDING_REVENUE_SQL),
