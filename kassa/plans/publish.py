@@ -28,8 +28,9 @@ def assemble_feed(headers: DataFrame, lines: DataFrame, vat_lines: DataFrame, bo
     """All publishable receipts with every receipt field, ``docNumber`` included.
 
     Sales and refunds without lines are not published; ``docNumber`` counts
-    each box's published documents from 0 in (createdAt, id) order. Box
-    fields come from the register and are null when the box is unknown.
+    each box's published documents from 0 in (createdAt, id) order. The box
+    number is the header's; the other box fields come from the register and are
+    null when the box is unknown.
     """
     lined = asm.line_receipts(headers, lines, [SALE, REFUND])
     rollbacks = asm.rollback_receipts(headers, vat_lines)
@@ -41,7 +42,7 @@ def assemble_feed(headers: DataFrame, lines: DataFrame, vat_lines: DataFrame, bo
     stamped = numbered.join(register, numbered["cashBoxTaxNumber"] == register["_box"], "left")
     return stamped.select(
         "id", F.lit("AZN").alias("currency"), "docType", "docNumber",
-        *[F.col(f"_reg_{c}").alias(c) for c in BOX_FIELDS],
+        "cashBoxTaxNumber", *[F.col(f"_reg_{c}").alias(c) for c in BOX_FIELDS if c != "cashBoxTaxNumber"],
         format_iso_date(F.col("createDate")).alias("createDate"),
         "sum", "cashSum", "cashlessSum", "items", "vatAmounts")
 
@@ -101,7 +102,7 @@ numbered AS (
   SELECT d.*, CAST(row_number() OVER (PARTITION BY d.box ORDER BY h.createdAt, d.id) - 1 AS BIGINT) AS docNumber
   FROM docs d JOIN (SELECT DISTINCT id, createdAt FROM pos_headers) h ON h.id = d.id
 )
-SELECT n.id, 'AZN' AS currency, n.docType, n.docNumber, b.cashBoxTaxNumber, b.storeTaxNumber, b.operatorTaxNumber,
+SELECT n.id, 'AZN' AS currency, n.docType, n.docNumber, n.box AS cashBoxTaxNumber, b.storeTaxNumber, b.operatorTaxNumber,
        b.companyTaxNumber, b.cashRegisterFactoryNumber, b.storeType, b.cashier,
        strftime(n.createDate, '%Y-%m-%d') AS createDate, n.sum, n.cashSum, n.cashlessSum, n.items, n.vatAmounts
 FROM numbered n LEFT JOIN cash_boxes b ON b.cashBoxTaxNumber = n.box

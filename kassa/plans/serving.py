@@ -48,6 +48,13 @@ FROM batch_revenue
 UNION ALL
 SELECT 'speed' AS layer, CAST(NULL AS DATE) AS stage_date, window.start AS window_start, docType, createDate, sum, vatSum
 FROM speed_revenue
+UNION ALL
+SELECT 'total' AS layer, CAST(NULL AS DATE) AS stage_date, CAST(NULL AS TIMESTAMP) AS window_start, docType, createDate,
+       CAST(sum(sum) AS DECIMAL(28,2)) AS sum, CAST(sum(vatSum) AS DECIMAL(28,2)) AS vatSum
+FROM (SELECT docType, createDate, sum, vatSum FROM batch_revenue WHERE stage_date < CAST(:cutoff AS DATE)
+      UNION ALL
+      SELECT docType, createDate, sum, vatSum FROM speed_revenue WHERE window_start >= :cutoff)
+GROUP BY docType, createDate
 """
 
 
@@ -89,7 +96,7 @@ def batch_views(spark: SparkSession, staged_root: str, days: tuple[dt.date, dt.d
 def register_views(spark: SparkSession, batch: DataFrame, speed: DataFrame) -> None:
     """Expose the views to SQL as ``batch_revenue`` and ``speed_revenue``."""
     batch.createOrReplaceTempView("batch_revenue")
-    speed.createOrReplaceTempView("speed_revenue")
+    speed.withColumn("window_start", F.col("window.start")).createOrReplaceTempView("speed_revenue")
 
 
 def merged(batch: DataFrame, speed: DataFrame, cutoff: dt.datetime) -> DataFrame:
@@ -108,12 +115,12 @@ def merged_revenue(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT
     return merged(batch, speed_view(spark, root), cutoff)
 
 
-def serving_sql(spark: SparkSession, root: str) -> DataFrame:
-    """Both views registered for SQL and answered as one union tagged by layer."""
+def serving_sql(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Both views registered for SQL; their rows tagged by layer, and the daily totals across both, split at the cutoff."""
     days = arrival_days(read_table(spark, root, "receipt_topic"))
     batch = batch_views(spark, archive_topic(spark, root), days)
     register_views(spark, batch, speed_view(spark, root))
-    return spark.sql(LAYER_ROWS_SQL)
+    return spark.sql(LAYER_ROWS_SQL, args={"cutoff": cutoff})
 
 
 def batch_speed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -176,6 +183,9 @@ UNION ALL
 SELECT 'speed' AS layer, CAST(NULL AS DATE) AS stage_date, "window".start AS window_start, docType, createDate, sum,
        vatSum
 FROM ({SPEED_JOB_SQL})
+UNION ALL
+SELECT 'total' AS layer, CAST(NULL AS DATE), CAST(NULL AS TIMESTAMP), docType, createDate, sum, vatSum
+FROM ({MERGED_REVENUE_SQL})
 """
 
 BATCH_SPEED_RECONCILIATION_SQL = f"""
