@@ -51,6 +51,11 @@ def text_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def integer_value(value: Column) -> Column:
+    """The number of a variant that holds a JSON integer of 64 bits; null for anything else, ``42.0`` and ``"42"`` included."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+
+
 def is_other_than_text(value: Column) -> Column:
     """Whether a variant holds a JSON value that is neither a string nor null."""
     return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))

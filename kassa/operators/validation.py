@@ -25,13 +25,16 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kassa.functions.codec import CORRUPT, decode, is_other_than_text, text_value
+from kassa.functions.codec import CORRUPT, decode, integer_value, is_other_than_text, text_value
 from kassa.functions.dates import parse_iso_date
 from kassa.functions.money import to_major_units, vat_product_total, vat_total
 from kassa.schemas import VAT_AMOUNTS
 
 REASONS = ("malformed", "missing_field", "bad_vat", "bad_date", "overflow")
 
+# Amounts that only some reports need; a wrong type in them doesn't reject the message.
+OPTIONAL_AMOUNTS = ("cashSum", "cashlessSum")
+
 # The fields revenue needs; everything else in a payload is skipped unparsed.
 REVENUE_INPUT = T.StructType([
     T.StructField("id", T.VariantType()),
@@ -73,9 +76,11 @@ def revenue_input(extra: tuple[str, ...] = ()) -> T.StructType:
     """The decode schema: the revenue fields plus ``extra`` fields kept as raw text.
 
     Extra fields are strings, so whatever they hold they cannot reject the
-    message; a non-string value arrives as its JSON text.
+    message; a non-string value arrives as its JSON text. Optional amounts are
+    variants for the same reason.
     """
-    return T.StructType(list(REVENUE_INPUT.fields) + [T.StructField(n, T.StringType()) for n in extra])
+    kind = lambda name: T.VariantType() if name in OPTIONAL_AMOUNTS else T.StringType()
+    return T.StructType(list(REVENUE_INPUT.fields) + [T.StructField(n, kind(n)) for n in extra])
 
 
 def classify(df: DataFrame, payload: str = "payload", require_id: bool = False,
@@ -84,7 +89,8 @@ def classify(df: DataFrame, payload: str = "payload", require_id: bool = False,
 
     Added columns: ``id, docType, createDate`` (date), ``sum`` and ``vatSum``
     (decimal(18,2), major units) and ``reason``; then each ``extra`` payload
-    field as text, and ``vatAmounts`` when asked. Revenue columns are null on
+    field as text (``cashSum`` and ``cashlessSum`` as ``bigint``, null unless
+    they are JSON integers), and ``vatAmounts`` when asked. Revenue columns are null on
     rejected rows. ``mode`` picks the VAT formula, see
     :func:`kassa.functions.money.vat_total`. The payload is parsed once.
     """
@@ -114,7 +120,7 @@ def classify(df: DataFrame, payload: str = "payload", require_id: bool = False,
         F.when(valid, F.col("_sum")).alias("sum"),
         F.when(valid, F.col("_vat")).alias("vatSum"),
         reason.alias("reason"),
-        *[j[n].alias(n) for n in extra],
+        *[(integer_value(j[n]) if n in OPTIONAL_AMOUNTS else j[n]).alias(n) for n in extra],
     ]
     if keep_vat_amounts:
         out.append(vat_amounts.alias("vatAmounts"))

@@ -178,6 +178,30 @@ def cashier_activity(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if(F.col("docType").isin(REFUND, ROLLBACK)).alias("reversals")))
 
 
+def cashier_shift_totals(spark: SparkSession, root: str, gap: str = "INTERVAL 1 HOUR") -> DataFrame:
+    """Documents, amounts and cash per cashier, cash box and shift.
+
+    A shift is a run of a cashier's documents at one box, each less than
+    ``gap`` after the one before; it may cross midnight. Amounts are positive
+    and never netted.
+    """
+    r = counted(spark, root, extra=("cashBoxTaxNumber", "cashier", "cashSum")).withColumn(
+        "cashier", clean_label(F.col("cashier")))
+    drawer = Window.partitionBy("cashier", "cashBoxTaxNumber").orderBy("timestamp")
+    starts = F.coalesce(F.col("timestamp") >= F.lag("timestamp").over(drawer) + F.expr(gap), F.lit(True))
+    shifts = r.withColumn("_starts", starts.cast("int")).withColumn("_shift", F.sum("_starts").over(drawer))
+    total = lambda doc, amount: F.coalesce(F.sum(F.when(F.col("docType") == doc, amount)), F.lit(0)).cast(MONEY_TOTAL)
+    cash = F.col("cashSum").cast("decimal(20,0)") / 100
+    # Same keys as the window, so this needs no shuffle of its own.
+    return (shifts.groupBy("cashier", "cashBoxTaxNumber", "_shift")
+            .agg(F.min("timestamp").alias("shift_start"), F.max("timestamp").alias("shift_end"),
+                 F.count(F.lit(1)).alias("documents"),
+                 total(SALE, F.col("sum")).alias("sales_sum"), total(REFUND, F.col("sum")).alias("refunds_sum"),
+                 total(ROLLBACK, F.col("sum")).alias("rollbacks_sum"),
+                 total(SALE, cash).alias("cash_in"), total(REFUND, cash).alias("cash_out"))
+            .drop("_shift"))
+
+
 def cash_boxes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "cash_boxes")
 
@@ -414,6 +438,25 @@ SELECT CASE WHEN trim(cashier_text) IS NULL OR trim(cashier_text) = '' THEN 'UNK
 FROM ({_COUNTED_SQL}) GROUP BY ALL
 """
 
+CASHIER_SHIFT_TOTALS_SQL = f"""
+WITH r AS (
+  SELECT CASE WHEN trim(cashier_text) IS NULL OR trim(cashier_text) = '' THEN 'UNKNOWN' ELSE upper(trim(cashier_text)) END
+           AS cashier, box, timezone('UTC', "timestamp") AS ts, doc, amount_major,
+         CASE WHEN json_type(payload, '$.cashSum') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract_string(payload, '$.cashSum') AS DECIMAL(20,0)) ELSE 0 END AS cash
+  FROM ({_COUNTED_SQL})),
+s AS (SELECT *, CASE WHEN ts < lag(ts) OVER w + INTERVAL 1 HOUR THEN 0 ELSE 1 END AS starts FROM r
+      WINDOW w AS (PARTITION BY cashier, box ORDER BY ts)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY cashier, box ORDER BY ts) AS shift FROM s)
+SELECT cashier, box AS cashBoxTaxNumber, min(ts) AS shift_start, max(ts) AS shift_end, count(*) AS documents,
+       CAST(COALESCE(sum(amount_major) FILTER (WHERE doc = 0), 0) AS DECIMAL(28,2)) AS sales_sum,
+       CAST(COALESCE(sum(amount_major) FILTER (WHERE doc = 3), 0) AS DECIMAL(28,2)) AS refunds_sum,
+       CAST(COALESCE(sum(amount_major) FILTER (WHERE doc = 4), 0) AS DECIMAL(28,2)) AS rollbacks_sum,
+       CAST(COALESCE(sum(cash) FILTER (WHERE doc = 0), 0) * 0.01 AS DECIMAL(28,2)) AS cash_in,
+       CAST(COALESCE(sum(cash) FILTER (WHERE doc = 3), 0) * 0.01 AS DECIMAL(28,2)) AS cash_out
+FROM n GROUP BY cashier, box, shift
+"""
+
 COMPANY_REVENUE_SQL = f"""
 SELECT CASE WHEN regexp_full_match(b.companyTaxNumber, '0+') THEN '0' ELSE ltrim(b.companyTaxNumber, '0') END AS company,
        r.doc AS docType, r.receipt_date AS createDate, count(*) AS receipts,

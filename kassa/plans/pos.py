@@ -159,6 +159,23 @@ def refund_without_sale(spark: SparkSession, root: str) -> DataFrame:
             .select("lineId", "id", "cashBoxTaxNumber", "itemCode", "itemPrice", "createdAt"))
 
 
+def item_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods for which each item kept its price at each cash box; the current price has no end.
+
+    Of several sales in the same instant the last line counts. A price that
+    comes back after another one starts a new period.
+    """
+    sales = headers(spark, root).where(F.col("docType") == SALE).select("id", "cashBoxTaxNumber", "createdAt").distinct()
+    sold = lines(spark, root).select("id", "itemCode", "lineNo", "lineId", "itemPrice").join(sales, "id")
+    prices = (sold.groupBy("cashBoxTaxNumber", "itemCode", F.col("createdAt").alias("valid_from"))
+              .agg(F.max_by("itemPrice", F.struct("id", "lineNo", "lineId")).alias("price")))
+    history = Window.partitionBy("cashBoxTaxNumber", "itemCode").orderBy("valid_from")
+    changes = prices.withColumn("_before", F.lag("price").over(history)).where(
+        F.col("_before").isNull() | (F.col("_before") != F.col("price")))
+    return changes.select("cashBoxTaxNumber", "itemCode", "valid_from", F.lead("valid_from").over(history).alias("valid_to"),
+                          "price")
+
+
 # Reference SQL (DuckDB dialect, the tables registered as views under their
 # names) stating what each query above returns.
 
@@ -292,3 +309,15 @@ WHERE r.docType = 3 AND NOT EXISTS (
   SELECT 1 FROM k s WHERE s.docType = 0 AND s.cashBoxTaxNumber = r.cashBoxTaxNumber AND s.itemCode = r.itemCode
     AND s.itemPrice = r.itemPrice AND s.createdAt < r.createdAt)
 """
+
+ITEM_PRICE_HISTORY_SQL = """
+WITH h AS (SELECT DISTINCT id, cashBoxTaxNumber, timezone('UTC', createdAt) AS sold_at FROM pos_headers WHERE docType = 0),
+p AS (SELECT h.cashBoxTaxNumber, l.itemCode, h.sold_at, l.itemPrice FROM pos_lines l JOIN h ON h.id = l.id
+      QUALIFY row_number() OVER (PARTITION BY h.cashBoxTaxNumber, l.itemCode, h.sold_at
+                                 ORDER BY l.id DESC, l.lineNo DESC, l.lineId DESC) = 1),
+c AS (SELECT * FROM p
+      QUALIFY lag(itemPrice) OVER (PARTITION BY cashBoxTaxNumber, itemCode ORDER BY sold_at) IS DISTINCT FROM itemPrice)
+SELECT cashBoxTaxNumber, itemCode, sold_at AS valid_from,
+       lead(sold_at) OVER (PARTITION BY cashBoxTaxNumber, itemCode ORDER BY sold_at) AS valid_to, itemPrice AS price
+FROM c
+"""

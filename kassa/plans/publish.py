@@ -48,12 +48,16 @@ def assemble_feed(headers: DataFrame, lines: DataFrame, vat_lines: DataFrame, bo
 
 
 def with_offsets(records: DataFrame, partitions: int) -> DataFrame:
-    """Spread records over ``partitions`` by a hash of the value and number offsets per partition."""
+    """Spread records over ``partitions`` by a hash of the value and number offsets per partition.
+
+    Records without a ``timestamp`` get the present time.
+    """
     h = F.xxhash64("value")
     parted = records.withColumn("partition", F.pmod(h, F.lit(partitions)).cast("int")).withColumn("_h", h)
     chunk = adaptive_chunk(parted, ["partition"], F.col("_h"))
     numbered = number_within_groups(parted, ["partition"], [F.col("_h"), F.col("value")], chunk, "offset")
-    return numbered.drop("_h").withColumn("timestamp", F.current_timestamp()).withColumn("timestampType", F.lit(0))
+    stamped = numbered if "timestamp" in records.columns else numbered.withColumn("timestamp", F.current_timestamp())
+    return stamped.drop("_h").withColumn("timestampType", F.lit(0))
 
 
 def publish_job(spark: SparkSession, root: str, servers: str | None = None, partitions: int = 6) -> DataFrame:

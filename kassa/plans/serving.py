@@ -14,17 +14,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.functions.codec import encode_receipt
 from kassa.functions.dates import utc_date
 from kassa.functions.money import total_money
 from kassa.operators import revenue as rv
 from kassa.plans.batch import batch_view, run_backfill
 from kassa.operators.validation import classified_messages_sql
 from kassa.plans.streams import KEPT_MESSAGES_SQL, RAW_ARCHIVE_SQL, SPEED_JOB_SQL, speed_view
-from kassa.schemas import MONEY_TOTAL
-from kassa.session import work_dir
+from kassa.plans.publish import assemble_feed, with_offsets
+from kassa.schemas import MONEY_TOTAL, RECEIPT_FIELDS
+from kassa.session import materialized, work_dir
 from kassa.sources.staging import read_staged_range
-from kassa.sources.tables import read_table
-from kassa.sources.topic import read_topic_files
+from kassa.sources.tables import read_table, table_path
+from kassa.sources.topic import RECEIPT_TOPIC, publish, read_topic_files
 from kassa.streaming import archive, replay
 from kassa.streaming import speed as sp
 
@@ -115,6 +117,22 @@ def merged_revenue(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT
     return merged(batch, speed_view(spark, root), cutoff)
 
 
+def lambda_full_run(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF, partitions: int = 6) -> DataFrame:
+    """The whole system once: point-of-sale tables published to a topic, archived, and served from batch and speed views.
+
+    Every message carries its document's creation time.
+    """
+    headers = read_table(spark, root, "pos_headers")
+    feed = assemble_feed(headers, read_table(spark, root, "pos_lines"), read_table(spark, root, "rollback_vat"),
+                         read_table(spark, root, "cash_boxes"))
+    times = headers.select("id", F.col("createdAt").alias("timestamp")).distinct()
+    messages = feed.select("id", encode_receipt(RECEIPT_FIELDS).cast("binary").alias("value")).join(times, "id")
+    records = messages.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(RECEIPT_TOPIC).alias("topic"), "timestamp")
+    out = work_dir(spark, "full-run")
+    publish(with_offsets(materialized(records, "messages"), partitions), path=table_path(out, "receipt_topic"))
+    return merged_revenue(spark, out, cutoff)
+
+
 def serving_sql(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Both views registered for SQL; their rows tagged by layer, and the daily totals across both, split at the cutoff."""
     days = arrival_days(read_table(spark, root, "receipt_topic"))

@@ -18,7 +18,7 @@ from kassa.session import work_dir
 from kassa.sources.tables import read_table
 from kassa.sources.topic import read_topic_files
 from kassa.plans.feed import DECODED_MESSAGES_SQL
-from kassa.streaming import activity, archive, replay
+from kassa.streaming import activity, archive, live, replay
 from kassa.streaming import speed as sp
 
 VIEW_COLUMNS = ["window", "docType", "createDate", "sum", "vatSum"]
@@ -58,22 +58,37 @@ def stream_rejects_sink(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/data").select("partition", "offset", "arrival_date", "payload", "reason")
 
 
-def stream_restart(spark: SparkSession, root: str) -> DataFrame:
-    """The speed job stopped after part of the topic and restarted from its checkpoint.
+def _speed_in_parts(spark: SparkSession, parts: list[DataFrame], purpose: str, unfinished: tuple[int, ...] = ()) -> DataFrame:
+    """The windows that the speed job writes when it is stopped after each part of the topic and restarted.
 
-    The topic is replayed in two slices split at the middle of its time range;
-    the first run consumes the first slice and stops, the second run resumes
-    from the stored offsets and window state with the same output folder.
+    Each part is one micro-batch. After those in ``unfinished`` the job stops
+    before the windows that they close are written.
+    """
+    out, setting = work_dir(spark, purpose), "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    try:
+        for i, part in enumerate(parts):
+            replay.write_slice(part, f"{out}/source/slice-{i:04d}")
+            stream = replay.file_stream(spark, f"{out}/source")
+            spark.conf.set(setting, str(i not in unfinished).lower())
+            replay.await_all(sp.run_speed(stream, f"{out}/view", f"{out}/checkpoint", trigger="availableNow"))
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.parquet(f"{out}/view").select(*VIEW_COLUMNS)
+
+
+def stream_restart(spark: SparkSession, root: str, parts: int = 4) -> DataFrame:
+    """The speed job stopped several times on its way through the topic and restarted from its checkpoint.
+
+    The topic arrives in order of its timestamps, in ``parts`` micro-batches.
+    After each the job stops, every other time before the windows just closed
+    are written, and resumes from the stored offsets and window state with the
+    same output folder.
     """
-    out = work_dir(spark, "restart")
     topic = read_table(spark, root, "receipt_topic")
     span = topic.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    slices = [topic] if span["lo"] is None else replay.time_slices(topic, [span["lo"] + (span["hi"] - span["lo"]) / 2])
-    for i, part in enumerate(slices):
-        replay.write_slice(part, f"{out}/source/slice-{i:04d}")
-        stream = replay.file_stream(spark, f"{out}/source")
-        replay.await_all(sp.run_speed(stream, f"{out}/view", f"{out}/checkpoint", trigger="availableNow"))
-    return spark.read.parquet(f"{out}/view").select(*VIEW_COLUMNS)
+    cuts = [] if span["lo"] is None else [span["lo"] + (span["hi"] - span["lo"]) * i / parts for i in range(1, parts)]
+    return _speed_in_parts(spark, replay.time_slices(topic, cuts), "restart", unfinished=tuple(range(0, len(cuts), 2)))
 
 
 def stream_sliding_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -104,16 +119,19 @@ def stream_late_data(spark: SparkSession, root: str, slices: int = 8) -> DataFra
     reaches the window state; the returned windows show the effect, and the
     query progress reports the dropped rows.
     """
-    out = work_dir(spark, "late")
     topic = read_table(spark, root, "receipt_topic")
     top = topic.groupBy("partition").agg(F.max("offset").alias("_top"))
     sliced = topic.join(top, "partition").withColumn(
         "_slice", F.floor(F.col("offset") * F.lit(slices) / (F.col("_top") + 1)).cast("int"))
-    for i in range(slices):
-        replay.write_slice(sliced.where(F.col("_slice") == i).coalesce(1), f"{out}/source/slice-{i:04d}")
-    stream = replay.file_stream(spark, f"{out}/source", max_files_per_trigger=1)
-    replay.await_all(sp.run_speed(stream, f"{out}/view", f"{out}/checkpoint", trigger="availableNow"))
-    return spark.read.parquet(f"{out}/view").select(*VIEW_COLUMNS)
+    return _speed_in_parts(spark, [sliced.where(F.col("_slice") == i) for i in range(slices)], "late")
+
+
+def live_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The stored revenue table per type and receipt date once the whole topic has been read; each receipt counts once."""
+    out = work_dir(spark, "live")
+    replay.await_all(live.run_live_revenue(read_topic_files(spark, root), f"{out}/revenue", f"{out}/checkpoint",
+                                           f"{out}/rejects", trigger="availableNow"))
+    return live.current_revenue(spark, f"{out}/revenue")
 
 
 def stream_time_stamp(spark: SparkSession, root: str) -> DataFrame:
@@ -177,6 +195,14 @@ GROUP BY ws, docType, createDate
 
 STREAM_RESTART_SQL = SPEED_JOB_SQL
 
+LIVE_DAILY_REVENUE_SQL = f"""
+WITH k AS (SELECT * FROM ({KEPT_MESSAGES_SQL}) WHERE rid IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY rid ORDER BY partition, "offset") = 1)
+SELECT docType, createDate, count(*) AS receipts, CAST(sum(sum) AS DECIMAL(28,2)) AS sum,
+       CAST(sum(vatSum) AS DECIMAL(28,2)) AS vatSum
+FROM k GROUP BY docType, createDate
+"""
+
 STREAM_SLIDING_REVENUE_SQL = f"""
 WITH k AS ({KEPT_MESSAGES_SQL}),
 w AS (SELECT time_bucket(INTERVAL 2 MINUTE, ts) - INTERVAL (2 * i) MINUTE AS ws, *

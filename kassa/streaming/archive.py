@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kassa.functions.dates import staging_parts, utc_date
 from kassa.sources.topic import payload_text
+from kassa.streaming.speed import triggered
 
 
 def one_line(text: Column) -> Column:
@@ -36,16 +37,11 @@ def archive_raw(topic: DataFrame, root: str, checkpoint: str, manifest_root: str
     """Start the archive (text files) and, if asked, its manifest (Parquet)."""
     rows = archive_rows(topic)
 
-    def start(writer, path):
-        writer = writer.trigger(availableNow=True) if trigger in (None, "availableNow") else \
-            writer.trigger(processingTime=trigger)
-        return writer.start(path)
-
     text = (rows.select("line", "year", "month", "day").writeStream.format("text")
             .option("checkpointLocation", f"{checkpoint}/text").partitionBy("year", "month", "day"))
-    queries = [start(text, root)]
+    queries = [triggered(text, trigger).start(root)]
     if manifest_root:
         manifest = (rows.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/manifest")
                     .partitionBy("year", "month", "day"))
-        queries.append(start(manifest, manifest_root))
+        queries.append(triggered(manifest, trigger).start(manifest_root))
     return queries

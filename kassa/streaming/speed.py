@@ -72,7 +72,8 @@ def quarantine(topic: DataFrame) -> DataFrame:
     return out.observe("rejects", *reject_count_columns())
 
 
-def _trigger(writer, trigger: str | None):
+def triggered(writer, trigger: str | None):
+    """The writer with a processing-time trigger, or run once over what is there (``availableNow`` or None)."""
     if trigger is None or trigger == "availableNow":
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
@@ -86,7 +87,7 @@ def write_windows(view: DataFrame, out_root: str, checkpoint: str, trigger: str
               .option("checkpointLocation", checkpoint).partitionBy("window_date"))
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start(out_root)
+    return triggered(writer, trigger).start(out_root)
 
 
 def write_quarantine(rejects: DataFrame, out_root: str, checkpoint: str,
@@ -94,7 +95,7 @@ def write_quarantine(rejects: DataFrame, out_root: str, checkpoint: str,
     """Append rejected messages to a table partitioned by arrival date."""
     writer = (rejects.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy("arrival_date"))
-    return _trigger(writer, trigger).start(out_root)
+    return triggered(writer, trigger).start(out_root)
 
 
 def run_speed(topic: DataFrame, out_root: str, checkpoint_root: str, rejects_root: str | None = None,

@@ -22,6 +22,7 @@ QUERIES = [
     (pos.frequent_item_pairs, pos.FREQUENT_ITEM_PAIRS_SQL),
     (publish.mixed_receipts, publish.MIXED_RECEIPTS_SQL),
     (pos.refund_without_sale, pos.REFUND_WITHOUT_SALE_SQL),
+    (pos.item_price_history, pos.ITEM_PRICE_HISTORY_SQL),
 ]
 
 

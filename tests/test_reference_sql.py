@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from kassa.plans import batch, feed, serving, staged, streams
+from kassa.plans import batch, feed, serving, staged, streams, warehouse
 from tests.oracle import duckdb_rows, spark_rows
 
 QUERIES = [
@@ -31,6 +31,8 @@ QUERIES = [
     (feed.box_offline_periods, feed.BOX_OFFLINE_PERIODS_SQL),
     (feed.vat_rate_mix_shift, feed.VAT_RATE_MIX_SHIFT_SQL),
     (feed.json_decode, feed.JSON_DECODE_SQL),
+    (feed.cashier_shift_totals, feed.CASHIER_SHIFT_TOTALS_SQL),
+    (warehouse.receipt_warehouse_load, warehouse.RECEIPT_WAREHOUSE_LOAD_SQL),
     (staged.staged_json_scan, staged.STAGED_JSON_SCAN_SQL),
     (staged.receipt_revenue, staged.RECEIPT_REVENUE_SQL),
     (staged.dedup_receipts, staged.DEDUP_RECEIPTS_SQL),
@@ -47,6 +49,7 @@ QUERIES = [
     (streams.stream_sliding_revenue, streams.STREAM_SLIDING_REVENUE_SQL),
     (streams.stream_rejects_sink, streams.STREAM_REJECTS_SINK_SQL),
     (streams.raw_archive, streams.RAW_ARCHIVE_SQL),
+    (streams.live_daily_revenue, streams.LIVE_DAILY_REVENUE_SQL),
     (streams.stream_box_counts, streams.STREAM_BOX_COUNTS_SQL),
     (streams.stream_box_sessions, streams.STREAM_BOX_SESSIONS_SQL),
     (serving.merged_revenue, serving.MERGED_REVENUE_SQL),

@@ -163,13 +163,62 @@ def test_time_stamp_marks_every_kept_row(spark, tiny):
     assert rows.count() == kept and rows.where(F.col("read_at").isNull()).count() == 0
 
 
-def test_late_rows_only_lower_window_sums(spark, tiny):
-    full = {(r.window.start, r.docType, r.createDate): r.sum for r in closed_windows(spark, tiny).collect()}
-    late = streams.stream_late_data(spark, tiny).collect()
-    assert late
-    for r in late:
-        key = (r.window.start, r.docType, r.createDate)
-        assert key in full and r.sum <= full[key]
+def test_rows_of_closed_windows_are_dropped(spark, tiny):
+    """Replays the slices by hand: a row is late once its window ended two minutes before the latest kept row so far."""
+    rows = sp.kept_revenue(read_table(spark, tiny, "receipt_topic")).select(
+        "partition", "offset", "ts", "docType", "createDate", "sum", "vatSum", F.window("ts", "2 minutes").alias("w")).collect()
+    top = dict(read_table(spark, tiny, "receipt_topic").groupBy("partition").agg(F.max("offset")).collect())
+    sums, mark, dropped = {}, None, 0
+    for i in range(8):
+        part = [r for r in rows if r.offset * 8 // (top[r.partition] + 1) == i]
+        for r in part:
+            if mark is None or r.w.end > mark:
+                key = (r.w.start, r.docType, r.createDate)
+                total = sums.setdefault(key, [0, 0, r.w.end])
+                total[0] += r["sum"]
+                total[1] += r.vatSum
+            else:
+                dropped += 1
+        mark = max([r.ts - dt.timedelta(minutes=2) for r in part] + [mark] * (mark is not None))
+    want = {key: (total, vat) for key, (total, vat, end) in sums.items() if end <= mark}
+    got = {(r.window.start, r.docType, r.createDate): (r["sum"], r.vatSum) for r in streams.stream_late_data(spark, tiny).collect()}
+    assert dropped and got == want
+
+
+def message(id_, amount, date="2021-06-20", doc=0):
+    """A made-up receipt with one VAT entry."""
+    return (f'{{"id":"{id_}","docType":{doc},"createDate":"{date}","sum":{amount},'
+            f'"vatAmounts":[{{"vatPercent":1800,"vatSum":{amount}}}]}}')
+
+
+def test_live_revenue_counts_resends_once_over_restarts(spark, scratch):
+    from kassa.schemas import TOPIC
+    from kassa.streaming import live, replay
+    at = dt.datetime(2021, 6, 20, 10)
+    # Made-up deliveries: a copy hours later, a late receipt of an older day, a reject, and nothing new at the end.
+    deliveries = [[message("a", 1000), message("b", 250, doc=3)], [message("a", 1000), message("c", 500), "{broken"],
+                  [message("d", 100, "2021-06-18")], [message("c", 500)]]
+    expected = [{(0, 20): (1, 10), (3, 20): (1, 2.5)}, {(0, 20): (2, 15), (3, 20): (1, 2.5)},
+                {(0, 20): (2, 15), (3, 20): (1, 2.5), (0, 18): (1, 1)}]
+    for i, texts in enumerate(deliveries):
+        rows = [(None, bytearray(t.encode()), "checks", 0, 10 * i + j, at + dt.timedelta(hours=(5 * i) % 7), 0)
+                for j, t in enumerate(texts)]
+        replay.write_slice(spark.createDataFrame(rows, TOPIC), f"{scratch}/in/slice-{i}")
+        replay.await_all(live.run_live_revenue(replay.file_stream(spark, f"{scratch}/in"), f"{scratch}/table",
+                                               f"{scratch}/checkpoint", f"{scratch}/rejects", trigger="availableNow"))
+        got = {(r.docType, r.createDate.day): (r.receipts, float(r["sum"]))
+               for r in live.current_revenue(spark, f"{scratch}/table").collect()}
+        assert got == expected[min(i, 2)]
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/rejects").collect()] == ["malformed"]
+
+
+def test_full_run_serves_every_published_document_before_the_cutoff(spark, tiny):
+    from kassa.plans import publish, serving
+    cutoff = serving.DEFAULT_CUTOFF.date().isoformat()
+    want = (publish.mixed_receipts(spark, tiny).where(F.col("createDate") < cutoff).groupBy("docType", "createDate")
+            .agg((F.sum("sum") / 100).cast("decimal(28,2)").alias("sum")).collect())
+    got = serving.lambda_full_run(spark, tiny).where(F.col("createDate") < cutoff).collect()
+    assert want and {(r.docType, str(r.createDate), r["sum"]) for r in got} == {tuple(r) for r in want}
 
 
 def test_a_topic_in_a_folder_is_read_whole(spark, tiny, scratch):
