@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.functions.money import vat_total_exact, vat_total_float
+from kassa.functions.money import vat_total_exact
 from kassa.operators import revenue as rv
 from kassa.operators.validation import classified_messages_sql
 from kassa.plans.feed import decoded_receipts_sql
@@ -95,15 +95,13 @@ def sampled_receipts(spark: SparkSession, root: str, fraction: float = 0.01, see
 
 
 def vat_mode_differences(spark: SparkSession, root: str) -> DataFrame:
-    """Receipts whose float VAT (as registers add) differs from the exact decimal VAT."""
-    c = rv.classify_staged(staged(spark, root), keep_vat_amounts=True)
-    valid = c.where(F.col("reason").isNull())
-    per_id = (valid.select("id", "createDate", F.col("vatAmounts").alias("v"))
-              .groupBy("id").agg(F.min_by(F.struct("createDate", "v"), F.col("createDate")).alias("r")))
-    out = per_id.select("id", F.col("r.createDate").alias("createDate"),
-                        vat_total_float(F.col("r.v")).alias("vat_float"),
-                        vat_total_exact(F.col("r.v")).alias("vat_exact"))
-    return (out.where(F.col("vat_float") != F.col("vat_exact"))
+    """Receipts whose float VAT (as registers add) differs from the exact decimal VAT.
+
+    Copies of a receipt are identical, so only the few receipts that differ are shuffled.
+    """
+    c = rv.classify_staged(staged(spark, root), keep_vat_amounts=True).where(F.col("reason").isNull())
+    both = c.select("id", "createDate", F.col("vatSum").alias("vat_float"), vat_total_exact(F.col("vatAmounts")).alias("vat_exact"))
+    return (both.where(F.col("vat_float") != F.col("vat_exact")).dropDuplicates(["id"])
             .withColumn("diff", (F.col("vat_exact") - F.col("vat_float")).cast(MONEY)))
 
 
