@@ -77,3 +77,25 @@ class CentroidGraph:
             distances, found = both[rows, best], ids[rows, best]
         order = np.argsort(distances, axis=1, kind="stable")
         return found[rows, order], np.sqrt(np.maximum(distances[rows, order], 0))
+
+    def within(self, vectors: np.ndarray, factor: float, held: np.ndarray, least: int, width: int = 64) -> list[np.ndarray]:
+        """For each vector, all centroids up to ``factor`` times as far as the nearest one, nearest first.
+
+        ``held`` has a number for every centroid; further centroids follow
+        until the numbers of those returned add up to ``least``. A walk that
+        ends before it has passed both limits is replaced by the distances to
+        all centroids, which cost less than a walk to most of them.
+        """
+        def chosen(found: np.ndarray, distances: np.ndarray) -> np.ndarray:
+            before = np.cumsum(held[found], axis=1) - held[found]
+            return (distances <= distances[:, :1] * factor) | (before < least)
+
+        found, distances = self.search(vectors, width)
+        near = chosen(found, distances)
+        out = [f[n] for f, n in zip(found, near)]
+        cut = np.flatnonzero(near[:, -1]) if found.shape[1] < len(self.centroids) else []
+        for i in cut:
+            distances = np.sqrt(((self.centroids - vectors[i]) ** 2).sum(axis=1))
+            order = np.argsort(distances, kind="stable")
+            out[i] = order[chosen(order[None], distances[order][None])[0]]
+        return out

@@ -3,8 +3,9 @@
 Centroids come from a bounded sample; every vector is then put into the list
 of its nearest centroid, and vectors near a boundary into a second list too.
 A query finds its nearest centroids by walking a graph in memory and searches
-those lists whose centroid is at most ``reach`` times as far as the nearest
-one. Distances inside the lists are exact.
+all lists whose centroid is at most ``reach`` times as far as the nearest
+one, and further ones until they hold enough vectors. Distances inside the
+lists are exact.
 
 Lists and the queries that search them are cut into blocks of bounded size,
 so a frequent vector or a popular list is spread over many tasks.
@@ -58,7 +59,7 @@ def nearest_in_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
 
 def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_id",
                        vector: str = "embedding", k: int = 10, list_size: int = 400, max_lists: int = 4096,
-                       max_sample: int = 20_000, reach: float = 1.15, border: float = 1.02, width: int = 256) -> DataFrame:
+                       max_sample: int = 20_000, reach: float = 1.75, border: float = 1.02) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``id`` and ``score`` (Euclidean distance) of each query's ``k`` nearest vectors.
 
     Both tables have the columns ``vec_id`` (an integer) and ``vector``; a
@@ -68,7 +69,8 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
 
     There is about one list per ``list_size`` vectors, at most ``max_lists``,
     made from at most ``max_sample`` vectors. A vector goes into a second list
-    whose centroid is at most ``border`` times as far. A query searches at most ``width`` lists.
+    whose centroid is at most ``border`` times as far. A query searches all lists up to ``reach`` times as far as the
+    nearest, and more if those hold fewer than ``k`` other ids, so it gets ``k`` rows whenever there are as many.
     """
     def cleaned(df: DataFrame, size: int) -> DataFrame:
         return df.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).alias("vector")).where(
@@ -83,19 +85,25 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
     lists = min(max_lists, max(1, rows.count() // list_size))
     graph = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(matrix(sample["vector"]), lists)))
 
-    def chosen(most: int, factor: float):
-        """The lists of a vector: the nearest centroid's, and others up to ``factor`` times as far."""
+    def lists_of(search) -> Column:
+        """The numbers of the lists that ``search`` names for a matrix of vectors."""
         def of_batch(batch: pa.Array) -> pa.Array:
-            out = []
-            for start in range(0, len(batch), 1024):
-                found, distances = graph.value.search(matrix(batch[start:start + 1024]), max(most, 16))
-                near = distances[:, :most] <= distances[:, :1] * factor
-                out += [f[:most][n].tolist() for f, n in zip(found, near)]
-            return pa.array(out, pa.list_(pa.int32()))
-        return F.arrow_udf(of_batch, "array<int>")("vector")
-
-    postings = stored(spark, rows.select("id", "vector", F.explode(chosen(2, border)).alias("list")), "posting-lists")
-    probes = stored(spark, asked.select("id", "vector", F.explode(chosen(width, reach)).alias("list")), "vector-queries")
+            return pa.array([found.tolist() for start in range(0, len(batch), 1024)
+                             for found in search(matrix(batch[start:start + 1024]))], pa.list_(pa.int32()))
+        return F.explode(F.arrow_udf(of_batch, "array<int>")("vector")).alias("list")
+
+    def homes(part: np.ndarray) -> list[np.ndarray]:
+        found, distances = graph.value.search(part, 16)
+        return [f[:2][near] for f, near in zip(found, distances[:, :2] <= distances[:, :1] * border)]
+
+    postings = stored(spark, rows.select("id", "vector", lists_of(homes)), "posting-lists")
+    # Every id counts in one of its lists, so the ids of several lists are at least the sum of their counts.
+    held = np.zeros(len(graph.value.centroids), np.int64)
+    for r in postings.groupBy("id").agg(F.min("list").alias("list")).groupBy("list").count().collect():
+        held[r["list"]] = r["count"]
+    # One more than k, since a query's own id may be among them.
+    probes = stored(spark, asked.select("id", "vector", lists_of(lambda part: graph.value.within(part, reach, held, k + 1))),
+                    "vector-queries")
     blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name))
     # One row per list, at most max_lists.
     counts = F.broadcast(blocks(postings, "row_blocks").join(blocks(probes, "query_blocks"), "list"))

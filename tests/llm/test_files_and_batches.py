@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -137,3 +138,20 @@ def test_nearest_vectors_reach_high_recall_with_exact_distances(spark):
     assert hits >= 0.95 * 300 and set(found) == set(range(0, 3000, 100))
     assert [i for i, _ in found[1000]] == list(range(1001, 1011))
     assert vectors.nearest_neighbours(spark, table.limit(0), asked).count() == 0
+
+
+def test_nearest_vectors_over_two_thousand_lists_without_clusters(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(20_480, 16)).astype(np.float32)
+    points[:8] = 100 + rng.normal(size=(8, 16)) / 100  # fewer vectors than asked for, far from all others
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)}))
+    found = defaultdict(list)
+    for r in vectors.nearest_neighbours(spark, table, table.where(F.col("vec_id") % 512 == 0), list_size=10, max_sample=20_480).collect():
+        found[r.query_id].append(r.id)
+    exact, hits = points.astype(float), 0
+    for q in range(0, len(points), 512):
+        distances = ((exact - exact[q]) ** 2).sum(axis=1)
+        distances[q] = np.inf
+        assert len(found[q]) == 10
+        hits += len(set(found[q]) & set(np.argsort(distances)[:10].tolist()))
+    assert hits >= 0.95 * 400
