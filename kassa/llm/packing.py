@@ -54,22 +54,31 @@ def bucket_lengths(histogram: dict[int, int], buckets: int) -> list[int]:
 
 
 def pack(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", length: Column | None = None, text: str = "text",
-         max_length: int = 4096, buckets: int = 16, batch_tokens: int = 65536, rows_per_task: int = 1_000_000) -> DataFrame:
+         max_length: int = 4096, buckets: int = 16, batch_tokens: int = 65536, rows_per_task: int = 1_000_000,
+         ids: str | None = None) -> DataFrame:
     """One row per sequence: ``id``, ``start``, ``length``, ``padded_length``, ``batch`` and ``place`` in its batch.
 
-    ``length`` counts a document's tokens (words by default). Documents longer
+    ``ids`` names a column of token ids as :meth:`kassa.llm.bpe.BytePairs.encode` returns them. Its tokens are
+    counted, and every sequence has its own part of them in a further column ``ids``. Without it ``length`` counts a
+    document's tokens (words by default). Documents longer
     than ``max_length`` become several sequences, one after the other; an
     empty or null text is a sequence of length 0. A batch is named by
     ``padded_length`` and ``batch`` and holds at most ``batch_tokens`` tokens
     with padding, or one sequence. Sequences are mixed by a hash, so a batch
     doesn't hold neighbours only. Repeated rows are packed as often as they occur.
     """
+    if ids is not None:
+        length = F.octet_length(ids) / 4
     tokens = F.greatest(F.coalesce(length if length is not None else word_count(F.col(text)), F.lit(0)), F.lit(0))
-    counted = docs.select(F.col(doc_id).alias("id"), tokens.cast("bigint").alias("tokens"))
+    carried = [F.coalesce(ids, F.lit(b"")).alias("ids")] if ids is not None else []
+    counted = docs.select(F.col(doc_id).alias("id"), tokens.cast("bigint").alias("tokens"), *carried)
     starts = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("tokens") - 1, F.lit(0)), F.lit(max_length).cast("bigint"))
-    pieces = counted.select("id", "tokens", F.explode(starts).alias("start")).select(
-        "id", "start", F.least(F.col("tokens") - F.col("start"), F.lit(max_length)).alias("length"),
-        F.monotonically_increasing_id().alias("row"))
+
+    def piece(start: Column) -> Column:
+        part = [F.substring("ids", (4 * start + 1).cast("int"), F.lit(4 * max_length)).alias("ids")] if carried else []
+        return F.struct(start.alias("start"), F.least(F.col("tokens") - start, F.lit(max_length)).alias("length"), *part)
+
+    pieces = counted.select("id", F.inline(F.transform(starts, piece))).withColumn("row", F.monotonically_increasing_id())
     pieces = stored(spark, pieces, "sequences")
     # At most max_length + 1 rows.
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -82,4 +91,4 @@ def pack(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", length: C
                                     [F.xxhash64("row"), F.col("row")], chunk, "position")
     size = F.greatest(F.floor(F.lit(batch_tokens) / F.greatest("padded_length", F.lit(1))), F.lit(1))
     return numbered.select("id", "start", "length", "padded_length", F.floor(F.col("position") / size).alias("batch"),
-                           F.pmod("position", size).alias("place"))
+                           F.pmod("position", size).alias("place"), *(["ids"] if carried else []))

@@ -27,10 +27,19 @@ def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
                         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def byte_pairs(spark: SparkSession, ranks: str | None = None) -> bpe.BytePairs:
+    """The encoder of a rank file; the default lies in the folder that the environment variable TOKENIZER_DIR names."""
+    return bpe.BytePairs(spark, ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def packed_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents' token ids, cut into sequences and packed into batches."""
+    return packing.pack(spark, byte_pairs(spark).encode(docs), "id", ids="ids").withColumnRenamed("id", "doc_id")
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents as sequences of words in length buckets and batches."""
-    found = packing.pack(spark, read_table(spark, root, "documents"))
-    return found.withColumnRenamed("id", "doc_id")
+    """All documents as sequences of token ids in length buckets and batches."""
+    return packed_tokens(spark, read_table(spark, root, "documents"))
 
 
 def _listed(spans: Column) -> Column:
@@ -84,9 +93,9 @@ def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
     """Token counts and digests of every document's token ids and of the bytes they decode to.
 
-    ``ranks`` is a rank file; the default lies in the folder that the environment variable TOKENIZER_DIR names.
+    ``ranks`` is a rank file as for :func:`byte_pairs`.
     """
-    pairs = bpe.BytePairs(spark, ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    pairs = byte_pairs(spark, ranks)
     ids = pairs.encode(read_table(spark, root, "documents"))
     return ids.select(F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2(pairs.decode(F.col("ids")), 256).alias("decoded_sha256"))
