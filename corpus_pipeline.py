@@ -1,7 +1,7 @@
 """Cleans a folder's ``documents`` and packs them for training, one stored stage after the other.
 
 Toxic documents, exact copies and near copies go; secrets are masked in the
-texts that stay; what is left is cut into sequences and packed into batches.
+texts that stay; what is left is cut into sequences of token ids and packed into batches.
 """
 
 from __future__ import annotations
@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import exact, packing, secrets, simhash, toxicity
+from kassa.llm import exact, secrets, simhash, toxicity
 from kassa.llm.common import free_name, stored
-from kassa.llm.queries import held_out
+from kassa.llm.queries import held_out, packed_tokens
 from kassa.sources.tables import read_table
 
 
@@ -40,8 +40,8 @@ def with_masked_secrets(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every document's sequences with their bucket, batch and place."""
-    return packing.pack(spark, docs).withColumnRenamed("id", "doc_id")
+    """Every document's sequences of token ids with their bucket, batch and place."""
+    return packed_tokens(spark, docs)
 
 
 STAGES = [
