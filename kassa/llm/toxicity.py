@@ -1,9 +1,9 @@
 """Toxicity scores from the labelled texts that are most alike.
 
 Terms are words and their first 4 and 5 letters, which join inflected and
-compound forms. Those that are much more common in toxic examples than in
-clean ones make the vocabulary; texts are TF-IDF vectors over it, with
-document frequencies from the whole corpus. A constant coordinate keeps texts
+compound forms. Texts are TF-IDF vectors over all terms of the examples, with
+document frequencies from the whole corpus; a term weighs more the more its
+frequency differs between toxic and clean examples. A constant coordinate keeps texts
 with much evidence apart from those with little. A text's score is the vote of its
 nearest labelled examples by cosine, weighted by nearness and by how many
 labelled texts an example stands for.
@@ -20,7 +20,8 @@ import functools
 import math
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,12 @@ from kassa.llm.common import stored
 
 WORD = re.compile(r"[^\W_]+")
 BLOCK = 64
-#: Weight of the constant coordinate, about that of one frequent term.
-CONSTANT = 8.0
+#: Weight of the constant coordinate, about that of one telling term.
+CONSTANT = 100.0
+#: Lets words of one class outweigh beginnings that both classes share.
+POWER = 3
+#: Squared standard errors by which a term's frequencies must differ for half of its weight.
+DOUBT = 25.0
 
 
 def words_of(text: str) -> Counter:
@@ -48,88 +53,148 @@ def terms_of(words: Counter) -> Counter:
     return found
 
 
-def known_terms(text: str, terms: dict[str, int], starts: set[str]) -> tuple[tuple[int, int], ...]:
-    """The numbers of the text's terms that are in ``terms``, with counts; ``starts`` has the terms' first 4 letters."""
-    words = Counter({w: n for w, n in words_of(text).items() if w[:4] in starts})
-    return tuple(sorted((terms[t], n) for t, n in terms_of(words).items() if t in terms))
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 class BlockMaxIndex:
     """Exact nearest vectors by cosine over sparse, non-negative vectors of unit length."""
 
     def __init__(self, vectors: list[dict[int, float]], n_terms: int):
-        self.n = len(vectors)
-        n_blocks = -(-self.n // BLOCK)
-        self.highest = np.zeros((n_terms, n_blocks))
-        postings: dict[tuple[int, int], list] = {}
-        for i, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                postings.setdefault((term, i // BLOCK), []).append((i % BLOCK, weight))
-        self.postings = {key: tuple(map(np.array, zip(*found))) for key, found in postings.items()}
-        for (term, block), (_, weights) in self.postings.items():
-            self.highest[term, block] = weights.max()
+        sizes = [len(v) for v in vectors]
+        self._build(np.repeat(np.arange(len(vectors)), sizes), np.array([t for v in vectors for t in v], np.int64),
+                    np.array([w for v in vectors for w in v.values()], np.float64), n_terms)
+
+    @classmethod
+    def of_entries(cls, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> BlockMaxIndex:
+        """An index of the vectors whose entries are given as vector number, term and weight."""
+        index = cls.__new__(cls)
+        index._build(rows, terms, weights, n_terms)
+        return index
+
+    def _build(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> None:
+        order = np.lexsort((rows, terms))
+        self.rows, self.weights, terms = rows[order].astype(np.int32), weights[order], terms[order]
+        self.n_blocks = int(rows.max()) // BLOCK + 1 if len(rows) else 0
+        # A group is a term's entries in one block.
+        keys = terms * max(self.n_blocks, 1) + self.rows // BLOCK
+        self.starts = np.flatnonzero(np.diff(keys, prepend=-1)).astype(np.int32)
+        self.ends = np.append(self.starts[1:], len(keys)).astype(np.int32)
+        self.blocks = self.rows[self.starts] // BLOCK
+        self.highest = np.maximum.reduceat(self.weights, self.starts) if len(keys) else self.weights
+        self.groups = np.searchsorted(terms[self.starts], np.arange(n_terms + 1))
 
     def nearest(self, vector: dict[int, float], k: int) -> list[tuple[float, int]]:
         """The ``k`` largest positive cosines with their vectors, ties to the lower number."""
-        bounds = sum((weight * self.highest[term] for term, weight in vector.items()), np.zeros(self.highest.shape[1]))
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in vector.items():
-                if found := self.postings.get((term, int(block))):
-                    scores[found[0]] += weight * found[1]
-            found = [(-round(float(scores[i]), 12), int(block) * BLOCK + int(i)) for i in np.flatnonzero(scores)]
-            best = sorted(best + found)[:k]
+        terms, weights = np.fromiter(vector, np.int64, len(vector)), np.fromiter(vector.values(), np.float64, len(vector))
+        first, last = self.groups[terms], self.groups[terms + 1]
+        groups, weights = ranges(first, last), np.repeat(weights, last - first)
+        bounds = np.bincount(self.blocks[groups], weights * self.highest[groups], self.n_blocks)
+        order, best, at, step = np.argsort(-bounds, kind="stable"), [], 0, 4
+        while at < len(order) and bounds[order[at]] > 0 and (len(best) < k or bounds[order[at]] >= -best[-1][0] - 1e-9):
+            now = np.zeros(self.n_blocks, bool)
+            now[order[at:at + step]] = True
+            wanted = now[self.blocks[groups]]
+            starts, ends = self.starts[groups[wanted]], self.ends[groups[wanted]]
+            entries = ranges(starts, ends)
+            scores = np.bincount(self.rows[entries], np.repeat(weights[wanted], ends - starts) * self.weights[entries]).round(12)
+            found = np.flatnonzero(scores)
+            if len(found) > k:
+                found = found[scores[found] >= np.partition(scores[found], -k)[-k]]
+            best = sorted(best + [(-float(scores[i]), int(i)) for i in found])[:k]
+            at, step = at + step, 2 * step
         return [(-score, i) for score, i in best]
 
 
 @dataclass
 class ToxicityModel:
-    terms: dict[str, int]
-    idf: list[float]
+    """``terms`` are numbered in order; ``weights`` has a weight for each. The constant coordinate comes after them."""
+    terms: pa.Array
+    weights: np.ndarray
     ids: list
     labels: list[int]
     shares: list[float]
-    vectors: list[dict[int, float]]
+    index: BlockMaxIndex | None
     base_rate: float
     neighbours: int = 15
-    _index: BlockMaxIndex | None = field(default=None, repr=False)
 
-    def __post_init__(self):
-        self._starts = {t[:4] for t in self.terms}
-
-    def vector(self, counts: tuple[tuple[int, int], ...]) -> dict[int, float]:
-        raw = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts} | {len(self.terms): CONSTANT}
-        norm = math.sqrt(sum(w * w for w in raw.values()))
-        return {t: w / norm for t, w in raw.items()}
-
-    def known(self, text: str) -> tuple[tuple[int, int], ...]:
-        """The text's terms of the vocabulary with their counts."""
-        return known_terms(text, self.terms, self._starts)
-
-    def score(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list]:
-        """Score from 0 to 1 and the ids of the nearest examples; without any, the rate of such labelled texts."""
-        if not counts:
+    @functools.cached_property
+    def _numbers(self) -> dict[str, int]:
+        return {t: i for i, t in enumerate(self.terms.to_pylist())}
+
+    def vector(self, text: str) -> dict[int, float]:
+        counts: dict[int, int] = {}
+        for term, n in terms_of(words_of(text)).items():
+            if (t := self._numbers.get(term)) is not None:
+                counts[t] = n
+        terms = np.fromiter(counts, np.int64, len(counts))
+        raw = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.weights[terms]
+        norm = math.sqrt(CONSTANT ** 2 + float(raw @ raw))
+        return dict(zip(terms.tolist(), (raw / norm).tolist())) | {len(self.weights): CONSTANT / norm}
+
+    def score(self, text: str) -> tuple[float, list]:
+        """Score from 0 to 1 and the ids of the nearest examples; without examples, the rate of toxic labels."""
+        if self.index is None:
             return self.base_rate, []
-        if self._index is None:
-            self._index = BlockMaxIndex(self.vectors, len(self.terms) + 1)
-        near = self._index.nearest(self.vector(counts), self.neighbours)
+        near = self.index.nearest(self.vector(text), self.neighbours)
         votes = [(self.shares[i] / (1.05 - cosine), self.labels[i], self.ids[i]) for cosine, i in near]
         total = sum(w for w, *_ in votes)
         prior = 0.05 * total / max(len(votes), 1) + 1e-9
         return (sum(w for w, label, _ in votes if label) + prior * self.base_rate) / (total + prior), [v[2] for v in votes]
 
 
+def evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """How much terms tell about toxicity, from the numbers of toxic and clean examples that hold them.
+
+    The logarithm of the ratio of both frequencies, in either direction, shrunk
+    smoothly where chance explains the difference. No term is left out.
+    """
+    ratio = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
+    common = (toxic + clean) / (n_toxic + n_clean)
+    z2 = (toxic / n_toxic - clean / n_clean) ** 2 / (common * (1 - common + 1e-9) * (1 / n_toxic + 1 / n_clean))
+    return np.abs(ratio) ** POWER * z2 / (z2 + DOUBT)
+
+
+def model_of(examples: pa.Table, totals: dict[int, int], frequencies, n_docs: int) -> ToxicityModel:
+    """The model of examples (``id``, ``label``, ``terms``); ``frequencies`` counts the documents that hold each term."""
+    examples = examples.sort_by("id")
+    labels, lists = examples["label"].to_numpy(), examples["terms"].combine_chunks()
+    rate = totals.get(1, 0) / max(sum(totals.values()), 1)
+    sizes = {c: int((labels == c).sum()) for c in (0, 1)}
+    if not all(sizes.values()):
+        return ToxicityModel(pa.array([], pa.string()), np.zeros(0), [], [], [], None, rate)
+    flat = lists.flatten()
+    coded = flat.field("term").dictionary_encode()
+    terms, numbers = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+    rows = np.repeat(np.arange(len(labels)), np.diff(lists.offsets.to_numpy()))
+    count = lambda c: np.bincount(numbers[labels[rows] == c], minlength=len(terms))
+    weights = (1 + np.log((1 + n_docs) / (1 + frequencies(terms)))) * evidence(count(1), count(0), sizes[1], sizes[0])
+    raw = (1 + np.log(flat.field("n").to_numpy())) * weights[numbers]
+    norms = np.sqrt(CONSTANT ** 2 + np.bincount(rows, raw ** 2, len(labels)))
+    # Examples with the same strongest term share blocks, so that few blocks have high bounds.
+    strongest = np.full(len(labels), len(terms))
+    rising = np.argsort(raw, kind="stable")
+    strongest[rows[rising]] = numbers[rising]
+    order = np.argsort(strongest, kind="stable")
+    place = np.argsort(order)
+    examples, labels, norms, rows = examples.take(order), labels[order], norms[order], place[rows]
+    index = BlockMaxIndex.of_entries(
+        np.append(rows, np.arange(len(labels))), np.append(numbers, np.full(len(labels), len(terms))),
+        np.append(raw / norms[rows], CONSTANT / norms), len(terms) + 1)
+    return ToxicityModel(terms, weights, examples["id"].to_pylist(), labels.tolist(),
+                         [totals[c] / sizes[c] for c in labels.tolist()], index, rate)
+
+
 def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-        label: str = "toxic", max_examples: int = 10_000, max_terms: int = 512) -> ToxicityModel:
+        label: str = "toxic", max_examples: int = 10_000) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks with 1 (toxic) or 0; others are ignored.
 
     At most ``max_examples`` examples are used, half of them of each class if
     there are enough, picked by a hash of their id; each stands for its share
-    of its class. The vocabulary has at most ``max_terms`` terms. Document
-    frequencies are counted over all ``docs``. Without examples of both
+    of its class. All their terms count. Document frequencies are counted over
+    all ``docs``. Without examples of both
     classes all texts get the share of toxic labels (0 without any).
     """
     marked = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).where(
@@ -151,45 +216,25 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, doc_id: str = "
     # At most max_examples ids are broadcast.
     examples = stored(spark, texts.join(F.broadcast(stored(spark, picked, "example-ids")), "id")
                       .select("id", "label", counted("text").alias("terms")), "examples")
-    sizes = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
-    rate = totals.get(1, 0) / max(sum(totals.values()), 1)
-    if len(sizes) < 2:
-        return ToxicityModel({}, [], [], [], [], [], rate)
-    shares = {c: totals[c] / n for c, n in sizes.items()}
-    weigh = lambda c: F.sum(F.when(F.col("label") == c, 1).otherwise(0)) / sizes[c]
-    by_term = (examples.select("label", F.explode("terms.term").alias("term")).groupBy("term")
-               .agg(weigh(1).alias("toxic"), weigh(0).alias("clean")))
-    # How far a term's frequency in toxic texts lies above that in clean ones, in standard errors.
-    common = (F.col("toxic") * sizes[1] + F.col("clean") * sizes[0]) / (sizes[0] + sizes[1])
-    error = F.sqrt(common * (1 - common + 1e-9) * (1 / sizes[0] + 1 / sizes[1]))
-    chosen = (by_term.withColumn("z", (F.col("toxic") - F.col("clean")) / error)
-              .where((F.col("z") >= 5) & (F.col("toxic") >= 0.01) & (F.col("toxic") >= 5 * F.col("clean")))
-              .orderBy(F.desc("z"), "term").limit(max_terms).collect())
-    terms = {r["term"]: i for i, r in enumerate(sorted(chosen, key=lambda r: r["term"]))}
-    starts = {t[:4] for t in terms}
-
-    @F.arrow_udf("array<int>")
-    def present(texts: pa.Array) -> pa.Array:
-        return pa.array([[t for t, _ in known_terms(x.as_py(), terms, starts)] for x in texts], pa.list_(pa.int32()))
-
-    held = dict.fromkeys(range(len(terms)), 0)
-    if terms:
-        held |= dict(map(tuple, texts.select(F.explode(present("text")).alias("t")).groupBy("t").count().collect()))
-    n_docs = docs.count()
-    model = ToxicityModel(terms, [1 + math.log((1 + n_docs) / (1 + held[i])) for i in range(len(terms))],
-                          [], [], [], [], rate)
-    silent = {0: 0, 1: 0}
-    wanted = F.filter("terms", lambda t: t["term"].isin(*terms)) if terms else F.array()
-    for r in sorted(examples.select("id", "label", wanted.alias("terms")).collect(), key=lambda r: (str(r["terms"]), r["id"])):
-        if r["terms"]:
-            model.vectors.append(model.vector(tuple(sorted((terms[t["term"]], t["n"]) for t in r["terms"]))))
-            model.ids.append(r["id"])
-            model.labels.append(r["label"])
-            model.shares.append(shares[r["label"]])
-        else:
-            silent[r["label"]] += shares[r["label"]]
-    model.base_rate = silent[1] / (silent[0] + silent[1]) if any(silent.values()) else rate
-    return model
+
+    def frequencies(terms: pa.Array) -> np.ndarray:
+        shared = spark.sparkContext.broadcast(terms)
+
+        def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbers = {t: i for i, t in enumerate(shared.value.to_pylist())}
+            held = np.zeros(len(numbers), np.int64)
+            for batch in batches:
+                for x in batch["text"]:
+                    held[[numbers[t] for t in terms_of(dict.fromkeys(words_of(x.as_py()), 1)) if t in numbers]] += 1
+            found = np.flatnonzero(held)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(held[found])], ["t", "n"])
+
+        counts = texts.select("text").mapInArrow(of_part, "t bigint, n bigint").groupBy("t").agg(F.sum("n").alias("n")).toArrow()
+        out = np.zeros(len(terms), np.int64)
+        out[counts["t"].to_numpy()] = counts["n"].to_numpy()
+        return out
+
+    return model_of(examples.toArrow(), totals, frequencies, docs.count())
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
@@ -202,8 +247,7 @@ def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     @F.arrow_udf("score double, evidence array<bigint>")
     def of_batch(texts: pa.Array) -> pa.Array:
         model = shared.value
-        score = functools.lru_cache(1 << 14)(model.score)  # many texts have the same few terms
-        found = (score(model.known(t.as_py())) for t in texts)
+        found = (model.score(t.as_py()) for t in texts)
         return pa.array([{"score": s, "evidence": e} for s, e in found],
                         pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.int64()))]))
 
