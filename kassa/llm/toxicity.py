@@ -75,36 +75,36 @@ class BlockMaxIndex:
         return index
 
     def _build(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> None:
-        order = np.lexsort((rows, terms))
+        order = np.argsort(terms * (int(rows.max(initial=0)) + 1) + rows, kind="stable")
         self.rows, self.weights, terms = rows[order].astype(np.int32), weights[order], terms[order]
         self.n_blocks = int(rows.max()) // BLOCK + 1 if len(rows) else 0
-        # A group is a term's entries in one block.
-        keys = terms * max(self.n_blocks, 1) + self.rows // BLOCK
-        self.starts = np.flatnonzero(np.diff(keys, prepend=-1)).astype(np.int32)
-        self.ends = np.append(self.starts[1:], len(keys)).astype(np.int32)
-        self.blocks = self.rows[self.starts] // BLOCK
-        self.highest = np.maximum.reduceat(self.weights, self.starts) if len(keys) else self.weights
-        self.groups = np.searchsorted(terms[self.starts], np.arange(n_terms + 1))
+        # A group is a term's entries in one block; it ends where the next one starts.
+        starts = np.flatnonzero(np.diff(terms * max(self.n_blocks, 1) + self.rows // BLOCK, prepend=-1))
+        self.blocks = self.rows[starts] // BLOCK
+        self.highest = np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
+        self.groups = np.searchsorted(terms[starts], np.arange(n_terms + 1))
+        self.starts = np.append(starts, len(terms)).astype(np.int32)
 
     def nearest(self, vector: dict[int, float], k: int) -> list[tuple[float, int]]:
         """The ``k`` largest positive cosines with their vectors, ties to the lower number."""
         terms, weights = np.fromiter(vector, np.int64, len(vector)), np.fromiter(vector.values(), np.float64, len(vector))
         first, last = self.groups[terms], self.groups[terms + 1]
         groups, weights = ranges(first, last), np.repeat(weights, last - first)
-        bounds = np.bincount(self.blocks[groups], weights * self.highest[groups], self.n_blocks)
-        order, best, at, step = np.argsort(-bounds, kind="stable"), [], 0, 4
+        blocks = self.blocks[groups]
+        bounds = np.bincount(blocks, weights * self.highest[groups], self.n_blocks)
+        order, best, at, step = np.argsort(-bounds, kind="stable"), [], 0, 8
         while at < len(order) and bounds[order[at]] > 0 and (len(best) < k or bounds[order[at]] >= -best[-1][0] - 1e-9):
             now = np.zeros(self.n_blocks, bool)
             now[order[at:at + step]] = True
-            wanted = now[self.blocks[groups]]
-            starts, ends = self.starts[groups[wanted]], self.ends[groups[wanted]]
+            wanted = now[blocks]
+            starts, ends = self.starts[groups[wanted]], self.starts[groups[wanted] + 1]
             entries = ranges(starts, ends)
             scores = np.bincount(self.rows[entries], np.repeat(weights[wanted], ends - starts) * self.weights[entries]).round(12)
             found = np.flatnonzero(scores)
             if len(found) > k:
                 found = found[scores[found] >= np.partition(scores[found], -k)[-k]]
             best = sorted(best + [(-float(scores[i]), int(i)) for i in found])[:k]
-            at, step = at + step, 2 * step
+            at, step = at + step, 4 * step
         return [(-score, i) for score, i in best]
 
 
@@ -159,31 +159,34 @@ def evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -
 
 def model_of(examples: pa.Table, totals: dict[int, int], frequencies, n_docs: int) -> ToxicityModel:
     """The model of examples (``id``, ``label``, ``terms``); ``frequencies`` counts the documents that hold each term."""
-    examples = examples.sort_by("id")
-    labels, lists = examples["label"].to_numpy(), examples["terms"].combine_chunks()
+    # There are millions of terms in all, so what is done with is let go and numbers are kept short.
+    ids, labels, lists = examples["id"].to_pylist(), examples["label"].to_numpy(), examples["terms"].combine_chunks()
+    del examples
     rate = totals.get(1, 0) / max(sum(totals.values()), 1)
     sizes = {c: int((labels == c).sum()) for c in (0, 1)}
     if not all(sizes.values()):
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), [], [], [], None, rate)
     flat = lists.flatten()
     coded = flat.field("term").dictionary_encode()
-    terms, numbers = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    rows = np.repeat(np.arange(len(labels)), np.diff(lists.offsets.to_numpy()))
+    terms, numbers, repeats = coded.dictionary, coded.indices.to_numpy(), (1 + np.log(flat.field("n").to_numpy())).astype(np.float32)
+    rows = np.repeat(np.arange(len(labels), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
+    del lists, flat, coded
     count = lambda c: np.bincount(numbers[labels[rows] == c], minlength=len(terms))
     weights = (1 + np.log((1 + n_docs) / (1 + frequencies(terms)))) * evidence(count(1), count(0), sizes[1], sizes[0])
-    raw = (1 + np.log(flat.field("n").to_numpy())) * weights[numbers]
+    raw = repeats * weights.astype(np.float32)[numbers]
     norms = np.sqrt(CONSTANT ** 2 + np.bincount(rows, raw ** 2, len(labels)))
     # Examples with the same strongest term share blocks, so that few blocks have high bounds.
     strongest = np.full(len(labels), len(terms))
     rising = np.argsort(raw, kind="stable")
     strongest[rows[rising]] = numbers[rising]
-    order = np.argsort(strongest, kind="stable")
+    del rising
+    order = np.lexsort((ids, strongest))
     place = np.argsort(order)
-    examples, labels, norms, rows = examples.take(order), labels[order], norms[order], place[rows]
+    ids, labels, norms, rows = [ids[i] for i in order], labels[order], norms[order], place.astype(np.int32)[rows]
     index = BlockMaxIndex.of_entries(
         np.append(rows, np.arange(len(labels))), np.append(numbers, np.full(len(labels), len(terms))),
-        np.append(raw / norms[rows], CONSTANT / norms), len(terms) + 1)
-    return ToxicityModel(terms, weights, examples["id"].to_pylist(), labels.tolist(),
+        np.append(raw / norms.astype(np.float32)[rows], (CONSTANT / norms).astype(np.float32)), len(terms) + 1)
+    return ToxicityModel(terms, weights, ids, labels.tolist(),
                          [totals[c] / sizes[c] for c in labels.tolist()], index, rate)
 
 
