@@ -183,6 +183,8 @@ class WarcReader(DataSourceReader):
             length = header_fields(http).get("content-length", "")
             row["payload_bytes"] = int(length) if length.isdigit() else len(payload)
             row["payload"] = payload if row["record_type"] == "response" else None
+        elif self.payload and row["record_type"] != "revisit":
+            row["payload"], row["payload_bytes"] = block, len(block)
         return row
 
 

@@ -96,6 +96,16 @@ def test_archives_round_trip_with_revisits_and_filters(spark):
     assert warc.read_archives(spark, path).where(F.col("uri").isin("http://a/1", "u") & (F.col("payload_bytes") > 5)).count() == 2
 
 
+def test_blocks_without_an_http_header_are_payloads(spark, scratch):
+    text = "é extracted text".encode()
+    with open(f"{scratch}/texts.warc", "wb") as file:
+        for kind in ("conversion", "resource", "metadata"):
+            file.write(f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{kind}>\r\nContent-Length: {len(text)}\r\n\r\n".encode()
+                       + text + b"\r\n\r\n")
+    found = warc.read_archives(spark, scratch).collect()
+    assert len(found) == 3 and all(bytes(r.payload) == text and r.payload_bytes == len(text) for r in found)
+
+
 class Counted:
     """A file that counts the bytes read from it."""
     def __init__(self, data):
