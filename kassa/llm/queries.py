@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import bpe, exact, licenses, lines, packing, secrets, simhash, toxicity, vectors, warc
+from kassa.llm import (alignment, bpe, exact, licenses, lines, packing, phrases, secrets, simhash, token_counts, toxicity, vectors,
+                       warc)
 from kassa.session import work_dir
 from kassa.sources.tables import read_table
 
@@ -116,3 +117,29 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     rows = read_table(spark, root, "embeddings")
     found = vectors.nearest_neighbours(spark, rows, rows.where(F.col("vec_id") % 100 == 0))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def aligned_tokens(spark: SparkSession, root: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are in all of them."""
+    found = alignment.align(spark, read_table(spark, root, "documents"), first or tokenizer_file("byte_bpe_50k.json"),
+                            second or tokenizer_file("piece_bpe_32k.model"))
+    return found.withColumnRenamed("id", "doc_id").drop("links")
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return phrases.collocations(spark, read_table(spark, root, "documents"))
+
+
+def document_token_counts(spark: SparkSession, root: str, path: str | None = None, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than ``limit``."""
+    text = F.coalesce("text", F.lit(""))
+    counted = read_table(spark, root, "documents").select(
+        "doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"),
+        token_counts.token_count(spark, F.col("text"), path or tokenizer_file("byte_bpe_50k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
