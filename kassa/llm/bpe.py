@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +31,10 @@ from pyspark.sql import types as T
 
 #: Contractions, then runs of letters, of digits and of other characters, each with one space before it, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Any two chunks agree on the boundary after a letter that no letter follows.
-SURE = r"\p{L}(?=\P{L})"
+#: Pre-tokens end wherever a run of letters or digits ends, and before white space; any two chunks agree on that.
+SURE = regex.compile(r"\p{L}(?=\P{L})|\p{N}(?=\P{N})|\S(?=\s)")
+#: White space of this length is encoded apart, since the library's pattern engine gives up on very long runs.
+LONG_SPACE = regex.compile(r"\s{100000,}")
 #: Characters that must follow a chunk's last cut, so that the chunk's own end can't affect it.
 MARGIN = 8
 
@@ -43,30 +47,59 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
                              special_tokens={})
 
 
+@functools.cache
+def unsure_characters() -> re.Pattern:
+    """Characters on which libraries may disagree whether they are letters, as their Unicode tables differ in age.
+
+    These are the ones unknown to this Python and all beyond U+FFFF, where most new ones are added.
+    """
+    unknown = "".join(c for c in map(chr, range(128, 0x10000)) if unicodedata.category(c) == "Cn")
+    return re.compile(f"[{re.escape(unknown)}\U00010000-\U0010FFFF]")
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The text's ids without special tokens, for white space of any length too.
+
+    The pattern makes one pre-token of a run of white space, without its last character if something follows.
+    """
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= 100_000 else ():
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[done:run.start()]) + encoding._encode_single_piece(text[run.start():end])
+        done = end
+    return ids + encoding.encode_ordinary(text[done:])
+
+
+def is_sure(text: str, end: int) -> bool:
+    """Whether a pre-token ends at ``end`` whatever comes before or after, for every library."""
+    return bool(SURE.match(text, end - 1)) and not unsure_characters().search(text, end - 1, end + 1)
+
+
 def chunks_of(text: str, chunk: int, overlap: int) -> Iterator[tuple[int, int, int, int]]:
     """Start and end of overlapping chunks, with the end of the overlap before and the start of the one after.
 
     An overlap is moved on until it holds a sure boundary; a text without any stays in one chunk.
     """
-    sure, start, head_end = regex.compile(SURE), 0, 0
+    start, head_end = 0, 0
     while True:
-        agreed = sure.search(text, start + chunk + overlap)
-        if agreed is None or agreed.end() + MARGIN >= len(text):
+        found = (m.end() for m in SURE.finditer(text, start + chunk + overlap))
+        agreed = next((end for end in found if is_sure(text, end)), len(text))
+        if agreed + MARGIN >= len(text):
             yield start, len(text), head_end, len(text)
             return
-        end, following = agreed.end() + MARGIN, agreed.end() - overlap
+        end, following = agreed + MARGIN, agreed - overlap
         yield start, end, head_end, following
         start, head_end = following, end
 
 
 def boundaries(part: str, head_end: int, tail_start: int) -> tuple[list[int], list[int]]:
-    """Places within a chunk's two overlaps where it ends a pre-token of letters and no letter follows."""
+    """Places within a chunk's two overlaps where it ends a pre-token for sure."""
     head, tail = [], []
     for m in regex.finditer(SPLIT, part):
         end = m.end()
         if end > len(part) - MARGIN:
             break
-        if (end < head_end or end > tail_start) and m[0][-1].isalpha() and not part[end].isalpha():
+        if (end < head_end or end > tail_start) and is_sure(part, end):
             (head if end < head_end else tail).append(end)
     return head, tail
 
@@ -84,8 +117,8 @@ class BytePairs:
 
         @F.arrow_udf(T.BinaryType())
         def of_batch(texts: pa.Array) -> pa.Array:
-            encode = encoding(ranks.value).encode_ordinary
-            return pa.array([np.array(encode(t.as_py()), "<u4").tobytes() for t in texts], pa.binary())
+            by_rank = encoding(ranks.value)
+            return pa.array([np.array(token_ids(by_rank, t.as_py()), "<u4").tobytes() for t in texts], pa.binary())
 
         return of_batch(text)
 

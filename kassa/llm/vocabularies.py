@@ -1,23 +1,21 @@
 """Texts cut into the pieces that tokenizers treat separately, and results remembered per piece.
 
 A byte-level BPE tokenizer never merges across its pre-tokens, and a
-sentencepiece BPE model none across the start of a run of spaces. So a text's
-tokens are those of its pieces in order, and a piece that occurs again needs
-no second look.
+sentencepiece BPE model none across the start of a word. So a text's tokens
+are those of its pieces in order, and a piece that occurs again needs no
+second look.
 """
 
 from __future__ import annotations
 
 import functools
 import json
-import re
-import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
 import regex
 from tokenizers import Tokenizer
 
-from kassa.llm.bpe import SPLIT
+from kassa.llm.bpe import SPLIT, unsure_characters
 
 #: Before such a space both kinds of tokenizer start a new piece, whatever else the text holds.
 BREAK = regex.compile(r"(?<=[!-~]) (?=[!-~])")
@@ -53,16 +51,6 @@ class Remembered:
         return map(self.known.__getitem__, pieces)
 
 
-@functools.cache
-def unsure_characters() -> re.Pattern:
-    """Characters on which libraries may disagree whether they are letters, as their Unicode tables differ in age.
-
-    These are the ones unknown to this Python and all beyond U+FFFF, where most new ones are added.
-    """
-    unknown = "".join(c for c in map(chr, range(128, 0x10000)) if unicodedata.category(c) == "Cn")
-    return re.compile(f"[{re.escape(unknown)}\U00010000-\U0010FFFF]")
-
-
 class ByteLevelFile:
     """A tokenizer file (JSON) of the byte-level BPE kind, without normalisation or added spaces."""
 
