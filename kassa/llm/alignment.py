@@ -16,91 +16,65 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import re
-import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.llm.bpe import SPLIT, token_ids, unsure_characters
 from kassa.llm.common import stored
-from kassa.llm.vocabularies import ByteLevelFile, Remembered, text_parts
+from kassa.llm.token_counts import Merges
+from kassa.llm.vocabularies import ByteLevelFile, text_parts
 
-#: Texts are aligned in parts and groups of about so many characters, which bounds a task's memory.
-GROUP = 1 << 20
+#: Characters that are encoded at once, and tokens that are aligned at once; they bound a task's memory.
+PART, GROUP = 1 << 20, 1 << 17
 
 
-class Tokens:
-    """One tokenizer: its tokens' bytes, and the ids of texts that start with a space."""
-
-    def __init__(self, table: list[bytes]):
-        self.table, self.lengths = table, np.array([len(t) for t in table], np.int64)
-        self.known = Remembered(self._checked)
-
-    def pieces(self, text: str) -> list[str]:
-        raise NotImplementedError
-
-    def encode(self, pieces: list[str]) -> Iterable[list[int]]:
-        raise NotImplementedError
-
-    def _checked(self, pieces: list[str]) -> Iterator[bytes | None]:
-        for piece, ids in zip(pieces, self.encode(pieces)):
-            same = b"".join(map(self.table.__getitem__, ids)) == piece.encode()
-            yield struct.pack(f"<{len(ids)}I", *ids) if same else None
-
-    def ids(self, text: str) -> bytes | None:
-        """Token ids (32 bits each), or None where the tokens' bytes differ from the text's.
-
-        Tokenizers may normalise characters, but they don't move bytes from one piece to another.
-        """
-        found = list(self.known(self.pieces(text)))
-        return None if None in found else b"".join(found)
-
-
-class ByteLevelTokens(Tokens):
+class ByteLevelTokens:
     """A byte-level BPE tokenizer file (JSON); special tokens' strings are ordinary text."""
 
     def __init__(self, content: bytes):
         self.file = ByteLevelFile(content)
         self.file.library.encode_special_tokens = True
-        vocab, letters = self.file.spec["model"]["vocab"], self.file.byte_letters
-        table = [b""] * self.file.library.get_vocab_size()
-        for token, i in vocab.items():
-            table[i] = bytes(letters[c] for c in token)
-        super().__init__(table)
+        self.ranks = {bytes(map(self.file.byte_letters.__getitem__, token)): i for token, i in self.file.spec["model"]["vocab"].items()}
+        self.by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
+        self.table = [b""] * (max(self.ranks.values()) + 1)
+        for token, i in self.ranks.items():
+            self.table[i] = token
+
+    def merges_by_rank(self) -> bool:
+        """Whether merging any two neighbours with the lowest joint id gives the same tokens as the file's merge rules.
 
-    def pieces(self, text: str) -> list[str]:
-        return self.file.pre_tokens(text)
+        It does if rules and ids have the same order and every token is what the rules make of its own bytes.
+        """
+        merges = Merges(self.file)
+        return bool((np.diff(merges.made) > 0).all() and (merges.count_bytes(list(self.ranks)) == 1).all())
 
-    def encode(self, pieces: list[str]) -> Iterable[list[int]]:
-        return [e.ids for e in self.file.library.encode_batch_fast(pieces, add_special_tokens=False)]
+    def ids(self, text: str) -> list[int]:
+        """Token ids, by rank (several times as fast as by rules) wherever both libraries see the same letters."""
+        if text.isascii() or not unsure_characters().search(text):
+            return token_ids(self.by_rank, text)
+        return self.file.library.encode(text, add_special_tokens=False).ids
 
 
-class SentencePieces(Tokens):
+class SentencePieces:
     """A sentencepiece model with byte fallback that puts a space before each text."""
 
-    #: A run of spaces and what follows it. No token of the model has a space after another character.
-    #: A single space at the very end goes with the word before, as the library puts no space before nothing.
-    PIECES = re.compile(r" +[^ ]+(?: \Z)?| +")
-
     def __init__(self, content: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=content)
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("the model has tokens that reach from one word into the next")
-        super().__init__([self._bytes(i, name) for i, name in enumerate(names)])
+        self.table = [bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode()
+                      for i, name in enumerate(names)]
 
-    def _bytes(self, i: int, name: str) -> bytes:
-        return bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode()
-
-    def pieces(self, text: str) -> list[str]:
-        return self.PIECES.findall(text)
-
-    def encode(self, pieces: list[str]) -> Iterable[list[int]]:
-        return self.model.encode([p[1:] for p in pieces], num_threads=1)
+    def ids(self, text: str) -> list[int]:
+        """Token ids of a text that starts with a space."""
+        return self.model.encode(text[1:], num_threads=1)
 
 
 def group_ends(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -121,22 +95,23 @@ def group_ends(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 class Aligner:
     """Aligns texts with two tokenizers."""
 
-    def __init__(self, first: Tokens, second: Tokens):
+    def __init__(self, first: ByteLevelTokens, second: SentencePieces):
         self.first, self.second = first, second
+        self.lengths = [np.array([len(t) for t in tokens.table], np.int64) for tokens in (first, second)]
         names = lambda tokens, mark: np.array([f"{i}{mark}" for i in range(len(tokens.table))], object)
         self.inner = names(first, ","), names(second, ",")
         self.closing = names(first, "|"), names(second, ";")
 
-    def align(self, parts: list[tuple[bytes, bytes]]) -> Iterator[tuple[int, int, np.ndarray, str]]:
+    def align(self, parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int, np.ndarray, str]]:
         """For each pair of token ids: the numbers of tokens, the links, and the groups as text, each closed by a semicolon."""
-        a, b = (np.frombuffer(b"".join(ids), "<u4").astype(np.int64) for ids in zip(*parts))
-        target = group_ends(np.cumsum(self.first.lengths[a]), np.cumsum(self.second.lengths[b]))
+        a, b = map(np.concatenate, zip(*parts))
+        target = group_ends(np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b]))
         closes = np.zeros(len(a), bool)
         closes[target] = True
         group = (np.cumsum(closes) - 1)[target]
         in_a, in_b = group[:len(a)], group[len(a):]
         upto_a, upto_b = (np.cumsum(np.bincount(g, minlength=int(closes.sum()))) for g in (in_a, in_b))
-        links = a[upto_a - 1] * len(self.second.table) + b[upto_b - 1]
+        links = a[upto_a - 1].astype(np.int64) * len(self.second.table) + b[upto_b - 1]
         # In the text a group's first tokens stand before its second ones.
         names = np.empty(len(a) + len(b), object)
         closes_b = np.zeros(len(b), bool)
@@ -145,7 +120,7 @@ class Aligner:
         names[np.arange(len(b)) + upto_a[in_b]] = np.where(closes_b, self.closing[1][b], self.inner[1][b])
         at_a = at_b = at_group = 0
         for ids_a, ids_b in parts:
-            n_a, n_b = len(ids_a) // 4, len(ids_b) // 4
+            n_a, n_b = len(ids_a), len(ids_b)
             end = int(in_a[at_a + n_a - 1]) + 1
             text = "".join(names[at_a + at_b:at_a + at_b + n_a + n_b])
             yield n_a, n_b, links[at_group:end], text
@@ -163,24 +138,30 @@ class Aligner:
                 # Groups are separated, not closed, so the semicolon waits for the next part.
                 digest.update((";" if row["n_groups"] else "").encode() + text[:-1].encode())
                 row["n_a"], row["n_b"], row["n_groups"] = row["n_a"] + n_a, row["n_b"] + n_b, row["n_groups"] + len(links)
-                row["links"] += links.astype("<u8").tobytes()
+                row["links"] += links.astype("<u4").tobytes()
                 row["groups_sha256"] = digest.hexdigest()
             waiting, size = [], 0
 
         for i, text in enumerate(texts):
-            parts = list(text_parts(" " + text, GROUP)) if text else []
-            ids = [(self.first.ids(part), self.second.ids(part)) for part in parts]
-            if any(None in pair for pair in ids):
+            ids = list(self.encoded(text)) if text else []
+            if None in ids:
                 continue
             digest = hashlib.sha256()
-            for part, pair in zip(parts, ids):
+            for pair in ids:
                 waiting.append((i, digest, pair))
-                size += len(part)
+                size += len(pair[0])
                 if size > GROUP:
                     add()
         add()
         return rows
 
+    def encoded(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
+        """Both tokenizers' ids of each part of a text; None where one of them changes characters."""
+        for part in text_parts(" " + text, PART):
+            both = [tokens.ids(part) for tokens in (self.first, self.second)]
+            same = all(b"".join(map(tokens.table.__getitem__, ids)) == part.encode() for tokens, ids in zip((self.first, self.second), both))
+            yield tuple(np.array(ids, np.int32) for ids in both) if same else None
+
 
 @functools.cache
 def aligner(first: bytes, second: bytes) -> Aligner:
@@ -192,7 +173,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
-            new, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u8").astype(np.int64), return_counts=True)
+            new, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4").astype(np.int64), return_counts=True)
             links, place = np.unique(np.concatenate([links, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(links)).astype(np.int64)
         yield pa.record_batch({"link": links, "n": counts})
@@ -205,7 +186,7 @@ def align(spark: SparkSession, docs: DataFrame, first: str, second: str, doc_id:
 
     Texts are encoded with a space before them and without special tokens. One row per document:
     ``id``; ``n_a`` and ``n_b``, the tokens of each; ``n_groups``; ``links`` between the last tokens of a group
-    (``n_links``; in ``links`` as 64-bit numbers, first id times the second vocabulary's size plus second id);
+    (``n_links``; in ``links`` as 32-bit numbers, first id times the second vocabulary's size plus second id);
     ``n_best``, links that are the commonest of all texts for their second id, ties included; ``count_sum``, how
     often the links occur in all texts, added up; and ``groups_sha256``, the digest of the groups' ids.
 
@@ -216,6 +197,9 @@ def align(spark: SparkSession, docs: DataFrame, first: str, second: str, doc_id:
     for path in (first, second):
         with open(path, "rb") as file:
             contents.append(file.read())
+    own = aligner(*contents)
+    if not own.first.merges_by_rank() or len(own.first.table) * len(own.second.table) > 1 << 32:
+        raise ValueError("the first file's ids don't follow its merge rules, or the vocabularies are too large")
     files = spark.sparkContext.broadcast(tuple(contents))
 
     @F.arrow_udf("n_a bigint, n_b bigint, n_groups bigint, links binary, groups_sha256 string")
@@ -226,7 +210,7 @@ def align(spark: SparkSession, docs: DataFrame, first: str, second: str, doc_id:
     aligned = stored(spark, docs.select(F.col(doc_id).alias("id"), of_batch(F.col(text)).alias("r")).select("id", "r.*"), "aligned")
     # A row per different link; the vocabularies bound their number.
     counts = link_counts(aligned).toPandas().sort_values("link")
-    links, n, size = counts["link"].to_numpy(np.int64), counts["n"].to_numpy(np.int64), len(aligner(*contents).second.table)
+    links, n, size = counts["link"].to_numpy(np.int64), counts["n"].to_numpy(np.int64), len(own.second.table)
     best = np.zeros(size, np.int64)
     np.maximum.at(best, links % size, n)
     table = spark.sparkContext.broadcast((links, n, n == best[links % size]))
@@ -234,7 +218,7 @@ def align(spark: SparkSession, docs: DataFrame, first: str, second: str, doc_id:
     @F.arrow_udf("n_best bigint, count_sum bigint")
     def looked_up(rows: pa.Array) -> pa.Array:
         links, n, is_best = table.value
-        places = [np.searchsorted(links, np.frombuffer(r, "<u8").astype(np.int64)) for r in rows.to_pylist()]
+        places = [np.searchsorted(links, np.frombuffer(r, "<u4").astype(np.int64)) for r in rows.to_pylist()]
         return pa.array([{"n_best": int(is_best[p].sum()), "count_sum": int(n[p].sum())} for p in places],
                         pa.struct([("n_best", pa.int64()), ("count_sum", pa.int64())]))
 

@@ -47,7 +47,9 @@ class Merges:
 
     def count(self, pieces: list[str]) -> np.ndarray:
         """Number of tokens of each pre-token."""
-        parts = [p.encode() for p in pieces]
+        return self.count_bytes([p.encode() for p in pieces])
+
+    def count_bytes(self, parts: list[bytes]) -> np.ndarray:
         left = np.array([len(p) for p in parts], np.int64)
         symbols, owner = self.byte_ids[np.frombuffer(b"".join(parts), np.uint8)], np.repeat(np.arange(len(parts)), left)
         rank = self.ranks(symbols, owner, np.arange(len(symbols)))
@@ -76,8 +78,8 @@ class Counter:
 
     def __init__(self, content: bytes):
         self.file = ByteLevelFile(content)
-        self.known = Remembered(lambda pieces: Merges.count(self.merges, pieces).tolist())
-        self.merges = Merges(self.file)
+        merges = Merges(self.file)
+        self.known = Remembered(lambda pieces: merges.count(pieces).tolist())
         added = self.file.spec["added_tokens"]
         if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
             raise ValueError("special tokens that depend on their surroundings are not supported")
