@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.dates import utc_date
-from kassa.operators.numbering import adaptive_chunk, number_within_groups
+from kassa.operators.numbering import number_along
 from kassa.schemas import BOX_FIELDS, ROLLBACK
 from kassa.session import materialized
 
@@ -36,8 +36,7 @@ def line_amount(line_sum: Column, price: Column) -> Column:
 
 def number_documents(headers: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     """``docNumber``: 0 for each box's earliest document, in (createdAt, id) order."""
-    chunk = adaptive_chunk(headers, ["cashBoxTaxNumber"], F.col("createdAt"), target_rows)
-    return number_within_groups(headers, ["cashBoxTaxNumber"], [F.col("createdAt"), F.col("id")], chunk, "docNumber")
+    return number_along(headers, ["cashBoxTaxNumber"], F.col("createdAt"), [F.col("id")], "docNumber", target_rows)
 
 
 def headed_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -48,9 +47,7 @@ def headed_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def number_items(headed: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     """``itemNumber``: each box's lines counted from 0 in (createdAt, id, lineNo) order, across receipts."""
-    chunk = adaptive_chunk(headed, ["cashBoxTaxNumber"], F.col("createdAt"), target_rows)
-    return number_within_groups(headed, ["cashBoxTaxNumber"], [F.col("createdAt"), F.col("id"), F.col("lineNo")],
-                                chunk, "itemNumber")
+    return number_along(headed, ["cashBoxTaxNumber"], F.col("createdAt"), [F.col("id"), F.col("lineNo")], "itemNumber", target_rows)
 
 
 def item_struct(itemNumber: Column) -> Column:

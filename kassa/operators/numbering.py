@@ -8,8 +8,7 @@ numbered within their chunk, and the chunk's offset is the count of the
 group's rows in earlier chunks, taken from a per-chunk count table. Only
 that count table is windowed per group, and it has one row per chunk.
 
-:func:`adaptive_chunk` sizes the slices from the data: the largest group
-gets about ``target_rows`` rows per chunk, however short the time span.
+:func:`number_along` finds the slices itself, from quantiles of each large group's own keys.
 """
 
 from __future__ import annotations
@@ -41,25 +40,41 @@ def number_within_groups(df: DataFrame, group: list[str], order: list[Column], c
             .drop("_chunk", "_before", "_local"))
 
 
-def adaptive_chunk(df: DataFrame, group: list[str], key: Column, target_rows: int = 1_000_000) -> Column:
-    """Chunks of a numeric or timestamp ``key`` sized so the largest group has about ``target_rows`` per chunk.
+def with_slices(df: DataFrame, group: list[str], key: Column, out: str, target_rows: int) -> DataFrame:
+    """Add ``out``: slices of ``key`` that rise with it and hold about ``target_rows`` rows of a group each.
 
-    One aggregate over the group and key columns finds the largest group and
-    the key's range; the chunk width is the range times ``target_rows``
-    divided by the largest group's size (at least one unit). Smaller groups
-    get the same width, so they have fewer, smaller chunks.
+    Groups of more rows are cut at approximate quantiles of their own keys, so
+    a few rows far from the others don't change the size of a slice. The
+    quantile summaries are merged from those of each task, with an error below
+    a quarter of a slice. Rows with equal keys stay together. ``key`` is a number or a timestamp.
     """
-    k = F.unix_micros(key) if isinstance(df.select(key).schema[0].dataType, T.TimestampType) else key
-    per_group = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.min(k).alias("lo"), F.max(k).alias("hi"))
-    row = per_group.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    if row is None or row["n"] is None:
-        return F.lit(0)
-    width = max(1, int((row["hi"] - row["lo"] + 1) * target_rows // max(row["n"], 1)))
-    # Doubles keep the arithmetic inside range for any 64-bit key; rounding
-    # never breaks the order of chunks along the key.
-    return F.floor((k.cast("double") - F.lit(float(row["lo"]))) / F.lit(float(width))).cast("bigint")
-
-
+    numeric = F.unix_micros(key) if isinstance(df.select(key).schema[0].dataType, T.TimestampType) else key
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    slices = -(-(sizes.agg(F.max("_rows")).first()[0] or 0) // target_rows)
+    if slices <= 1:
+        return df.withColumn(out, F.lit(0))
+    # Borders come in blocks, so that a row is compared with two short lists instead of all borders.
+    block = int(slices ** 0.5) + 1
+    quantiles = F.percentile_approx(numeric, [i / slices for i in range(1, slices)], max(10_000, 4 * slices))
+    borders = (df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"), quantiles.alias("_all")).where(F.col("_rows") > target_rows)
+               .select(*[F.col(g).alias(f"_group{i}") for i, g in enumerate(group)],
+                       F.transform(F.sequence(F.lit(0), F.lit((slices - 2) // block)),
+                                   lambda b: F.slice("_all", b * block + 1, F.lit(block))).alias("_borders"),
+                       F.ceil(F.col("_rows") / target_rows).alias("_wanted")))
+    same = [F.col(g).eqNullSafe(F.col(f"_group{i}")) for i, g in enumerate(group)]
+    before = F.size(F.filter("_borders", lambda b: b[0] < numeric))
+    inside = F.size(F.filter(F.get("_borders", before - 1), lambda b: b < numeric))
+    place = F.when(before > 0, (before - 1) * block + inside).otherwise(0)
+    # Smaller groups join neighbouring slices, so theirs are as large as the others'.
+    return (df.join(borders, same, "left").withColumn(out, F.coalesce(F.floor(place * F.col("_wanted") / slices), F.lit(0)))
+            .select(*df.columns, out))
+
+
+def number_along(df: DataFrame, group: list[str], key: Column, order: list[Column], out: str,
+                 target_rows: int = 1_000_000) -> DataFrame:
+    """Add ``out`` as :func:`number_within_groups` does, for rows ordered by ``key`` first and then by ``order``."""
+    sliced = with_slices(df, group, key, "_slice", target_rows)
+    return number_within_groups(sliced, group, [key, *order], F.col("_slice"), out).drop("_slice")
 
 
 def block_chunk(n: Column, size: int = 1 << 16) -> Column:
@@ -81,6 +96,7 @@ def missing_runs(df: DataFrame, group: str, number: str, block: int = 1 << 16) -
     inside = present.select(group, "_n", F.lead("_n").over(Window.partitionBy(group, "_block").orderBy("_n")).alias("_next"))
     edges = present.groupBy(group, "_block").agg(F.min("_n").alias("_first"), F.max("_n").alias("_n"))
     between = edges.select(group, "_n", F.lead("_first").over(Window.partitionBy(group).orderBy("_block")).alias("_next"))
-    return (inside.union(between).where(F.col("_next") > F.col("_n") + 1)
+    # Only numbers that lie more than 64 bits apart have no count.
+    return (inside.union(between).where(F.col("_next") - 1 > F.col("_n"))
             .select(group, (F.col("_n") + 1).alias("gap_start"), (F.col("_next") - 1).alias("gap_end"),
-                    (F.col("_next") - F.col("_n") - 1).alias("missing")))
+                    F.expr("try_subtract(_next - 1, _n)").alias("missing")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kassa.functions.codec import decode_receipt, encode_receipt
 from kassa.functions.dates import format_iso_date
 from kassa.operators import assembly as asm
-from kassa.operators.numbering import adaptive_chunk, number_within_groups
+from kassa.operators.numbering import number_along
 from kassa.operators.revenue import classify_staged
 from kassa.plans.pos import REFUND_RECEIPTS_SQL, ROLLBACK_RECEIPTS_SQL, SALE_RECEIPTS_SQL
 from kassa.schemas import BOX_FIELDS, RECEIPT_FIELDS, REFUND, ROLLBACK, SALE
@@ -54,8 +54,7 @@ def with_offsets(records: DataFrame, partitions: int) -> DataFrame:
     """
     h = F.xxhash64("value")
     parted = records.withColumn("partition", F.pmod(h, F.lit(partitions)).cast("int")).withColumn("_h", h)
-    chunk = adaptive_chunk(parted, ["partition"], F.col("_h"))
-    numbered = number_within_groups(parted, ["partition"], [F.col("_h"), F.col("value")], chunk, "offset")
+    numbered = number_along(parted, ["partition"], F.col("_h"), [F.col("value")], "offset")
     stamped = numbered if "timestamp" in records.columns else numbered.withColumn("timestamp", F.current_timestamp())
     return stamped.drop("_h").withColumn("timestampType", F.lit(0))
 
