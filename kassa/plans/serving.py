@@ -179,7 +179,7 @@ WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY arrival_date, rid ORDER BY doc, receipt_date, amount_major, vat_float) = 1
 """
 
-_BATCH_VIEWS_SQL = f"""
+BATCH_VIEWS_SQL = f"""
 SELECT stage_date, doc AS docType, receipt_date AS createDate, CAST(sum(amount_major) AS DECIMAL(28,2)) AS sum,
        CAST(sum(vat_float) AS DECIMAL(28,2)) AS vatSum
 FROM ({_BATCH_DAY_ROWS_SQL}) GROUP BY ALL
@@ -188,7 +188,7 @@ FROM ({_BATCH_DAY_ROWS_SQL}) GROUP BY ALL
 MERGED_REVENUE_SQL = f"""
 SELECT docType, createDate, CAST(sum(sum) AS DECIMAL(28,2)) AS sum, CAST(sum(vatSum) AS DECIMAL(28,2)) AS vatSum
 FROM (
-  SELECT docType, createDate, sum, vatSum FROM ({_BATCH_VIEWS_SQL}) WHERE stage_date < DATE '2021-06-24'
+  SELECT docType, createDate, sum, vatSum FROM ({BATCH_VIEWS_SQL}) WHERE stage_date < DATE '2021-06-24'
   UNION ALL
   SELECT docType, createDate, sum, vatSum FROM ({SPEED_JOB_SQL}) WHERE "window".start >= TIMESTAMP '2021-06-24 00:00:00'
 ) GROUP BY docType, createDate
@@ -196,7 +196,7 @@ FROM (
 
 SERVING_SQL_SQL = f"""
 SELECT 'batch' AS layer, stage_date, CAST(NULL AS TIMESTAMP) AS window_start, docType, createDate, sum, vatSum
-FROM ({_BATCH_VIEWS_SQL})
+FROM ({BATCH_VIEWS_SQL})
 UNION ALL
 SELECT 'speed' AS layer, CAST(NULL AS DATE) AS stage_date, "window".start AS window_start, docType, createDate, sum,
        vatSum
@@ -207,7 +207,7 @@ FROM ({MERGED_REVENUE_SQL})
 """
 
 BATCH_SPEED_RECONCILIATION_SQL = f"""
-WITH b AS (SELECT docType, createDate, sum(sum) AS bs, sum(vatSum) AS bv FROM ({_BATCH_VIEWS_SQL}) GROUP BY ALL),
+WITH b AS (SELECT docType, createDate, sum(sum) AS bs, sum(vatSum) AS bv FROM ({BATCH_VIEWS_SQL}) GROUP BY ALL),
 s AS (SELECT docType, createDate, sum(sum) AS ss, sum(vatSum) AS sv FROM ({KEPT_MESSAGES_SQL}) GROUP BY ALL),
 j AS (SELECT COALESCE(b.docType, s.docType) AS docType, COALESCE(b.createDate, s.createDate) AS createDate,
              CAST(COALESCE(bs, 0) AS DECIMAL(28,2)) AS batch_sum, CAST(COALESCE(ss, 0) AS DECIMAL(28,2)) AS speed_sum,

@@ -18,7 +18,7 @@ from kassa.session import work_dir
 from kassa.sources.tables import read_table
 from kassa.sources.topic import read_topic_files
 from kassa.plans.feed import DECODED_MESSAGES_SQL
-from kassa.streaming import activity, archive, live, replay
+from kassa.streaming import activity, archive, late, live, replay
 from kassa.streaming import speed as sp
 
 VIEW_COLUMNS = ["window", "docType", "createDate", "sum", "vatSum"]
@@ -120,10 +120,33 @@ def stream_late_data(spark: SparkSession, root: str, slices: int = 8) -> DataFra
     query progress reports the dropped rows.
     """
     topic = read_table(spark, root, "receipt_topic")
+    return _speed_in_parts(spark, offset_slices(topic, slices), "late")
+
+
+def offset_slices(topic: DataFrame, slices: int) -> list[DataFrame]:
+    """The topic in ``slices`` parts, each with the next offsets of every partition."""
     top = topic.groupBy("partition").agg(F.max("offset").alias("_top"))
-    sliced = topic.join(top, "partition").withColumn(
-        "_slice", F.floor(F.col("offset") * F.lit(slices) / (F.col("_top") + 1)).cast("int"))
-    return _speed_in_parts(spark, [sliced.where(F.col("_slice") == i) for i in range(slices)], "late")
+    sliced = topic.join(top, "partition").withColumn("_slice", F.floor(F.col("offset") * F.lit(slices) / (F.col("_top") + 1)).cast("int"))
+    return [sliced.where(F.col("_slice") == i) for i in range(slices)]
+
+
+def late_window_corrections(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
+    """Closed windows with late messages counted in, when the topic arrives in ``slices`` micro-batches in offset order.
+
+    The job is stopped and restarted between them.
+    """
+    out = work_dir(spark, "corrections")
+    for i, part in enumerate(offset_slices(read_table(spark, root, "receipt_topic"), slices)):
+        replay.write_slice(part, f"{out}/source/slice-{i:04d}")
+        replay.await_all([late.run_corrected(replay.file_stream(spark, f"{out}/source"), f"{out}/windows", f"{out}/checkpoint", "availableNow")])
+    return late.corrected_windows(spark, f"{out}/windows").select(*VIEW_COLUMNS, "late_sum")
+
+
+def open_window_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The revenue that the speed job has counted but not written after the whole topic, from its checkpoint."""
+    out = work_dir(spark, "open-windows")
+    replay.await_all(sp.run_speed(read_topic_files(spark, root), f"{out}/view", f"{out}/checkpoint", trigger="availableNow"))
+    return sp.open_windows(spark, f"{out}/checkpoint")
 
 
 def live_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -195,6 +218,8 @@ GROUP BY ws, docType, createDate
 
 STREAM_RESTART_SQL = SPEED_JOB_SQL
 
+OPEN_WINDOW_REVENUE_SQL = SPEED_JOB_SQL.replace("MINUTE <= (SELECT", "MINUTE > (SELECT")
+
 LIVE_DAILY_REVENUE_SQL = f"""
 WITH k AS (SELECT * FROM ({KEPT_MESSAGES_SQL}) WHERE rid IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY rid ORDER BY partition, "offset") = 1)

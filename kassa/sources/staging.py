@@ -9,13 +9,14 @@ same four columns and works with every function here.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.functions.dates import date_of_parts
-from kassa.sources.tables import file_status, has_match
+from kassa.sources.tables import file_status, has_match, matches
 
 STAGED_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
@@ -78,6 +79,12 @@ def read_staged_range(spark: SparkSession, root: str, first: dt.date, last: dt.d
     return for_days(df, first, last)
 
 
+def staged_days(spark: SparkSession, root: str) -> list[dt.date]:
+    """The days that have a folder in the archive, from the folders' names alone."""
+    found = (re.search(r"year=(\d+)/month=(\d+)/day=(\d+)$", path) for path in matches(spark, f"{root.rstrip('/')}/year=*/month=*/day=*"))
+    return sorted({dt.date(*map(int, m.groups())) for m in found if m})
+
+
 def read_receipts(spark: SparkSession, root: str, schema: T.StructType | None = None, glob: str | None = None,
                   infer: bool = False) -> DataFrame:
     """Scan staged JSON lines straight into a receipt schema with Spark's JSON reader.

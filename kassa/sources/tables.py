@@ -20,10 +20,16 @@ def file_status(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target)
 
 
+def matches(spark: SparkSession, glob: str) -> list[str]:
+    """Paths of the files and folders that match a glob."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(glob)
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(target)
+    return [status.getPath().toString() for status in found or ()]
+
+
 def has_match(spark: SparkSession, glob: str) -> bool:
     """Whether any file or folder matches a glob."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(glob)
-    return bool(target.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(target))
+    return bool(matches(spark, glob))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

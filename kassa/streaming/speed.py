@@ -13,7 +13,7 @@ duplicates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,10 +21,12 @@ from kassa.functions.dates import utc_date
 from kassa.functions.money import total_money
 from kassa.operators.revenue import classify_topic
 from kassa.operators.validation import reject_count_columns
+from kassa.sources.tables import has_match
 
 WINDOW = "2 minutes"
 DELAY = "2 minutes"
 TRIGGER = "2 minutes"
+WINDOW_KEYS = "window struct<start:timestamp,end:timestamp>, docType int, createDate date"
 
 
 def stamp_time(stream: DataFrame, time_col: str | None = None, out: str = "ts") -> DataFrame:
@@ -110,3 +112,18 @@ def run_speed(topic: DataFrame, out_root: str, checkpoint_root: str, rejects_roo
     if rejects_root:
         queries.append(write_quarantine(quarantine(topic), rejects_root, f"{checkpoint_root}/rejects", trigger))
     return queries
+
+
+def open_windows(spark: SparkSession, checkpoint_root: str) -> DataFrame:
+    """What the speed view has counted but not yet written, read from the state in its checkpoint.
+
+    The rows have the speed view's columns. Nothing is changed, so the job can
+    be restarted from the checkpoint. A job that has not finished a micro-batch has no open windows.
+    """
+    checkpoint = f"{checkpoint_root}/speed"
+    if not has_match(spark, f"{checkpoint}/commits/[0-9]*"):
+        return spark.createDataFrame([], f"{WINDOW_KEYS}, sum decimal(28,2), vatSum decimal(28,2)")
+    # A decimal sum's state is the sum so far and whether it is still without values.
+    buffers = "struct<sum:decimal(28,2),no_sum:boolean,vatSum:decimal(28,2),no_vatSum:boolean>"
+    state = spark.read.format("statestore").load(checkpoint).select("key.*", F.col("value").cast(buffers).alias("v"))
+    return state.select("window", "docType", "createDate", "v.sum", "v.vatSum")

@@ -6,7 +6,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["cash_boxes", "pos_headers", "pos_lines", "rollback_vat", "receipt_topic", "staged_receipts"]
+TABLES = ["cash_boxes", "pos_headers", "pos_lines", "rollback_vat", "receipt_topic", "staged_receipts",
+          "packed_sequences"]
 
 
 def _norm(v):

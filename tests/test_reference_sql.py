@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from kassa.plans import batch, feed, serving, staged, streams, warehouse
+from kassa.plans import batch, feed, incremental, nightly, packed, serving, staged, streams, warehouse
 from tests.oracle import duckdb_rows, spark_rows
 
 QUERIES = [
@@ -52,6 +52,10 @@ QUERIES = [
     (streams.live_daily_revenue, streams.LIVE_DAILY_REVENUE_SQL),
     (streams.stream_box_counts, streams.STREAM_BOX_COUNTS_SQL),
     (streams.stream_box_sessions, streams.STREAM_BOX_SESSIONS_SQL),
+    (streams.open_window_revenue, streams.OPEN_WINDOW_REVENUE_SQL),
+    (nightly.nightly_revenue_run, nightly.NIGHTLY_REVENUE_RUN_SQL),
+    (incremental.incremental_revenue_load, incremental.INCREMENTAL_REVENUE_LOAD_SQL),
+    (packed.packed_corpus_stats, packed.PACKED_CORPUS_STATS_SQL),
     (serving.merged_revenue, serving.MERGED_REVENUE_SQL),
     (serving.serving_sql, serving.SERVING_SQL_SQL),
     (serving.batch_speed_reconciliation, serving.BATCH_SPEED_RECONCILIATION_SQL),
