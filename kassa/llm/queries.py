@@ -59,7 +59,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def held_out(doc_id: Column) -> Column:
     """A fifth of the documents, whose labels are never learned from."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

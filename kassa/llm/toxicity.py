@@ -1,10 +1,8 @@
 """Toxicity scores from the labelled texts that are most alike.
 
-Terms are words and their first 4 and 5 letters, which join inflected and
-compound forms. Texts are TF-IDF vectors over all terms of the examples, with
-document frequencies from the whole corpus; a term weighs more the more its
-frequency differs between toxic and clean examples. A constant coordinate keeps texts
-with much evidence apart from those with little. A text's score is the vote of its
+Texts are TF-IDF vectors over all words of the examples, with document
+frequencies from the whole corpus; a word weighs more the more its frequency
+differs between toxic and clean examples. A text's score is the vote of its
 nearest labelled examples by cosine, weighted by nearness and by how many
 labelled texts an example stands for.
 
@@ -27,15 +25,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from kassa.llm.common import stored
 
 WORD = re.compile(r"[^\W_]+")
 BLOCK = 64
-#: Weight of the constant coordinate, about that of one telling term.
-CONSTANT = 100.0
-#: Lets words of one class outweigh beginnings that both classes share.
-POWER = 3
+#: Keeps texts without any known word from dividing by zero.
+TINY = 1e-12
 #: Squared standard errors by which a term's frequencies must differ for half of its weight.
 DOUBT = 25.0
 
@@ -44,15 +42,6 @@ def words_of(text: str) -> Counter:
     return Counter(WORD.findall(text.lower()))
 
 
-def terms_of(words: Counter) -> Counter:
-    """How often each word and each beginning of 4 and 5 letters occurs."""
-    found: Counter = Counter()
-    for word, n in words.items():
-        for term in {word, word[:4], word[:5]}:
-            found[term] += n
-    return found
-
-
 def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The numbers of all ranges, one range after the other."""
     sizes = ends - starts
@@ -110,7 +99,7 @@ class BlockMaxIndex:
 
 @dataclass
 class ToxicityModel:
-    """``terms`` are numbered in order; ``weights`` has a weight for each. The constant coordinate comes after them."""
+    """``terms`` are numbered in order; ``weights`` has a weight for each. ``id_type`` is the type of the examples' ids."""
     terms: pa.Array
     weights: np.ndarray
     ids: list
@@ -118,6 +107,7 @@ class ToxicityModel:
     shares: list[float]
     index: BlockMaxIndex | None
     base_rate: float
+    id_type: pa.DataType
     neighbours: int = 15
 
     @functools.cached_property
@@ -126,22 +116,26 @@ class ToxicityModel:
 
     def vector(self, text: str) -> dict[int, float]:
         counts: dict[int, int] = {}
-        for term, n in terms_of(words_of(text)).items():
+        for term, n in words_of(text).items():
             if (t := self._numbers.get(term)) is not None:
                 counts[t] = n
         terms = np.fromiter(counts, np.int64, len(counts))
         raw = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.weights[terms]
-        norm = math.sqrt(CONSTANT ** 2 + float(raw @ raw))
-        return dict(zip(terms.tolist(), (raw / norm).tolist())) | {len(self.weights): CONSTANT / norm}
+        return dict(zip(terms.tolist(), (raw / max(math.sqrt(float(raw @ raw)), TINY)).tolist()))
 
     def score(self, text: str) -> tuple[float, list]:
-        """Score from 0 to 1 and the ids of the nearest examples; without examples, the rate of toxic labels."""
+        """Score from 0 to 1 and the ids of the nearest examples.
+
+        Without examples of both classes it is the rate of toxic labels; texts that share no word with any example get 0.
+        """
         if self.index is None:
             return self.base_rate, []
         near = self.index.nearest(self.vector(text), self.neighbours)
         votes = [(self.shares[i] / (1.05 - cosine), self.labels[i], self.ids[i]) for cosine, i in near]
+        if not votes:
+            return 0.0, []
         total = sum(w for w, *_ in votes)
-        prior = 0.05 * total / max(len(votes), 1) + 1e-9
+        prior = 0.05 * total / len(votes)
         return (sum(w for w, label, _ in votes if label) + prior * self.base_rate) / (total + prior), [v[2] for v in votes]
 
 
@@ -154,18 +148,18 @@ def evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -
     ratio = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
     common = (toxic + clean) / (n_toxic + n_clean)
     z2 = (toxic / n_toxic - clean / n_clean) ** 2 / (common * (1 - common + 1e-9) * (1 / n_toxic + 1 / n_clean))
-    return np.abs(ratio) ** POWER * z2 / (z2 + DOUBT)
+    return np.abs(ratio) * z2 / (z2 + DOUBT)
 
 
 def model_of(examples: pa.Table, totals: dict[int, int], frequencies, n_docs: int) -> ToxicityModel:
     """The model of examples (``id``, ``label``, ``terms``); ``frequencies`` counts the documents that hold each term."""
-    # There are millions of terms in all, so what is done with is let go and numbers are kept short.
-    ids, labels, lists = examples["id"].to_pylist(), examples["label"].to_numpy(), examples["terms"].combine_chunks()
+    # What is done with is let go, and numbers are kept short.
+    id_type, ids, labels, lists = examples["id"].type, examples["id"].to_pylist(), examples["label"].to_numpy(), examples["terms"].combine_chunks()
     del examples
     rate = totals.get(1, 0) / max(sum(totals.values()), 1)
     sizes = {c: int((labels == c).sum()) for c in (0, 1)}
     if not all(sizes.values()):
-        return ToxicityModel(pa.array([], pa.string()), np.zeros(0), [], [], [], None, rate)
+        return ToxicityModel(pa.array([], pa.string()), np.zeros(0), [], [], [], None, rate, id_type)
     flat = lists.flatten()
     coded = flat.field("term").dictionary_encode()
     terms, numbers, repeats = coded.dictionary, coded.indices.to_numpy(), (1 + np.log(flat.field("n").to_numpy())).astype(np.float32)
@@ -174,7 +168,7 @@ def model_of(examples: pa.Table, totals: dict[int, int], frequencies, n_docs: in
     count = lambda c: np.bincount(numbers[labels[rows] == c], minlength=len(terms))
     weights = (1 + np.log((1 + n_docs) / (1 + frequencies(terms)))) * evidence(count(1), count(0), sizes[1], sizes[0])
     raw = repeats * weights.astype(np.float32)[numbers]
-    norms = np.sqrt(CONSTANT ** 2 + np.bincount(rows, raw ** 2, len(labels)))
+    norms = np.maximum(np.sqrt(np.bincount(rows, raw ** 2, len(labels))), TINY)
     # Examples with the same strongest term share blocks, so that few blocks have high bounds.
     strongest = np.full(len(labels), len(terms))
     rising = np.argsort(raw, kind="stable")
@@ -183,20 +177,18 @@ def model_of(examples: pa.Table, totals: dict[int, int], frequencies, n_docs: in
     order = np.lexsort((ids, strongest))
     place = np.argsort(order)
     ids, labels, norms, rows = [ids[i] for i in order], labels[order], norms[order], place.astype(np.int32)[rows]
-    index = BlockMaxIndex.of_entries(
-        np.append(rows, np.arange(len(labels))), np.append(numbers, np.full(len(labels), len(terms))),
-        np.append(raw / norms.astype(np.float32)[rows], (CONSTANT / norms).astype(np.float32)), len(terms) + 1)
+    index = BlockMaxIndex.of_entries(rows, numbers, raw / norms.astype(np.float32)[rows], len(terms))
     return ToxicityModel(terms, weights, ids, labels.tolist(),
-                         [totals[c] / sizes[c] for c in labels.tolist()], index, rate)
+                         [totals[c] / sizes[c] for c in labels.tolist()], index, rate, id_type)
 
 
 def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-        label: str = "toxic", max_examples: int = 10_000) -> ToxicityModel:
+        label: str = "toxic", max_examples: int = 2_000) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks with 1 (toxic) or 0; others are ignored.
 
     At most ``max_examples`` examples are used, half of them of each class if
     there are enough, picked by a hash of their id; each stands for its share
-    of its class. All their terms count. Document frequencies are counted over
+    of its class. All their words count. Document frequencies are counted over
     all ``docs``. Without examples of both
     classes all texts get the share of toxic labels (0 without any).
     """
@@ -213,7 +205,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, doc_id: str = "
 
     @F.arrow_udf("array<struct<term:string,n:int>>")
     def counted(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"term": t, "n": n} for t, n in terms_of(words_of(x.as_py())).items()] for x in texts],
+        return pa.array([[{"term": t, "n": n} for t, n in words_of(x.as_py()).items()] for x in texts],
                         pa.list_(pa.struct([("term", pa.string()), ("n", pa.int32())])))
 
     # At most max_examples ids are broadcast.
@@ -228,7 +220,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, doc_id: str = "
             held = np.zeros(len(numbers), np.int64)
             for batch in batches:
                 for x in batch["text"]:
-                    held[[numbers[t] for t in terms_of(dict.fromkeys(words_of(x.as_py()), 1)) if t in numbers]] += 1
+                    held[[numbers[t] for t in words_of(x.as_py()) if t in numbers]] += 1
             found = np.flatnonzero(held)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(held[found])], ["t", "n"])
 
@@ -247,11 +239,11 @@ def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("score double, evidence array<bigint>")
+    @F.arrow_udf(T.StructType().add("score", T.DoubleType()).add("evidence", T.ArrayType(from_arrow_type(model.id_type))))
     def of_batch(texts: pa.Array) -> pa.Array:
         model = shared.value
         found = (model.score(t.as_py()) for t in texts)
         return pa.array([{"score": s, "evidence": e} for s, e in found],
-                        pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.int64()))]))
+                        pa.struct([("score", pa.float64()), ("evidence", pa.list_(model.id_type))]))
 
     return of_batch.asNondeterministic()(F.coalesce(text, F.lit("")))  # so that filters on the score don't repeat it
