@@ -112,38 +112,40 @@ class BytePairs:
             self.ranks = spark.sparkContext.broadcast(file.read())
         self.chunk, self.overlap = chunk, overlap
 
-    def _encoded(self, text: Column) -> Column:
-        ranks = self.ranks
+    def _encoded(self, text: Column, id_bytes: int) -> Column:
+        ranks, kind = self.ranks, f"<u{id_bytes}"
 
         @F.arrow_udf(T.BinaryType())
         def of_batch(texts: pa.Array) -> pa.Array:
             by_rank = encoding(ranks.value)
-            return pa.array([np.array(token_ids(by_rank, t.as_py()), "<u4").tobytes() for t in texts], pa.binary())
+            return pa.array([np.array(token_ids(by_rank, t.as_py()), kind).tobytes() for t in texts], pa.binary())
 
         return of_batch(text)
 
-    def decode(self, ids: Column) -> Column:
+    def decode(self, ids: Column, id_bytes: int = 4) -> Column:
         """The bytes of ids as :meth:`encode` returns them; null for null."""
-        ranks = self.ranks
+        ranks, kind = self.ranks, f"<u{id_bytes}"
 
         @F.arrow_udf(T.BinaryType())
         def of_batch(rows: pa.Array) -> pa.Array:
             decode = encoding(ranks.value).decode_bytes
-            return pa.array([None if r is None else decode(np.frombuffer(r, "<u4").tolist()) for r in rows.to_pylist()],
+            return pa.array([None if r is None else decode(np.frombuffer(r, kind).tolist()) for r in rows.to_pylist()],
                             pa.binary())
 
         return of_batch(ids)
 
-    def encode(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-        """``id`` and ``ids`` (bytes: 32-bit little-endian token ids in order) of every document.
+    def encode(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", id_bytes: int = 4) -> DataFrame:
+        """``id`` and ``ids`` (bytes: little-endian token ids in order, 32 bits each) of every document.
+
+        With ``id_bytes=2`` ids take 16 bits each; a text with an id beyond that is an error.
 
         Null and empty texts have no tokens. Ids may be null or repeat; every row is encoded by itself.
         """
         rows = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-        short = rows.where(F.char_length("text") <= self.chunk).select("id", self._encoded(F.col("text")).alias("ids"))
-        return short.union(self._encode_long(rows.where(F.char_length("text") > self.chunk)))
+        short = rows.where(F.char_length("text") <= self.chunk).select("id", self._encoded(F.col("text"), id_bytes).alias("ids"))
+        return short.union(self._encode_long(rows.where(F.char_length("text") > self.chunk), id_bytes))
 
-    def _encode_long(self, rows: DataFrame) -> DataFrame:
+    def _encode_long(self, rows: DataFrame, id_bytes: int) -> DataFrame:
         chunk, overlap = self.chunk, self.overlap
 
         @F.arrow_udf("array<struct<start:bigint,part:string,head_end:bigint,tail_start:bigint>>")
@@ -177,6 +179,6 @@ class BytePairs:
                       F.col("part"), (F.col("since") - F.col("start") + 1).cast("int"),
                       F.coalesce(F.col("until") - F.col("since"), F.char_length("part")).cast("int")).alias("piece"))
                   .repartition("row", "start"))
-        return (pieces.select("row", "id", "start", self._encoded(F.col("piece")).alias("ids"))
+        return (pieces.select("row", "id", "start", self._encoded(F.col("piece"), id_bytes).alias("ids"))
                 .groupBy("row", "id").agg(F.sort_array(F.collect_list(F.struct("start", "ids"))).alias("pieces"))
                 .select("id", joined(F.col("pieces.ids")).alias("ids")))

@@ -55,10 +55,10 @@ def bucket_lengths(histogram: dict[int, int], buckets: int) -> list[int]:
 
 def pack(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", length: Column | None = None, text: str = "text",
          max_length: int = 4096, buckets: int = 16, batch_tokens: int = 65536, rows_per_task: int = 1_000_000,
-         ids: str | None = None) -> DataFrame:
+         ids: str | None = None, id_bytes: int = 4) -> DataFrame:
     """One row per sequence: ``id``, ``start``, ``length``, ``padded_length``, ``batch`` and ``place`` in its batch.
 
-    ``ids`` names a column of token ids as :meth:`kassa.llm.bpe.BytePairs.encode` returns them. Its tokens are
+    ``ids`` names a column of token ids of ``id_bytes`` each, as :meth:`kassa.llm.bpe.BytePairs.encode` returns them. Its tokens are
     counted, and every sequence has its own part of them in a further column ``ids``. Without it ``length`` counts a
     document's tokens (words by default). Documents longer
     than ``max_length`` become several sequences, one after the other; an
@@ -68,14 +68,14 @@ def pack(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", length: C
     doesn't hold neighbours only. Repeated rows are packed as often as they occur.
     """
     if ids is not None:
-        length = F.octet_length(ids) / 4
+        length = F.octet_length(ids) / id_bytes
     tokens = F.greatest(F.coalesce(length if length is not None else word_count(F.col(text)), F.lit(0)), F.lit(0))
     carried = [F.coalesce(ids, F.lit(b"")).alias("ids")] if ids is not None else []
     counted = docs.select(F.col(doc_id).alias("id"), tokens.cast("bigint").alias("tokens"), *carried)
     starts = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("tokens") - 1, F.lit(0)), F.lit(max_length).cast("bigint"))
 
     def piece(start: Column) -> Column:
-        part = [F.substring("ids", (4 * start + 1).cast("int"), F.lit(4 * max_length)).alias("ids")] if carried else []
+        part = [F.substring("ids", (id_bytes * start + 1).cast("int"), F.lit(id_bytes * max_length)).alias("ids")] if carried else []
         return F.struct(start.alias("start"), F.least(F.col("tokens") - start, F.lit(max_length)).alias("length"), *part)
 
     pieces = counted.select("id", F.inline(F.transform(starts, piece))).withColumn("row", F.monotonically_increasing_id())

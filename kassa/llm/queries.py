@@ -34,8 +34,8 @@ def byte_pairs(spark: SparkSession, ranks: str | None = None) -> bpe.BytePairs:
 
 
 def packed_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents' token ids, cut into sequences and packed into batches."""
-    return packing.pack(spark, byte_pairs(spark).encode(docs), "id", ids="ids").withColumnRenamed("id", "doc_id")
+    """The documents' token ids (16 bits each), cut into sequences and packed into batches."""
+    return packing.pack(spark, byte_pairs(spark).encode(docs, id_bytes=2), "id", ids="ids", id_bytes=2).withColumnRenamed("id", "doc_id")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

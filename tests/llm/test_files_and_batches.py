@@ -74,10 +74,10 @@ def test_sequences_hold_the_documents_token_ids(spark, scratch):
     texts = {1: "x" * 3000 + "漢字" * 2000, 2: "a few words", 3: "", 4: None}  # the first has no white space
     spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     found = queries.packed_documents(spark, scratch).orderBy("doc_id", "start").collect()
-    assert all(len(r.ids) == 4 * r.length and r.length <= 4096 for r in found)
-    encoded = {r.id: bytes(r.ids) for r in queries.byte_pairs(spark).encode(spark.read.parquet(f"{scratch}/documents.parquet")).collect()}
+    assert all(len(r.ids) == 2 * r.length and r.length <= 4096 for r in found)
+    encoded = {r.id: bytes(r.ids) for r in queries.byte_pairs(spark).encode(spark.read.parquet(f"{scratch}/documents.parquet"), id_bytes=2).collect()}
     assert {i: b"".join(r.ids for r in found if r.doc_id == i) for i in texts} == encoded
-    assert sum(r.doc_id == 1 for r in found) == -(-len(encoded[1]) // 4 // 4096) > 1
+    assert sum(r.doc_id == 1 for r in found) == -(-len(encoded[1]) // 2 // 4096) > 1
 
 
 def test_archives_round_trip_with_revisits_and_filters(spark):
