@@ -115,10 +115,8 @@ class ToxicityModel:
         return {t: i for i, t in enumerate(self.terms.to_pylist())}
 
     def vector(self, text: str) -> dict[int, float]:
-        counts: dict[int, int] = {}
-        for term, n in words_of(text).items():
-            if (t := self._numbers.get(term)) is not None:
-                counts[t] = n
+        numbers = self._numbers
+        counts = {numbers[word]: n for word, n in words_of(text).items() if word in numbers}
         terms = np.fromiter(counts, np.int64, len(counts))
         raw = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.weights[terms]
         return dict(zip(terms.tolist(), (raw / max(math.sqrt(float(raw @ raw)), TINY)).tolist()))
@@ -183,7 +181,7 @@ def model_of(examples: pa.Table, totals: dict[int, int], frequencies, n_docs: in
 
 
 def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-        label: str = "toxic", max_examples: int = 2_000) -> ToxicityModel:
+        label: str = "toxic", max_examples: int = 1_000) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks with 1 (toxic) or 0; others are ignored.
 
     At most ``max_examples`` examples are used, half of them of each class if
