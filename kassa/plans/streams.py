@@ -18,7 +18,7 @@ from kassa.session import work_dir
 from kassa.sources.tables import read_table
 from kassa.sources.topic import read_topic_files
 from kassa.plans.feed import DECODED_MESSAGES_SQL
-from kassa.streaming import activity, archive, late, live, replay
+from kassa.streaming import activity, archive, dedup, late, live, replay
 from kassa.streaming import speed as sp
 
 VIEW_COLUMNS = ["window", "docType", "createDate", "sum", "vatSum"]
@@ -176,19 +176,14 @@ def raw_archive(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Two-minute revenue where a receipt resent within an hour of its counted copy counts once.
 
-    The resend filter runs as its own streaming query into a Parquet table of
-    counted messages (state: last counted time per id, evicted after an
-    hour); the windowed sums read that table as a stream, with the speed
+    The resend filter runs as its own streaming query into a table of counted
+    messages; the windowed sums read that table as a stream, with the speed
     job's two-minute watermark.
     """
-    from kassa.streaming.dedup import first_copies
-
     out = work_dir(spark, "dedup")
     kept = sp.kept_revenue(read_topic_files(spark, root)).where(F.col("id").isNotNull())
-    q = (first_copies(kept).writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{out}/checkpoint-dedup").trigger(availableNow=True).start(f"{out}/counted"))
-    replay.await_all([q])
-    counted = spark.readStream.schema(spark.read.parquet(f"{out}/counted").schema).parquet(f"{out}/counted")
+    replay.await_all([dedup.run_dedup(kept, f"{out}/counted", f"{out}/checkpoint-dedup", "availableNow")])
+    counted = spark.readStream.schema(dedup.counted_messages(spark, f"{out}/counted").schema).parquet(f"{out}/counted")
     view = sp.windowed_revenue(counted)
     qs = sp.write_windows(view, f"{out}/view", f"{out}/checkpoint-view", trigger="availableNow")
     replay.await_all([qs])

@@ -3,52 +3,57 @@
 For each receipt id the earliest message (by topic timestamp, then partition
 and offset) counts. A later copy arriving less than an hour after the last
 counted copy is dropped; one arriving later counts again and starts a new
-hour. The last counted time per id is kept as streaming state and evicted by
-an event-time timeout one hour after it, once the watermark has passed, so
-state stays bounded by the ids seen in the last hour.
+hour.
+
+The counted messages are stored per micro-batch, and they are all the memory
+the job needs: a micro-batch looks up its ids among those counted less than an
+hour before its earliest message. One that is repeated after a failure finds
+the same and replaces what it wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-HOLD_MS = 3_600_000
-
-_ROW_COLUMNS = ["id", "partition", "offset", "ts", "docType", "createDate", "sum", "vatSum"]
-_OUT_SCHEMA = ("id string, partition int, offset bigint, ts timestamp, docType int, createDate date, "
-               "sum decimal(18,2), vatSum decimal(18,2)")
-_STATE_SCHEMA = "last_ms long"
-
-
-def _keep_first_copies(key, batches, state):
-    import pandas as pd
-
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(["ts", "partition", "offset"], kind="mergesort")
-    ms = pdf["ts"].astype("datetime64[ns]").astype("int64") // 1_000_000
-    last = state.get[0] if state.exists else None
-    keep = []
-    for t in ms:
-        if last is None or t >= last + HOLD_MS:
-            keep.append(True)
-            last = int(t)
-        else:
-            keep.append(False)
-    state.update((last,))
-    state.setTimeoutTimestamp(max(last + HOLD_MS, state.getCurrentWatermarkMs() + 1))
-    kept = pdf[keep]
-    if not kept.empty:
-        yield kept[_ROW_COLUMNS]
-
-
-def first_copies(rows: DataFrame, delay: str = "2 minutes") -> DataFrame:
-    """Rows (with ``id`` and event time ``ts``) minus copies resent within an hour of a counted one."""
-    keyed = rows.select(*_ROW_COLUMNS).withWatermark("ts", delay)
-    return keyed.groupBy("id").applyInPandasWithState(
-        _keep_first_copies, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from kassa.sources.tables import has_match
+from kassa.streaming.speed import triggered
+
+HOLD = "INTERVAL 1 HOUR"
+MESSAGE = "ts timestamp, partition int, offset bigint, docType int, createDate date, sum decimal(18,2), vatSum decimal(18,2)"
+COLUMNS = ["ts", "partition", "offset", "docType", "createDate", "sum", "vatSum"]
+
+
+def counted_copies(copies: Column, last: Column) -> Column:
+    """Those of an id's copies, in order of time, that count after a copy counted at ``last`` (null if there was none)."""
+    start = F.struct(last.cast("timestamp").alias("last"), F.array().cast(f"array<struct<{MESSAGE.replace(' ', ':').replace(',:', ',')}>>").alias("kept"))
+    counts = lambda state, copy: state["last"].isNull() | (copy["ts"] >= state["last"] + F.expr(HOLD))
+    return F.aggregate(copies, start, lambda state, copy: F.when(
+        counts(state, copy), F.struct(copy["ts"].alias("last"), F.concat(state["kept"], F.array(copy)).alias("kept"))).otherwise(state))["kept"]
+
+
+def counted_messages(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The messages counted so far, or those from before a micro-batch."""
+    schema = f"id string, {MESSAGE}, batch bigint"
+    if not has_match(spark, f"{table}/batch=*"):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(table)
+    return rows if before is None else rows.where(F.col("batch") < before)
+
+
+def run_dedup(rows: DataFrame, table: str, checkpoint: str, trigger: str | None = "2 minutes") -> StreamingQuery:
+    """Write the rows of the stream ``rows`` (with ``id`` and event time ``ts``) that count to ``table``."""
+    def count(batch: DataFrame, number: int) -> None:
+        batch = batch.select("id", F.struct(*COLUMNS).alias("copy")).persist()
+        try:
+            earliest = batch.agg(F.min("copy.ts")).first()[0]
+            recent = (counted_messages(batch.sparkSession, table, number).where(F.col("ts") > F.lit(earliest).cast("timestamp") - F.expr(HOLD))
+                      .groupBy("id").agg(F.max("ts").alias("last")))
+            copies = batch.groupBy("id").agg(F.sort_array(F.collect_list("copy")).alias("copies")).join(recent, "id", "left")
+            (copies.select("id", F.inline(counted_copies(F.col("copies"), F.col("last"))))
+             .write.mode("overwrite").parquet(f"{table}/batch={number}"))
+        finally:
+            batch.unpersist()
+
+    return triggered(rows.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint), trigger).start()

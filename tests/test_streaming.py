@@ -71,23 +71,20 @@ def test_dedup_stream_counts_resends_once_per_hour(spark, tiny):
     assert same(streams.stream_dedup_revenue(spark, tiny), want)
 
 
-def test_dedup_rule_on_made_up_copies(spark):
-    from kassa.streaming.dedup import first_copies
-    import tempfile
+def test_dedup_rule_on_made_up_copies_over_restarts(spark, scratch):
+    from kassa.streaming import dedup
     base = dt.datetime(2021, 6, 20, 10, 0, 0)
-    # Made-up copies of one receipt: at 0, 30 and 59 minutes (dropped), 61 minutes (counted again), 100 (dropped).
+    # Made-up copies of one receipt: at 0, 30 and 59 minutes (dropped), 61 minutes (counted again), 100 (dropped), 121 (counted).
     rows = [("r", 0, i, base + dt.timedelta(minutes=m), 0, dt.date(2021, 6, 20), None, None)
-            for i, m in enumerate([0, 30, 59, 61, 100])]
+            for i, m in enumerate([0, 30, 59, 61, 100, 121])]
     schema = "id string, partition int, offset bigint, ts timestamp, docType int, createDate date, " \
              "sum decimal(18,2), vatSum decimal(18,2)"
-    folder = tempfile.mkdtemp(prefix="kassa-dedup-")
-    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/in")
-    stream = spark.readStream.schema(schema).parquet(f"{folder}/in")
-    q = (first_copies(stream).writeStream.format("parquet").option("checkpointLocation", f"{folder}/ck")
-         .trigger(availableNow=True).start(f"{folder}/out"))
-    q.awaitTermination()
-    got = sorted(r.offset for r in spark.read.parquet(f"{folder}/out").collect())
-    assert got == [0, 3]
+    for name, cuts in (("once", [rows]), ("in parts", [rows[:2], rows[2:4], rows[4:5], rows[5:]])):
+        for i, part in enumerate(cuts):
+            spark.createDataFrame(part, schema).write.parquet(f"{scratch}/{name}/in/part={i}")
+            stream = spark.readStream.schema(schema).parquet(f"{scratch}/{name}/in/*")
+            dedup.run_dedup(stream, f"{scratch}/{name}/counted", f"{scratch}/{name}/checkpoint", "availableNow").awaitTermination()
+        assert sorted(r.offset for r in dedup.counted_messages(spark, f"{scratch}/{name}/counted").collect()) == [0, 3, 5]
 
 
 def closed(df, end_col, latest):
@@ -210,6 +207,8 @@ def test_live_revenue_counts_resends_once_over_restarts(spark, scratch):
                for r in live.current_revenue(spark, f"{scratch}/table").collect()}
         assert got == expected[min(i, 2)]
     assert [r.reason for r in spark.read.parquet(f"{scratch}/rejects").collect()] == ["malformed"]
+    # However many micro-batches there were, two snapshots are left.
+    assert spark.read.parquet(f"{scratch}/table").select("batch").distinct().count() == 2
 
 
 def test_full_run_serves_every_published_document_before_the_cutoff(spark, tiny):
