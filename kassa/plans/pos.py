@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kassa.functions.dates import utc_date
 from kassa.operators import assembly as asm
 from kassa.schemas import BOX_FIELDS, REFUND, ROLLBACK, SALE
+from kassa.session import materialized
 from kassa.sources.tables import read_table
 
 
@@ -39,7 +40,8 @@ def document_numbers(spark: SparkSession, root: str) -> DataFrame:
 def item_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Per cash box, lines numbered from 0 across receipts, not restarting per receipt."""
     h = asm.distinct_headers(headers(spark, root))
-    return asm.number_items(asm.headed_lines(h, lines(spark, root))).select(
+    # Stored, since numbering reads the joined lines more than once.
+    return asm.number_items(materialized(asm.headed_lines(h, lines(spark, root)), "headed-lines")).select(
         "lineId", "id", "cashBoxTaxNumber", "itemNumber")
 
 

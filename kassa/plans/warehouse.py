@@ -91,19 +91,19 @@ def json_fields(line: str | None) -> set[tuple[str, str]]:
     def no_number(text: str):
         raise ValueError(text)
 
-    def walk(value, path: str) -> Iterator[tuple[str, str]]:
-        yield path or "$", {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer",
+    def walk(value, path: str | None) -> Iterator[tuple[str, str]]:
+        yield "$" if path is None else path, {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer",
                             float: "number", type(None): "null"}[type(value)]
         if isinstance(value, dict):
             for name, field in value.items():
-                yield from walk(field, f"{path}.{name}" if path else name)
+                yield from walk(field, name if path is None else f"{path}.{name}")
         elif isinstance(value, list):
             for element in value:
                 yield from walk(element, f"{path}[]")
 
     try:
         found = json.loads(line or "", parse_constant=no_number, parse_int=lambda _: 0)
-        return set(walk(found, "")) if isinstance(found, dict) else {("$", "invalid")}
+        return set(walk(found, None)) if isinstance(found, dict) else {("$", "invalid")}
     except (ValueError, RecursionError):
         return {("$", "invalid")}
 

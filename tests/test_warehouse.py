@@ -46,8 +46,10 @@ def test_fields_at_every_depth():
 
 
 def test_field_profile_counts_lines(spark, scratch):
-    lines = [('{"a":[1,2]}', 2021, 6, 20), ('{"a":[1]}', 2021, 6, 20), ('{"\\ud800":1}', 2021, 6, 21), ("", 2021, 6, 21)]
+    lines = [('{"a":[1,2]}', 2021, 6, 20), ('{"a":[1]}', 2021, 6, 20), ('{"\\ud800":1}', 2021, 6, 21), ("", 2021, 6, 21),
+             ('{"":{"":1}}', 2021, 6, 22)]
     spark.createDataFrame(lines, STAGED).write.parquet(f"{scratch}/staged_receipts.parquet")
     got = sorted((r.stage_date.day, r.path, r.type, r.lines) for r in warehouse.archive_field_profile(spark, scratch).collect())
     assert got == [(20, "$", "object", 2), (20, "a", "array", 2), (20, "a[]", "integer", 2),
-                   (21, "$", "invalid", 1), (21, "$", "object", 1), (21, "?", "integer", 1)]
+                   (21, "$", "invalid", 1), (21, "$", "object", 1), (21, "?", "integer", 1),
+                   (22, "", "object", 1), (22, "$", "object", 1), (22, ".", "integer", 1)]
