@@ -41,13 +41,14 @@ class CuckooFilter:
         return [t.tobytes() for t in self.tables]
 
     def contains(self, digests: list[bytes]) -> np.ndarray:
-        found = np.zeros(len(digests), bool)
-        if digests:
-            hashes, prints = _keys(digests)
-            for table in self.tables:
-                one = hashes & np.uint64(len(table) - 1)
-                for buckets in (one, _other(one, prints, len(table))):
-                    found |= (table[buckets] == prints[:, None]).any(axis=1)
+        return self._tables_with(*_keys(digests)) > 0
+
+    def _tables_with(self, hashes: np.ndarray, prints: np.ndarray) -> np.ndarray:
+        """In how many tables each key's fingerprint is found."""
+        found = np.zeros(len(hashes), np.int64)
+        for table in self.tables:
+            one = hashes & np.uint64(len(table) - 1)
+            found += np.any([(table[buckets] == prints[:, None]).any(axis=1) for buckets in (one, _other(one, prints, len(table)))], axis=0)
         return found
 
     def add(self, digests: list[bytes]) -> None:
@@ -94,10 +95,16 @@ class CuckooFilter:
         return False
 
     def remove(self, digests: list[bytes]) -> None:
-        """Remove distinct keys that are members."""
+        """Remove distinct keys that are members.
+
+        If several tables hold a key's fingerprint, one of them holds another member's, and nothing tells which. The
+        key then stays, as one more unknown key that is taken for a member.
+        """
         if not digests:
             return
         hashes, prints = _keys(digests)
+        sure = self._tables_with(hashes, prints) == 1
+        hashes, prints = hashes[sure], prints[sure]
         for table in self.tables:
             for second in (False, True):
                 buckets = hashes & np.uint64(len(table) - 1)

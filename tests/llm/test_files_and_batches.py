@@ -1,3 +1,4 @@
+import hashlib
 import random
 from collections import Counter, defaultdict
 
@@ -13,6 +14,17 @@ from kassa.llm.lines import LineIndex
 from kassa.session import work_dir
 
 
+def test_removing_half_of_the_members_keeps_the_other_half():
+    keys = [hashlib.md5(str(i).encode()).digest() for i in range(400_000)]
+    filter_ = CuckooFilter()
+    for start in range(0, len(keys), 50_000):
+        filter_.add(keys[start:start + 50_000])
+    assert len(filter_.tables) > 2
+    filter_.remove(keys[::2])
+    assert filter_.contains(keys[1::2]).all()
+    assert filter_.contains(keys[::2]).mean() < 0.01
+
+
 def test_cuckoo_filter_takes_members_in_and_out():
     keys = [xxh3_128_digest(b"%d" % i) for i in range(30_000)]
     filter_ = CuckooFilter()
