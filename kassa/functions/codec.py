@@ -34,16 +34,19 @@ def with_corrupt_field(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
 
 
+def holds_one_object(payload: Column) -> Column:
+    """Whether the text ends with a brace and is one JSON value; parsers stop after the first value and ignore the rest."""
+    return payload.rlike(r"\}\s*$") & (F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1)
+
+
 def decode(payload: Column, schema: T.StructType) -> Column:
     """Decode a JSON text column into ``schema`` plus the corrupt-record field.
 
     Only the fields in ``schema`` are typed; others are skipped, so a bad
     value in a field the caller does not need cannot reject the message.
-    The parser stops after the first object, so a payload is only decoded if
-    it is one value that ends with a brace; others give null.
+    A payload that isn't one object gives null.
     """
-    one_object = payload.rlike(r"\}\s*$") & (F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1)
-    return F.when(one_object, F.from_json(payload, with_corrupt_field(schema), JSON_OPTIONS))
+    return F.when(holds_one_object(payload), F.from_json(payload, with_corrupt_field(schema), JSON_OPTIONS))
 
 
 def text_value(value: Column) -> Column:
