@@ -5,15 +5,17 @@ template. Reading a document word by word gives its matching statistics: for
 each position, the longest run ending there that occurs in some template,
 in time proportional to the document. Runs of ``MIN_RUN`` words or more are
 chained per template, in template order and with small gaps, into covered
-spans; a template is reported where a chain covers enough of it. Short
-phrases that identify a licence are templates too and count wherever they
-occur whole.
+spans; a template is reported where a chain covers enough of it or a long
+passage. Licences share paragraphs, so a span inside a longer one is left out.
+Short phrases that identify a licence are templates too and count wherever
+they occur whole.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -28,20 +30,10 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Opening passages and notices of common licences, as published.
-TEMPLATES = {
-    "mit-text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including
-        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies
-        of the Software, and to permit persons to whom the Software is furnished to do so""",
+#: Notices that refer to a licence, as published.
+NOTICES = {
     "apache-2-notice": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
-    "bsd-text": """Redistribution and use in source and binary forms, with or without modification, are permitted
-        provided that the following conditions are met: Redistributions of source code must retain the above copyright
-        notice, this list of conditions and the following disclaimer.""",
-    "isc-text": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
-        is hereby granted, provided that the above copyright notice and this permission notice appear in all
-        copies.""",
     "gpl-notice": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
         General Public License as published by the Free Software Foundation, either version 3 of the License, or
         (at your option) any later version.""",
@@ -50,15 +42,18 @@ TEMPLATES = {
     "cc-by-notice": """This work is licensed under a Creative Commons Attribution 4.0 International License.""",
     "cc-by-sa-notice": """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International
         License.""",
-    "unlicense-text": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
-        modify, publish, use, compile, sell, or distribute this software""",
 }
 
+#: The notices and the whole licence texts of the folder ``license_texts``; a file's name is its label.
+TEMPLATES = NOTICES | {file.name.removesuffix(".txt"): file.read_text("utf-8")
+                       for file in sorted(files("kassa.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name)}
+
 MIN_RUN = 4
 #: Words that may be missing or foreign between two runs of a chain.
 MAX_GAP = 12
-#: Share of a template's words that a chain must cover.
+#: A chain must cover this share of its template's words, or this many words, such as one paragraph of a long licence.
 MIN_COVER = 0.6
+MIN_PASSAGE = 30
 
 #: Letters, digits and all non-ASCII bytes make words; A-Z are lower-cased; the rest separates.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
@@ -136,6 +131,15 @@ class SuffixAutomaton:
                 yield end, length, state
 
 
+@dataclass
+class Chain:
+    """Runs of one template: ``start`` and ``end`` in the text, ``place`` where the last one ends in the template, words ``covered``."""
+    start: int
+    end: int
+    place: int
+    covered: int
+
+
 @dataclass
 class Found:
     """What one text holds: words, (start, label) of phrases, and (start, end, label) of template spans."""
@@ -148,7 +152,7 @@ class LicenseScanner:
     def __init__(self, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES):
         sequences = [words_of(text.encode()) for text in (*phrases, *templates.values())]
         self.labels = [*phrases.values(), *templates]
-        self.sizes = [len(sequence) for sequence in sequences]
+        self.sequences, self.sizes = sequences, [len(sequence) for sequence in sequences]
         self.n_phrases = len(phrases)
         self.automaton = SuffixAutomaton(sequences)
         # The phrases that are suffixes of each state's longest run.
@@ -171,8 +175,8 @@ class LicenseScanner:
             before = (end, length, state) if length >= MIN_RUN else None
         if before:
             self._note(runs, *before, ())
-        spans = [span for k, found in runs.items() for span in self._chains(k, found)]
-        return Found(len(words), sorted(phrases), sorted(spans))
+        spans = [span for k, found in runs.items() for span in self._chains(k, found, words)]
+        return Found(len(words), sorted(phrases), sorted(outermost(spans)))
 
     def _note(self, runs: dict[int, list], end: int, length: int, state: int, growing) -> None:
         """Keep a run (start and end in the text, end in the template) for the templates in which it doesn't go on."""
@@ -180,20 +184,42 @@ class LicenseScanner:
             if k >= self.n_phrases and k not in growing:
                 runs[k].append((end - length, end, place))
 
-    def _chains(self, k: int, runs: list[tuple[int, int, int]]):
-        """Spans over runs that follow each other in the text and in the template, if they cover enough of it."""
-        start = end = place = covered = 0
+    def _next_place(self, k: int, place: int, run: list[bytes]) -> int | None:
+        """Where ``run`` ends in the template if it starts at most ``MAX_GAP`` words after ``place``."""
+        sequence, n = self.sequences[k], len(run)
+        return next((i + n for i in range(place, place + MAX_GAP + 1) if sequence[i:i + n] == run), None)
+
+    def _chains(self, k: int, runs: list[tuple[int, int, int]], words: list[bytes]):
+        """Spans over runs that follow each other in the text and in the template, if they cover enough.
+
+        Several chains stay open at a time, so a phrase that the template also has elsewhere doesn't end the right one.
+        """
+        chains, closed = [], []
         for a, b, at in sorted(runs):
-            begins = at - (b - a)
-            if covered and a - end <= MAX_GAP and at > place and begins - place <= MAX_GAP:
-                covered += min(b - end, at - place)
+            closed += [c for c in chains if a - c.end > MAX_GAP]
+            chains = sorted((c for c in chains if a - c.end <= MAX_GAP), key=lambda c: -c.covered)
+            for chain in chains:
+                # Runs may overlap in the text; only the new words count.
+                fresh = max(a, chain.end)
+                follows = b <= chain.end or self._next_place(k, chain.place, words[fresh:b])
+                if follows:
+                    if b > chain.end:
+                        chain.end, chain.place, chain.covered = b, follows, chain.covered + b - fresh
+                    break
             else:
-                if covered >= MIN_COVER * self.sizes[k]:
-                    yield start, end, self.labels[k]
-                start, covered = a, b - a
-            end, place = b, at
-        if covered >= MIN_COVER * self.sizes[k]:
-            yield start, end, self.labels[k]
+                chains.append(Chain(a, b, at, b - a))
+        enough = min(MIN_COVER * self.sizes[k], MIN_PASSAGE)
+        return [(c.start, c.end, self.labels[k]) for c in closed + chains if c.covered >= enough]
+
+
+def outermost(spans: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The spans that don't lie inside a longer one; equal ones all stay."""
+    kept, widest = [], (0, 0)
+    for start, end, label in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if end > widest[1] or (start, end) == widest:
+            kept.append((start, end, label))
+            widest = start, end
+    return kept
 
 
 RESULT = pa.struct([

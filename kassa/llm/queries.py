@@ -75,7 +75,9 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and covered licence passages of every document; the score is the share of words that they take."""
     found = read_table(spark, root, "documents").select("doc_id", licenses.licenses(F.col("text")).alias("r"))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
-    covered = F.aggregate("r.spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    # Spans are sorted by start and may overlap; a word counts once.
+    covered = F.aggregate("r.spans", F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("upto")), lambda c, s: F.struct(
+        (c["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["start"], c["upto"]))).alias("n"), F.greatest(s["end"], c["upto"]).alias("upto")))["n"]
     return found.select(
         "doc_id", "r.n_words", F.size("r.phrases").cast("bigint").alias("n_base"),
         F.array_min("r.phrases.start").alias("first_word"), F.array_max("r.phrases.start").alias("last_word"),
