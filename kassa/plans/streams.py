@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kassa.operators.validation import classified_messages_sql
 from kassa.session import work_dir
+from kassa.sources.staging import read_staged_text
 from kassa.sources.tables import read_table
 from kassa.sources.topic import read_topic_files
 from kassa.plans.feed import DECODED_MESSAGES_SQL
@@ -165,12 +166,12 @@ def stream_time_stamp(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Every topic payload archived as one JSON line by arrival day; returns the archive manifest."""
+    """Every topic payload archived as one JSON line by arrival day; returns the archived lines with their place in the topic."""
     out = work_dir(spark, "archive")
     qs = archive.archive_raw(read_topic_files(spark, root), f"{out}/staged", f"{out}/checkpoint",
                              manifest_root=f"{out}/manifest", trigger="availableNow")
     replay.await_all(qs)
-    return spark.read.parquet(f"{out}/manifest").select("partition", "offset", "line", "year", "month", "day")
+    return archive.archived_messages(read_staged_text(spark, f"{out}/staged"), spark.read.parquet(f"{out}/manifest"))
 
 
 def stream_dedup_revenue(spark: SparkSession, root: str) -> DataFrame:

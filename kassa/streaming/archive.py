@@ -4,8 +4,9 @@ Every message with a value is written untouched as one JSON line (line
 breaks inside a pretty-printed payload become single spaces) under
 ``year=/month=/day=`` folders of its arrival date, invalid payloads and
 resent messages included. A second sink on the same stream keeps a manifest
-of (partition, offset, folder) for each archived line, for audits. Both
-sinks are checkpointed, so a restart archives no message twice.
+for audits: each message's partition, offset, folder and the digest of its
+line, which finds the line in the archive without storing it again. Both sinks
+are checkpointed, so a restart archives no message twice.
 """
 
 from __future__ import annotations
@@ -32,6 +33,20 @@ def archive_rows(topic: DataFrame) -> DataFrame:
                     *staging_parts(arrival)))
 
 
+def line_digest(line: Column) -> Column:
+    return F.unhex(F.sha2(line, 256))
+
+
+def archived_messages(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Archived ``lines`` (``line, year, month, day``) with the partition and offset that the manifest has for them.
+
+    A line that was sent several times comes once for each message; a message whose line is missing from the archive is left out.
+    """
+    folder = ["year", "month", "day"]
+    found = lines.select("line", *folder).distinct().withColumn("digest", line_digest(F.col("line")))
+    return manifest.join(found, [*folder, "digest"]).select("partition", "offset", "line", *folder)
+
+
 def archive_raw(topic: DataFrame, root: str, checkpoint: str, manifest_root: str | None = None,
                 trigger: str | None = "1 minute") -> list[StreamingQuery]:
     """Start the archive (text files) and, if asked, its manifest (Parquet)."""
@@ -41,7 +56,7 @@ def archive_raw(topic: DataFrame, root: str, checkpoint: str, manifest_root: str
             .option("checkpointLocation", f"{checkpoint}/text").partitionBy("year", "month", "day"))
     queries = [triggered(text, trigger).start(root)]
     if manifest_root:
-        manifest = (rows.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/manifest")
+        manifest = (rows.withColumn("digest", line_digest(F.col("line"))).drop("line").writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/manifest")
                     .partitionBy("year", "month", "day"))
         queries.append(triggered(manifest, trigger).start(manifest_root))
     return queries

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from kassa.plans import streams
 from kassa.sources.tables import read_table
+from kassa.streaming import archive
 from kassa.streaming import speed as sp
 
 
@@ -45,6 +46,15 @@ def test_archive_keeps_every_payload(spark, tiny):
     assert a.where(F.col("line").contains("\n")).count() == 0
 
 
+def test_archived_lines_are_found_by_their_digest(spark):
+    lines = spark.createDataFrame([("a", 2021, 6, 1), ("a", 2021, 6, 1), ("a", 2021, 6, 2), ("", 2021, 6, 2)], "line string, year int, month int, day int")
+    sent = [(0, 0, "a", 1), (1, 5, "a", 1), (0, 1, "a", 2), (0, 2, "", 2), (0, 3, "lost", 2)]
+    manifest = (spark.createDataFrame([(p, o, line, 2021, 6, day) for p, o, line, day in sent], "partition int, offset long, line string, year int, month int, day int")
+                .withColumn("digest", archive.line_digest(F.col("line"))).drop("line"))
+    found = archive.archived_messages(lines, manifest).select("partition", "offset", "line", "day").collect()
+    assert sorted(map(tuple, found)) == sorted(sent[:4])
+
+
 def chain_brute_force(rows):
     """Per id: count the earliest copy, then each copy at least an hour after the last counted one."""
     by_id = {}
