@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.functions.money import total_money
 from kassa.operators.validation import classified_messages_sql
 from kassa.session import work_dir
 from kassa.sources.staging import read_staged_text
 from kassa.sources.tables import read_table
 from kassa.sources.topic import read_topic_files
 from kassa.plans.feed import DECODED_MESSAGES_SQL
-from kassa.streaming import activity, archive, dedup, late, live, replay
+from kassa.streaming import activity, archive, compaction, dedup, late, live, replay
 from kassa.streaming import speed as sp
 
 VIEW_COLUMNS = ["window", "docType", "createDate", "sum", "vatSum"]
@@ -59,8 +60,8 @@ def stream_rejects_sink(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/data").select("partition", "offset", "arrival_date", "payload", "reason")
 
 
-def _speed_in_parts(spark: SparkSession, parts: list[DataFrame], purpose: str, unfinished: tuple[int, ...] = ()) -> DataFrame:
-    """The windows that the speed job writes when it is stopped after each part of the topic and restarted.
+def _speed_in_parts(spark: SparkSession, parts: list[DataFrame], purpose: str, unfinished: tuple[int, ...] = ()) -> str:
+    """The folder of the speed view that the job writes when it is stopped after each part of the topic and restarted.
 
     Each part is one micro-batch. After those in ``unfinished`` the job stops
     before the windows that they close are written.
@@ -75,7 +76,15 @@ def _speed_in_parts(spark: SparkSession, parts: list[DataFrame], purpose: str, u
             replay.await_all(sp.run_speed(stream, f"{out}/view", f"{out}/checkpoint", trigger="availableNow"))
     finally:
         spark.conf.set(setting, before)
-    return spark.read.parquet(f"{out}/view").select(*VIEW_COLUMNS)
+    return f"{out}/view"
+
+
+def _restarted_view(spark: SparkSession, root: str, parts: int) -> str:
+    """The folder of the view that :func:`stream_restart` describes."""
+    topic = read_table(spark, root, "receipt_topic")
+    span = topic.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    cuts = [] if span["lo"] is None else [span["lo"] + (span["hi"] - span["lo"]) * i / parts for i in range(1, parts)]
+    return _speed_in_parts(spark, replay.time_slices(topic, cuts), "restart", unfinished=tuple(range(0, len(cuts), 2)))
 
 
 def stream_restart(spark: SparkSession, root: str, parts: int = 4) -> DataFrame:
@@ -86,10 +95,16 @@ def stream_restart(spark: SparkSession, root: str, parts: int = 4) -> DataFrame:
     are written, and resumes from the stored offsets and window state with the
     same output folder.
     """
-    topic = read_table(spark, root, "receipt_topic")
-    span = topic.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    cuts = [] if span["lo"] is None else [span["lo"] + (span["hi"] - span["lo"]) * i / parts for i in range(1, parts)]
-    return _speed_in_parts(spark, replay.time_slices(topic, cuts), "restart", unfinished=tuple(range(0, len(cuts), 2)))
+    return spark.read.parquet(_restarted_view(spark, root, parts)).select(*VIEW_COLUMNS)
+
+
+def speed_view_compaction(spark: SparkSession, root: str, parts: int = 4) -> DataFrame:
+    """Rows, totals and files per day of the speed view, written in ``parts`` micro-batches and then compacted."""
+    view = compaction.CompactedView(spark, _restarted_view(spark, root, parts), f"{work_dir(spark, 'compaction')}/merged")
+    view.compact()
+    return view.read().groupBy("window_date").agg(
+        F.count(F.lit(1)).alias("view_rows"), total_money(F.col("sum")).alias("sum"), total_money(F.col("vatSum")).alias("vatSum"),
+        F.count_distinct("file").alias("files"))
 
 
 def stream_sliding_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +136,7 @@ def stream_late_data(spark: SparkSession, root: str, slices: int = 8) -> DataFra
     query progress reports the dropped rows.
     """
     topic = read_table(spark, root, "receipt_topic")
-    return _speed_in_parts(spark, offset_slices(topic, slices), "late")
+    return spark.read.parquet(_speed_in_parts(spark, offset_slices(topic, slices), "late")).select(*VIEW_COLUMNS)
 
 
 def offset_slices(topic: DataFrame, slices: int) -> list[DataFrame]:

@@ -49,6 +49,10 @@ class Outbox:
             return self.spark.createDataFrame([], f"{schema}, name string, number bigint")
         return self.spark.read.schema(f"{schema}, run string").parquet(f"{self.root}/{table}").join(self.runs(), "run").drop("run")
 
+    def folders(self, table: str) -> dict[str, str]:
+        """Where each complete run, by name, has its part of a table."""
+        return {r["name"]: f"{self.root}/{table}/run={r['run']}" for r in self.runs().collect()}
+
     def send(self, deliver: Callable[[DataFrame], None], schema: str = "key binary, value binary, topic string") -> None:
         """Hand the ``messages`` of each run not yet sent to ``deliver``, oldest run first.
 
