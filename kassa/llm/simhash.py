@@ -96,13 +96,15 @@ def close_pairs(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     """All pairs ``a < b`` of the distinct fingerprints ``fp`` that differ in at most ``max_bits`` bits (1 to 30).
 
     Each pair appears once: it is taken from the first variant that both share.
+    The index has 64 rows per fingerprint, but Spark estimates its size by the
+    fingerprints alone and would broadcast it, so a merge join is asked for.
     """
     width = -(-BITS // (max_bits // 2 + 1))
     index = _index(fingerprints.select("fp"), width)
     left, right = index.withColumnRenamed("fp", "a"), index.withColumnRenamed("fp", "b")
     diff = F.col("a").bitwiseXOR(F.col("b"))
     same = (left["slot"] == right["slot"]) & (left["rest"] == right["rest"])
-    return (left.join(right, same & (F.col("a") < F.col("b")) & (F.bit_count(diff) <= max_bits)
+    return (left.join(right.hint("merge"), same & (F.col("a") < F.col("b")) & (F.bit_count(diff) <= max_bits)
                       & (left["slot"] == _first_slot(diff, width)))
             .select("a", "b"))
 

@@ -5,6 +5,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from kassa.llm import exact, simhash
+from kassa.llm.common import stored
 from kassa.llm.components import connected_components
 from kassa.session import work_dir
 
@@ -53,6 +54,14 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(spark, max_bits):
     assert sorted((str(r.id), r.fingerprint % 2**64, r.component_id) for r in found) == expected
 
 
+def test_the_index_of_fingerprints_is_never_broadcast(spark):
+    prints = stored(spark, spark.createDataFrame([(0,), (1,), (7,)], "fp long"), "test-fingerprints")  # Spark knows its size
+    pairs = simhash.close_pairs(prints)
+    plan = pairs._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(map(tuple, pairs.collect())) == [(0, 1), (1, 7)]
+
+
 def test_one_document_of_each_near_duplicate_group_stays(spark):
     docs = table(spark, near_copies())
     kept = simhash.drop_near_duplicates(spark, docs)
