@@ -170,6 +170,15 @@ def test_time_stamp_marks_every_kept_row(spark, tiny):
     assert rows.count() == kept and rows.where(F.col("read_at").isNull()).count() == 0
 
 
+def test_cutting_the_topic_by_offset_shuffles_no_messages(spark):
+    topic = spark.createDataFrame([(p, o) for p in (0, 1) for o in range(4 + 2 * p)], "partition int, offset long")
+    first, second = streams.offset_slices(topic, 2)
+    plan = first._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted((r.partition, r.offset) for r in first.collect()) == [(0, 0), (0, 1), (1, 0), (1, 1), (1, 2)]
+    assert sorted((r.partition, r.offset) for r in second.collect()) == [(0, 2), (0, 3), (1, 3), (1, 4), (1, 5)]
+
+
 def test_rows_of_closed_windows_are_dropped(spark, tiny):
     """Replays the slices by hand: a row is late once its window ended two minutes before the latest kept row so far."""
     rows = sp.kept_revenue(read_table(spark, tiny, "receipt_topic")).select(
