@@ -2,7 +2,8 @@
 
 The texts are turned into word numbers once, in blocks with a dictionary of
 their own; the dictionaries are joined with the numbers of all words that are
-frequent enough to be part of a phrase. Phrases are then packed word numbers.
+frequent enough to be part of a phrase. A block keeps its numbers in as few
+bytes as they need, mostly two or three. Phrases are then packed word numbers.
 Each task counts those of its blocks in counting quotient filters, one for
 each range of quotients, and each range is merged in a task of its own.
 
@@ -55,7 +56,7 @@ class Block:
 
     def row(self) -> dict:
         tokens = np.concatenate(self.texts)
-        return {"words": [w.decode() for w, i in self.numbers.items() if i], "tokens": tokens.tobytes(),
+        return {"words": [w.decode() for w, i in self.numbers.items() if i], "tokens": qf.packed(tokens),
                 "counts": np.bincount(tokens, minlength=len(self.numbers) - len(MARKS) + 1)[1:].tolist()}
 
 
@@ -66,8 +67,8 @@ def word_blocks(docs: DataFrame, lang: str, text: str) -> DataFrame:
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, size = defaultdict(Block), 0
         for batch in batches:
-            for language, content in zip(*(column.to_pylist() for column in batch.columns)):
-                size += blocks[language].add(content)
+            for language, content in zip(*batch.columns):  # one text at a time becomes a string
+                size += blocks[language.as_py()].add(content.as_py())
                 if size > BLOCK:
                     yield from (pa.RecordBatch.from_pylist([{"lang": k, **b.row()}], schema) for k, b in blocks.items())
                     blocks, size = defaultdict(Block), 0
@@ -87,10 +88,10 @@ def numbered_texts(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     def translated(tokens: pa.Array, places: pa.Array, ids: pa.Array) -> pa.Array:
         out = []
         for t, p, i in zip(tokens, places, ids):
-            local = np.frombuffer(t.as_py(), "<u4")
+            local = qf.unpacked(t.as_py())
             table = np.zeros(int(local.max(initial=0)) + 1, "<u4")
             table[p.values.to_numpy() + 1] = i.values.to_numpy()
-            out.append(table[local].tobytes())
+            out.append(qf.packed(table[local]))
         return pa.array(out, pa.binary())
 
     return blocks.select("block", "tokens").join(known, "block").select(translated("tokens", "known.place", "known.id").alias("tokens"))
@@ -101,26 +102,28 @@ def _cells(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * qf.ODD ^ right) % np.uint64(CELLS)
 
 
-def _pairs(ids: np.ndarray, bits: int, frequent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+def _pairs(ids: np.ndarray, bits: int, frequent: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     places = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
-    return ids[places], ids[places + 1]
+    yield ids[places], ids[places + 1]
 
 
-def _longer(ids: np.ndarray, bits: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases of three and four words whose pairs all have a bit in the bitmap; two words packed in each half."""
+def _longer(ids: np.ndarray, bits: int, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Phrases of three and then of four words whose pairs all have a bit in the bitmap; two words packed in each half."""
     cells = _cells(*qf.permuted(ids[:-1], ids[1:], bits // 2))
     usual = (ids[:-1] > 0) & (ids[1:] > 0) & (frequent[(cells >> np.uint64(3)).astype(np.int64)] >> (cells & np.uint64(7)).astype(np.uint8) & 1 > 0)
     three = np.flatnonzero(usual[:-1] & usual[1:])
     four = three[:-1][np.diff(three) == 1]
+    del cells, usual
     pair = ids[:-1] << np.uint64(bits // 2) | ids[1:]
-    return (np.concatenate([pair[three], pair[four]]),
-            np.concatenate([ids[three + 2] << np.uint64(bits // 2), pair[four + 2]]))
+    yield pair[three], ids[three + 2] << np.uint64(bits // 2)
+    yield pair[four], pair[four + 2]
 
 
 def phrase_counts(texts: DataFrame, find, bits: int, shard_bits: int, min_count: int, frequent=None) -> DataFrame:
     """``left``, ``right`` (halves of ``bits`` each), ``n`` and ``cell`` of all phrases that occur at least ``min_count`` times.
 
-    ``find`` takes a block's word numbers, ``bits`` and the bitmap of frequent pairs, and returns the phrases in it.
+    ``find`` takes a block's word numbers, ``bits`` and the bitmap of frequent pairs, and yields the phrases in it, in
+    parts without common phrases. Each part is counted and written before the next is made.
     """
     low = np.uint64(bits - shard_bits)
 
@@ -128,16 +131,16 @@ def phrase_counts(texts: DataFrame, find, bits: int, shard_bits: int, min_count:
         bitmap = None if frequent is None else np.frombuffer(frequent.value, np.uint8)
         for batch in batches:
             for tokens in batch.column(0):
-                ids = np.frombuffer(tokens.as_py(), "<u4").astype(np.uint64)
-                left, right, n = qf.counted(*qf.permuted(*find(ids, bits, bitmap), bits))
-                shards = (left >> low).astype(np.int64) if shard_bits else np.zeros(len(left), np.int64)
-                bounds = np.searchsorted(shards, np.arange((1 << shard_bits) + 1))
-                local = left & ((np.uint64(1) << low) - np.uint64(1)) if shard_bits else left
-                rows = [{"shard": s, **qf.written(local[a:b], right[a:b], n[a:b], int(low))}
-                        for s, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())) if a < b]
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int64()), ("runs", pa.binary()), ("left", pa.binary()),
-                                                                      ("right", pa.binary()), ("n", pa.binary()), ("quotient", pa.int32())]))
+                for found in find(qf.unpacked(tokens.as_py()), bits, bitmap):
+                    left, right, n = qf.counted(*qf.permuted(*found, bits))
+                    shards = (left >> low).astype(np.int64) if shard_bits else np.zeros(len(left), np.int64)
+                    bounds = np.searchsorted(shards, np.arange((1 << shard_bits) + 1))
+                    local = left & ((np.uint64(1) << low) - np.uint64(1)) if shard_bits else left
+                    rows = [{"shard": s, **qf.written(local[a:b], right[a:b], n[a:b], int(low))}
+                            for s, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())) if a < b]
+                    if rows:
+                        yield pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int64()), ("runs", pa.binary()), ("left", pa.binary()),
+                                                                          ("right", pa.binary()), ("n", pa.binary()), ("quotient", pa.int32())]))
 
     def of_shard(key: tuple, table: pa.Table) -> pa.Table:
         left, right, n = qf.merged(table.to_pylist(), int(low))

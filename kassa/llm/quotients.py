@@ -46,7 +46,7 @@ def unpacked(data: bytes) -> np.ndarray:
     parts = np.frombuffer(data, np.uint8, offset=1).reshape(-1, width)
     out = np.zeros((len(parts), 8), np.uint8)
     out[:, :width] = parts
-    return out.view("<u8").ravel().astype(np.uint64)
+    return out.view("<u8").ravel().astype(np.uint64, copy=False)
 
 
 def counted(left: np.ndarray, right: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

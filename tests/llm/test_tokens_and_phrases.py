@@ -122,6 +122,23 @@ def test_phrases_equal_counting_them_one_by_one(spark, monkeypatch):
     assert phrases.collocations(spark, docs.limit(0)).count() == 0
 
 
+def test_blocks_of_texts_take_few_bytes_a_word():
+    block = phrases.Block()
+    for start in range(0, 3000, 30):
+        block.add(" ".join(f"w{i % 700}" for i in range(start, start + 30)))
+    row = block.row()
+    assert len(row["words"]) == 700 and sum(row["counts"]) == 3000
+    assert len(row["tokens"]) < 2.1 * 3000
+    assert [row["words"][i - 1] for i in quotients.unpacked(row["tokens"]).tolist() if i] == [f"w{i % 700}" for i in range(3000)]
+
+
+def test_longer_phrases_are_counted_in_parts():
+    ids = np.array([1, 2, 3, 4, 0, 1, 2, 3], np.uint64)
+    parts = [[(int(a), int(b)) for a, b in zip(*part)] for part in phrases._longer(ids, 32, np.full(phrases.CELLS // 8, 255, np.uint8))]
+    two = lambda a, b: a << 16 | b
+    assert parts == [[(two(1, 2), two(3, 0)), (two(2, 3), two(4, 0)), (two(1, 2), two(3, 0))], [(two(1, 2), two(3, 4))]]
+
+
 @pytest.mark.parametrize("bits", [16, 31, 64])
 def test_quotient_filters_keep_keys_and_add_counts(bits):
     rng = np.random.default_rng(2)
